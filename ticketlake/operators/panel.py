@@ -248,3 +248,13 @@ def system_features(system: DataFrame, partition: list[str] | None = None) -> Da
     out = system.withColumns(cols)
     out = out.withColumn("sales_trend", F.col("sales_roll_4") - F.col("sales_roll_13"))
     return out.select(*partition, "week_index", YEAR, WEEK, "system_sales", *SYSTEM_FEATURES)
+
+
+def backtest_rows(panel_idx: DataFrame, weekly_forecast: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Test location-weeks carrying the model forecast and the naive forecast on the same row.
+
+    The naive forecast and the rolling share's numerator are the same trailing
+    mean, so both come from one window pass and no self-join is needed.
+    """
+    shares = rolling_location_shares(panel_idx, window).withColumn("naive_forecast", F.col("loc_roll"))
+    return allocate(shares, weekly_forecast)

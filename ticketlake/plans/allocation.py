@@ -190,23 +190,13 @@ WHERE week_index > (SELECT MAX(week_index) FROM system) - 52
 """
 
 
-def _backtest_rows(ctx: PanelContext, weekly_forecast: DataFrame) -> DataFrame:
-    """Test location-weeks with the model forecast and the naive forecast on the same row.
-
-    The naive forecast and the rolling share's numerator are the same trailing
-    mean, so both come from one window pass and no self-join is needed.
-    """
-    shares = P.rolling_location_shares(ctx.panel).withColumn("naive_forecast", F.col("loc_roll"))
-    return P.allocate(shares, weekly_forecast)
-
-
 def naive_total_stockout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock-out rates of share-based and naive par levels at equal budget (trailing-mean total)."""
     ctx = PanelContext(spark, data_dir)
     split = P.holdout_by_weeks(ctx.weeks, TEST_WEEKS)
     test_weeks = split.where(F.col("split") == "test").select("week_index")
     weekly = P.trailing_system_mean(ctx.system).join(test_weeks, "week_index")
-    rows = _backtest_rows(ctx, weekly)
+    rows = P.backtest_rows(ctx.panel, weekly)
     return P.equal_budget_backtest(rows, weekly, TEST_WEEKS)
 
 

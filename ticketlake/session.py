@@ -75,3 +75,31 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared work folder (cuts lineage)."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Equivalent to submitting with ``--py-files``: the package is zipped into
+    the shared work folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = os.path.join(work_root(spark), "ticketlake", "pyfiles", new_run_id())
+    os.makedirs(out_dir, exist_ok=True)
+    archive = os.path.join(out_dir, "ticketlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
