@@ -200,6 +200,11 @@ def retailer_aggregates() -> list:
     ]
 
 
+def months_of_span(span_days) -> float:
+    """The table-wide claim span in 30-day months, at least 1."""
+    return max((span_days or 0) / 30.0, 1.0)
+
+
 def retailer_profiles(claims: DataFrame) -> DataFrame:
     """The 15 volume, timing, draw-proximity and concentration features of every retailer.
 
@@ -207,10 +212,13 @@ def retailer_profiles(claims: DataFrame) -> DataFrame:
     (at least 1), the same for every retailer.
     """
     span = claims.agg(F.datediff(F.max("calendar_date"), F.min("calendar_date")).alias("d")).first()["d"]
-    months = max((span or 0) / 30.0, 1.0)
     claims = claims.where(F.col("location_id").isNotNull())
     base = claims.groupBy("location_id").agg(*retailer_aggregates())
-    counts = amount_counts(claims)
+    return finish_retailer_profiles(base, amount_counts(claims), months_of_span(span))
+
+
+def finish_retailer_profiles(base: DataFrame, counts: DataFrame, months: float) -> DataFrame:
+    """Profiles from per-retailer aggregates and (retailer, amount, rows) counts."""
     q = amount_quantiles(counts)
     tops = top_share(counts, q, "q90")
     out = base.join(q, "location_id", "left").join(tops, "location_id", "left")
