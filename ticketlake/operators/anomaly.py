@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.kernels import isolation
 from ticketlake.operators.ranking import minmax
-from ticketlake.session import checkpoint, scalar, ship_package
+from ticketlake.session import checkpoint, scalar, ship_package, spread
 
 N_TREES = 200
 MAX_SAMPLES = 256
@@ -108,7 +108,7 @@ def fit_isolation_forest(vectors: DataFrame, key: str, vec: str, n_trees: int =
 
     schema = "tree int, feature array<long>, threshold array<double>, left array<long>, right array<long>, size array<long>"
     ship_package(vectors.sparkSession)
-    rows = sample.groupBy("tree").applyInPandas(grow, schema).collect()
+    rows = spread(sample, ["tree"], n_trees).groupBy("tree").applyInPandas(grow, schema).collect()
     rows.sort(key=lambda r: r["tree"])
     forest = [
         (np.asarray(r["feature"], np.int64), np.asarray(r["threshold"], np.float64), np.asarray(r["left"], np.int64),

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from ticketlake.functions.expressions import MACHINE_EPSILON, round_money
 from ticketlake.kernels import boosting, series
-from ticketlake.session import ship_package
+from ticketlake.session import ship_package, spread
 
 MODEL_SCHEMA = (
     "key string, tree int, base double, feature array<int>, threshold array<double>, "
@@ -48,7 +48,9 @@ def fit_boosted(df: DataFrame, key: str, features: list[str], target: str, param
         return out
 
     ship_package(df.sparkSession)
-    return df.select(key, *features, target).groupBy(key).applyInPandas(fit_group, MODEL_SCHEMA)
+    data = df.select(key, *features, target)
+    n = data.select(key).distinct().count()
+    return spread(data, [key], n).groupBy(key).applyInPandas(fit_group, MODEL_SCHEMA)
 
 
 def predict_boosted(
@@ -199,6 +201,8 @@ def cv_predictions(train_feats: DataFrame, test_feats: DataFrame, features: list
         )
 
     ship_package(train_feats.sparkSession)
+    n = te.select(*keys).distinct().count()
+    tr, te = spread(tr, keys, n), spread(te, keys, n)
     return tr.groupBy(*keys).cogroup(te.groupBy(*keys)).applyInPandas(run, PRED_SCHEMA)
 
 

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.session import checkpoint, scalar, ship_package
+from ticketlake.session import checkpoint, scalar, ship_package, spread
 
 BLOCK_ROWS = 1024
 MAX_PROPAGATION_ROUNDS = 200
@@ -61,7 +61,8 @@ def tiles(points: DataFrame, key: str, cols: list[str], fn, schema: str, refs: D
     r = refs.select(key, *cols, F.pmod(h, F.lit(nr)).alias("rb"))
     r = r.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1))))
     ship_package(points.sparkSession)
-    return _fresh(q).groupBy("qb", "rb").cogroup(_fresh(r).groupBy("qb", "rb")).applyInPandas(fn, schema)
+    q, r = spread(_fresh(q), ["qb", "rb"], nq * nr), spread(_fresh(r), ["qb", "rb"], nq * nr)
+    return q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb")).applyInPandas(fn, schema)
 
 
 def eps_counts(points: DataFrame, key: str, vec: str, eps: float) -> DataFrame:

@@ -103,3 +103,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+MAX_TASK_GROUPS = 4096
+
+
+def spread(df: DataFrame, keys: list[str], groups: int) -> DataFrame:
+    """Hash-partition by ``keys`` into one partition per group (capped).
+
+    Used before compute-heavy grouped Python stages (model fits, distance
+    tiles): their inputs are small in bytes, so adaptive execution would
+    otherwise coalesce them into a few partitions and run the fits serially.
+    An explicit partition count is never coalesced.
+    """
+    return df.repartition(max(1, min(int(groups), MAX_TASK_GROUPS)), *keys)
