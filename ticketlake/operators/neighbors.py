@@ -43,9 +43,14 @@ def _matrix(pdf: pd.DataFrame, vec: str) -> np.ndarray:
 
 
 def _distances(Q: np.ndarray, R: np.ndarray) -> np.ndarray:
+    """Euclidean distances; near-zero entries are recomputed exactly, so equal rows are 0."""
     q2 = (Q * Q).sum(axis=1)[:, None]
     r2 = (R * R).sum(axis=1)[None, :]
     d2 = np.maximum(q2 + r2 - 2.0 * (Q @ R.T), 0.0)
+    close = np.nonzero(d2 <= 1e-9 * (q2 + r2 + 1.0))
+    if len(close[0]):
+        diff = Q[close[0]] - R[close[1]]
+        d2[close] = (diff * diff).sum(axis=1)
     return np.sqrt(d2)
 
 
@@ -249,7 +254,9 @@ def silhouette(points: DataFrame, key: str, vec: str, label: str) -> DataFrame:
         return pd.concat(out, ignore_index=True)
 
     parts = tiles(points, key, [vec, label], sums, f"{key} string, cluster int, dsum double, cnt long")
-    mean = parts.groupBy(key, "cluster").agg((F.sum("dsum") / F.sum("cnt")).alias("md"), F.sum("cnt").alias("n"))
+    mean = parts.groupBy(key, "cluster").agg(
+        F.try_divide(F.sum("dsum"), F.sum("cnt")).alias("md"), F.sum("cnt").alias("n")
+    )
     own = points.select(key, F.col(label).alias("cluster"))
     a = mean.join(own, [key, "cluster"]).select(key, F.col("md").alias("a"), F.col("n").alias("n_own"))
     b = mean.join(own.withColumnRenamed("cluster", "own"), key).where(F.col("cluster") != F.col("own"))
