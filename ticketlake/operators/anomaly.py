@@ -161,12 +161,53 @@ def random_fourier_features(vectors: DataFrame, key: str, vec: str, W: np.ndarra
     return vectors.select(key, vec).mapInPandas(featurize, f"{key} string, phi array<double>")
 
 
+def partial_sums(df: DataFrame, fn, width: int) -> np.ndarray:
+    """Sum of ``fn(batch) -> vector`` over all Arrow batches.
+
+    Each task emits one vector per batch and only those small vectors reach
+    the driver, as in a tree aggregation.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            yield pd.DataFrame({"v": [np.asarray(fn(pdf), dtype=np.float64).tolist()]})
+
+    ship_package(df.sparkSession)
+    rows = df.mapInPandas(run, "v array<double>").collect()
+    total = np.zeros(width)
+    for r in rows:
+        total += np.asarray(r["v"])
+    return total
+
+
+def _stack(pdf: pd.DataFrame, vec: str) -> np.ndarray:
+    return np.stack(pdf[vec].to_numpy()).astype(np.float64)
+
+
+def _with_values(df: DataFrame, key: str, vec: str, fn, name: str) -> DataFrame:
+    """Add one double column computed from the vectors of each Arrow batch."""
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            yield pd.DataFrame({key: pdf[key].to_numpy(), name: fn(_stack(pdf, vec))})
+
+    ship_package(df.sparkSession)
+    return df.select(key, vec).mapInPandas(run, f"{key} string, {name} double")
+
+
 def one_class_svm_scores(vectors: DataFrame, key: str, vec: str, nu: float = CONTAMINATION,
                          n_components: int = 128, iterations: int = 40, seed: int = SEED) -> DataFrame:
     """(key, raw_score, anomaly_score) of an approximate RBF one-class SVM.
 
-    gamma = 1 / (d * variance of all standardised values). The decision value
-    is w.phi(x) - rho, positive inside the learned support.
+    gamma = 1 / (d * variance of all standardised values). With phi the random
+    Fourier features, the primal objective 1/2 |w|^2 - rho + 1/(nu n) sum
+    max(0, rho - w.phi) is minimised by alternating an approximate nu-quantile
+    for rho with a full-batch subgradient step on w. The decision value is
+    w.phi(x) - rho, positive inside the learned support.
     """
     d = _dim(vectors, vec)
     stats = vectors.select(F.explode(vec).alias("v")).agg(F.var_pop("v").alias("var")).first()
@@ -175,60 +216,59 @@ def one_class_svm_scores(vectors: DataFrame, key: str, vec: str, nu: float = CON
     rng = np.random.default_rng(seed)
     W = rng.normal(scale=math.sqrt(2 * gamma), size=(n_components, d))
     b = rng.uniform(0, 2 * math.pi, size=n_components)
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Summarizer
-
     phi = checkpoint(random_fourier_features(vectors, key, vec, W, b))
     n = phi.count()
-    phi_vec = checkpoint(phi.select(key, "phi", array_to_vector("phi").alias("pv")))
-    w = np.asarray(phi_vec.select(Summarizer.mean(F.col("pv")).alias("m")).first()["m"].toArray())
-    rho = 0.0
+    w = partial_sums(phi, lambda pdf: _stack(pdf, "phi").sum(axis=0), n_components) / n
+    bins = 4096
+    rho = None
     for it in range(iterations):
-        wl = F.array(*[F.lit(float(x)) for x in w])
-        s = F.aggregate(F.zip_with("phi", wl, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
-        scored = phi_vec.withColumn("s", s)
-        rho = float(scalar(scored.agg(F.percentile_approx("s", F.lit(nu), 10000))))
-        below = scored.where(F.col("s") < F.lit(rho))
-        agg = below.select(Summarizer.sum(F.col("pv")).alias("g"), F.count(F.lit(1)).alias("c")).first()
-        g_sum = np.zeros(len(w)) if agg["g"] is None else np.asarray(agg["g"].toArray())
-        grad = w - g_sum / (nu * n)
-        w = w - (1.0 / (it + 2)) * grad
-    wl = F.array(*[F.lit(float(x)) for x in w])
-    s = F.aggregate(F.zip_with("phi", wl, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
-    scored = phi.withColumn("raw_score", s - F.lit(rho)).withColumn("_f", -F.col("raw_score"))
-    return minmax(scored, "_f").select(key, "raw_score", "anomaly_score")
+        # |w.phi| <= |w| sqrt(2), so a fixed histogram on that range locates the
+        # nu-quantile of the scores to within one bin width.
+        w_now, rho_now = w.copy(), rho
+        bound = float(np.linalg.norm(w_now) * math.sqrt(2.0)) or 1.0
+
+        def step(pdf):
+            X = _stack(pdf, "phi")
+            s = X @ w_now
+            hist = np.histogram(s, bins=bins, range=(-bound, bound))[0]
+            grad = X[s < rho_now].sum(axis=0) if rho_now is not None else np.zeros(len(w_now))
+            return np.concatenate([hist, grad])
+
+        tot = partial_sums(phi, step, bins + n_components)
+        cdf = np.cumsum(tot[:bins])
+        edge = int(np.searchsorted(cdf, nu * n))
+        rho_new = -bound + (edge + 1) * (2 * bound / bins)
+        if rho_now is not None:
+            w = w - (1.0 / (it + 1)) * (w - tot[bins:] / (nu * n))
+        rho = rho_new
+    w_final = w.copy()
+    scored = _with_values(phi, key, "phi", lambda X: X @ w_final, "s")
+    scored = scored.withColumn("raw_score", F.col("s") - F.lit(rho)).withColumn("_f", -F.col("raw_score"))
+    return minmax(checkpoint(scored), "_f").select(key, "raw_score", "anomaly_score")
 
 
 # ----------------------------------------------------------------- robust covariance
 
 
-def _moments(df: DataFrame, vec: str, d: int):
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.col(vec)[i]).alias(f"s{i}") for i in range(d)]
-    aggs += [F.sum(F.col(vec)[i] * F.col(vec)[j]).alias(f"p{i}_{j}") for i in range(d) for j in range(i, d)]
-    row = df.agg(*aggs).first()
-    n = row["n"]
-    mu = np.array([row[f"s{i}"] for i in range(d)]) / n
-    second = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            second[i, j] = second[j, i] = row[f"p{i}_{j}"] / n
-    cov = second - np.outer(mu, mu)
-    return mu, cov
-
-
-def _mahalanobis(vec: str, mu: np.ndarray, prec: np.ndarray) -> F.Column:
-    d = len(mu)
-    diff = [F.col(vec)[i] - F.lit(float(mu[i])) for i in range(d)]
-    terms = []
-    for i in range(d):
-        for j in range(d):
-            if prec[i, j] != 0.0:
-                terms.append(diff[i] * diff[j] * F.lit(float(prec[i, j])))
-    out = terms[0] if terms else F.lit(0.0)
-    for t in terms[1:]:
-        out = out + t
-    return out
+def _moments(df: DataFrame, vec: str, d: int, keep=None):
+    """Count, mean and covariance (population) of the vectors, from partial sums."""
+
+    def part(pdf):
+        X = _stack(pdf, vec)
+        if keep is not None:
+            X = X[keep(X)]
+        return np.concatenate([[len(X)], X.sum(axis=0), (X.T @ X).ravel()])
+
+    tot = partial_sums(df.select(vec), part, 1 + d + d * d)
+    n = tot[0]
+    mu = tot[1 : 1 + d] / n
+    second = tot[1 + d :].reshape(d, d) / n
+    return n, mu, second - np.outer(mu, mu)
+
+
+def _sq_mahalanobis(X: np.ndarray, mu: np.ndarray, prec: np.ndarray) -> np.ndarray:
+    Z = X - mu
+    return np.einsum("ij,jk,ik->i", Z, prec, Z)
 
 
 def robust_mahalanobis_scores(vectors: DataFrame, key: str, vec: str, support: float = 0.9,
@@ -236,25 +276,26 @@ def robust_mahalanobis_scores(vectors: DataFrame, key: str, vec: str, support: f
     """(key, raw_score, anomaly_score) under a minimum-covariance-determinant fit.
 
     Concentration steps start from the full-data estimate and keep the
-    ``support`` fraction with the smallest distances; raw = the 95th
-    percentile of the squared distances minus the squared distance.
+    ``support`` fraction with the smallest squared distances (cut at their
+    exact percentile); a pseudo-inverse handles the singular covariance.
+    raw = the 95th percentile of the squared distances minus the squared
+    distance.
     """
     d = _dim(vectors, vec)
     data = checkpoint(vectors.select(key, vec))
-    mu, cov = _moments(data, vec, d)
-    last_det = None
+    _, mu, cov = _moments(data, vec, d)
+    last = None
     for _ in range(steps):
-        prec = np.linalg.pinv(cov)
-        scored = data.withColumn("d2", _mahalanobis(vec, mu, prec))
-        cut = float(scalar(scored.agg(F.percentile("d2", F.lit(support)))))
-        kept = scored.where(F.col("d2") <= F.lit(cut))
-        mu, cov = _moments(kept, vec, d)
-        sign, logdet = np.linalg.slogdet(cov + 1e-12 * np.eye(d))
-        if last_det is not None and abs(logdet - last_det) < 1e-9:
+        m_now, p_now = mu.copy(), np.linalg.pinv(cov)
+        d2 = _with_values(data, key, vec, lambda X: _sq_mahalanobis(X, m_now, p_now), "d2")
+        cut = float(scalar(d2.agg(F.percentile("d2", F.lit(support)))))
+        _, mu, cov = _moments(data, vec, d, keep=lambda X: _sq_mahalanobis(X, m_now, p_now) <= cut)
+        logdet = np.linalg.slogdet(cov + 1e-12 * np.eye(d))[1]
+        if last is not None and abs(logdet - last) < 1e-9:
             break
-        last_det = logdet
-    prec = np.linalg.pinv(cov)
-    scored = checkpoint(data.withColumn("d2", _mahalanobis(vec, mu, prec)))
+        last = logdet
+    m_fin, p_fin = mu.copy(), np.linalg.pinv(cov)
+    scored = checkpoint(_with_values(data, key, vec, lambda X: _sq_mahalanobis(X, m_fin, p_fin), "d2"))
     offset = float(scalar(scored.agg(F.percentile("d2", F.lit(1.0 - CONTAMINATION)))))
     scored = scored.withColumn("raw_score", F.lit(offset) - F.col("d2")).withColumn("_f", -F.col("raw_score"))
     return minmax(scored, "_f").select(key, "raw_score", "anomaly_score")

@@ -38,7 +38,7 @@ def fit_kmeans(vectors: DataFrame, key: str, vec: str = "features", k: int = K,
     data = checkpoint(vectors.select(key, array_to_vector(vec).alias("fv")).repartition(8, key))
 
     def one(i: int) -> KMeansModel:
-        km = KMeans(k=k, maxIter=max_iter, seed=seed + i, featuresCol="fv", predictionCol="kmeans_segment", tol=1e-6)
+        km = KMeans(k=k, maxIter=max_iter, seed=seed + i, featuresCol="fv", predictionCol="kmeans_segment")
         return km.fit(data)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
