@@ -25,13 +25,14 @@ def blobs():
     return np.vstack([a, b, noise, dup])
 
 
-def test_eps_counts_and_dbscan_match_brute_force(spark, blobs):
+@pytest.mark.parametrize("block_rows", [1024, 16])
+def test_eps_counts_and_dbscan_match_brute_force(spark, blobs, block_rows):
     df, ids = _points(spark, blobs)
     eps, min_samples = 0.35, 10
     d = _dist(blobs)
     cnt = (d <= eps).sum(1)
     core = cnt >= min_samples
-    got = {r.id: r for r in NB.dbscan(df, "id", "features", eps, min_samples, ).collect()}
+    got = {r.id: r for r in NB.dbscan(df, "id", "features", eps, min_samples, block_rows).collect()}
     for i, k in enumerate(ids):
         assert got[k].is_core == bool(core[i])
         near_core = bool((d[i] <= eps)[core].any())
@@ -56,7 +57,7 @@ def test_eps_counts_and_dbscan_match_brute_force(spark, blobs):
 
 def test_small_blocks_give_the_same_counts(spark, blobs):
     df, ids = _points(spark, blobs)
-    full = {r.id: r.n_neighbors for r in NB.eps_counts(df, "id", "features", 0.35).collect()}
+    full = {r.id: r.n_neighbors for r in NB.eps_counts(df, "id", "features", 0.35, block_rows=8).collect()}
     d = _dist(blobs)
     assert full == {k: int((d[i] <= 0.35).sum()) for i, k in enumerate(ids)}
 

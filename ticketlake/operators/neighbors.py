@@ -7,6 +7,9 @@ nearest candidates, or component links), never the pairs themselves. Memory
 per task is bounded by the block size whatever the data size; the work is the
 inherent all-pairs cost of exact neighbours in 14-15 dimensions.
 
+Fixed-radius queries (``eps_tiles``) pair only blocks of adjacent grid cells,
+so their work grows with local density rather than with n^2.
+
 Built on the tiles:
 
 * ``eps_counts`` / ``dbscan``: density clusters (Ester et al., 1996), with
@@ -70,7 +73,70 @@ def tiles(points: DataFrame, key: str, cols: list[str], fn, schema: str, refs: D
     return q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb")).applyInPandas(fn, schema)
 
 
-def eps_counts(points: DataFrame, key: str, vec: str, eps: float) -> DataFrame:
+def _grid_axes(points: DataFrame, vec: str, n_axes: int = 2) -> list[int]:
+    """The ``n_axes`` vector components with the largest variance."""
+    d = int(scalar(points.agg(F.max(F.size(vec)))) or 0)
+    if d == 0:
+        return []
+    row = points.agg(*[F.var_pop(F.col(vec)[i]).alias(f"v{i}") for i in range(d)]).first()
+    ranked = sorted(range(d), key=lambda i: -(row[f"v{i}"] or 0.0))
+    return ranked[: min(n_axes, d)]
+
+
+def eps_tiles(points: DataFrame, key: str, vec: str, cols: list[str], eps: float, fn, schema: str,
+              block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Like ``tiles``, but only for block pairs that can hold two points within ``eps``.
+
+    Points get a grid cell of width ``eps`` on the two highest-variance
+    components; two points within ``eps`` lie in the same or adjacent cells.
+    A dense cell is split into sub-blocks of at most ``block_rows`` rows, so
+    memory per task stays bounded, and only sub-blocks of adjacent cells are
+    paired.
+    """
+    axes = _grid_axes(points, vec)
+    cell_cols = [F.floor(F.col(vec)[a] / F.lit(eps)).cast("long").alias(f"_c{j}") for j, a in enumerate(axes)]
+    names = [f"_c{j}" for j in range(len(axes))]
+    pts = points.select(key, *cols, *cell_cols)
+    cells = pts.groupBy(*names).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias("_nsub"))
+    cells = checkpoint(cells)
+    pts = pts.join(cells, names).withColumn("_sub", F.pmod(F.xxhash64(F.col(key)), F.col("_nsub")))
+    offsets = F.explode(
+        F.array(*[F.array(*[F.lit(dx) for dx in combo]) for combo in _offsets(len(axes))])
+    ).alias("_off")
+    other = cells.select(*[F.col(n).alias(f"{n}_o") for n in names], F.col("_nsub").alias("_nsub_o"))
+
+    def side(as_query: bool) -> DataFrame:
+        base = pts.select(key, *cols, *names, "_sub", offsets)
+        sign = 1 if as_query else -1
+        shifted = base.select(
+            "*", *[(F.col(n) + F.lit(sign) * F.col("_off")[j]).alias(f"{n}_o") for j, n in enumerate(names)]
+        )
+        paired = shifted.join(other, [f"{n}_o" for n in names])
+        paired = paired.withColumn("_sub_o", F.explode(F.sequence(F.lit(0), F.col("_nsub_o") - 1)))
+        if as_query:
+            keys = [F.col(n).alias(f"q{n}") for n in names] + [F.col("_sub").alias("qsub")]
+            keys += [F.col(f"{n}_o").alias(f"r{n}") for n in names] + [F.col("_sub_o").alias("rsub")]
+        else:
+            keys = [F.col(f"{n}_o").alias(f"q{n}") for n in names] + [F.col("_sub_o").alias("qsub")]
+            keys += [F.col(n).alias(f"r{n}") for n in names] + [F.col("_sub").alias("rsub")]
+        return paired.select(key, *cols, *keys)
+
+    q, r = side(True), side(False)
+    group = [f"q{n}" for n in names] + ["qsub"] + [f"r{n}" for n in names] + ["rsub"]
+    n_groups = q.select(*group).distinct().count()
+    ship_package(points.sparkSession)
+    q, r = spread(_fresh(q), group, n_groups), spread(_fresh(r), group, n_groups)
+    return q.groupBy(*group).cogroup(r.groupBy(*group)).applyInPandas(fn, schema)
+
+
+def _offsets(n: int) -> list[tuple[int, ...]]:
+    out = [()]
+    for _ in range(n):
+        out = [o + (dx,) for o in out for dx in (-1, 0, 1)]
+    return out
+
+
+def eps_counts(points: DataFrame, key: str, vec: str, eps: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Number of points (the point itself included) within ``eps`` of each point."""
 
     def count_tile(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
@@ -79,7 +145,7 @@ def eps_counts(points: DataFrame, key: str, vec: str, eps: float) -> DataFrame:
         d = _distances(_matrix(qp, vec), _matrix(rp, vec))
         return pd.DataFrame({key: qp[key].to_numpy(), "cnt": (d <= eps).sum(axis=1).astype(np.int64)})
 
-    part = tiles(points, key, [vec], count_tile, f"{key} string, cnt long")
+    part = eps_tiles(points, key, vec, [vec], eps, count_tile, f"{key} string, cnt long", block_rows)
     return part.groupBy(key).agg(F.sum("cnt").alias("n_neighbors"))
 
 
@@ -160,12 +226,13 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     return labels
 
 
-def dbscan(points: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples: int = 50) -> DataFrame:
+def dbscan(points: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples: int = 50,
+           block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Density clusters: (key, is_core, is_noise, dbscan_cluster), noise labelled -1.
 
     Cluster numbers are dense ranks of each component's smallest core key.
     """
-    counts = eps_counts(points, key, vec, eps)
+    counts = eps_counts(points, key, vec, eps, block_rows)
     flagged = points.join(counts, key).withColumn("is_core", F.col("n_neighbors") >= min_samples)
     flagged = checkpoint(flagged.select(key, vec, "is_core"))
     n_core = scalar(flagged.agg(F.count_if("is_core")))
@@ -173,7 +240,10 @@ def dbscan(points: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples:
         return flagged.select(
             key, "is_core", F.lit(True).alias("is_noise"), F.lit(-1).cast("int").alias("dbscan_cluster")
         )
-    links = tiles(flagged, key, [vec, "is_core"], _link_tile(key, vec, eps), "src string, dst string, kind string")
+    links = eps_tiles(
+        flagged, key, vec, [vec, "is_core"], eps, _link_tile(key, vec, eps), "src string, dst string, kind string",
+        block_rows,
+    )
     links = checkpoint(links)
     cores = flagged.where("is_core").select(key)
     labels = connected_labels(cores, links.where(F.col("kind") == "core"), key)
