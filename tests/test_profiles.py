@@ -14,6 +14,10 @@ CASES = [
     (PF.top_decile_concentration, PF.TOP_DECILE_CONCENTRATION_SQL),
     (PF.retailer_labels, PF.RETAILER_LABELS_SQL),
     (PF.dataset_summary, PF.DATASET_SUMMARY_SQL),
+    (PF.standardize_player_profiles, PF.STANDARDIZE_PLAYER_PROFILES_SQL),
+    (PF.retailer_feature_matrix, PF.RETAILER_FEATURE_MATRIX_SQL),
+    (PF.zscore_anomaly_ranking, PF.ZSCORE_ANOMALY_RANKING_SQL),
+    (PF.zscore_detection_metrics, PF.ZSCORE_DETECTION_METRICS_SQL),
 ]
 
 

@@ -226,3 +226,47 @@ def zscore_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def zscore_detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and precision at K of the stand-in ranking."""
     return RK.detection_metrics(zscore_anomaly_ranking(spark, data_dir))
+
+
+def _standardize_sql(source_sql: str, key: str, features: list[str]) -> str:
+    z = []
+    for f in features:
+        x = f"COALESCE({f}, 0.0)"
+        sd = f"STDDEV_POP({x}) OVER ()"
+        z.append(f"({x} - AVG({x}) OVER ()) / CASE WHEN {sd} > 0 THEN {sd} ELSE 1.0 END")
+    return f"SELECT {key}, [{', '.join(z)}] AS features FROM ({source_sql})"
+
+
+STANDARDIZE_PLAYER_PROFILES_SQL = _standardize_sql(PLAYER_PROFILES_SQL, "player_id", PR.PLAYER_FEATURES)
+RETAILER_FEATURE_MATRIX_SQL = _standardize_sql(RETAILER_PROFILES_SQL, "location_id", PR.RETAILER_FEATURES)
+
+ZSCORE_ANOMALY_RANKING_SQL = f"""
+WITH m AS ({RETAILER_FEATURE_MATRIX_SQL}),
+f AS (SELECT location_id, list_sum(list_transform(features, lambda x: x * x)) AS f FROM m),
+s AS (SELECT location_id, (f - MIN(f) OVER ()) / (MAX(f) OVER () - MIN(f) OVER () + 1e-9) AS anomaly_score FROM f),
+lab AS ({RETAILER_LABELS_SQL})
+SELECT location_id, CAST(row_number() OVER (ORDER BY anomaly_score DESC, location_id) AS INTEGER) AS rank,
+       anomaly_score, anomaly_score >= 0.6 AS is_flagged, COALESCE(lab.is_anomalous, false) AS is_anomalous
+FROM s LEFT JOIN lab USING (location_id)
+"""
+
+ZSCORE_DETECTION_METRICS_SQL = f"""
+WITH r AS ({ZSCORE_ANOMALY_RANKING_SQL}),
+c AS (
+  SELECT COUNT(*) FILTER (WHERE is_flagged AND is_anomalous) AS tp,
+         COUNT(*) FILTER (WHERE is_flagged AND NOT is_anomalous) AS fp,
+         COUNT(*) FILTER (WHERE NOT is_flagged AND is_anomalous) AS fn,
+         COUNT(*) FILTER (WHERE is_flagged) AS n_flagged,
+         COUNT(*) FILTER (WHERE is_anomalous) AS k
+  FROM r
+),
+h AS (SELECT COUNT(*) FILTER (WHERE is_anomalous AND rank <= (SELECT k FROM c)) AS hits FROM r),
+p AS (
+  SELECT *, COALESCE(tp / NULLIF(tp + fp, 0), 0.0) AS prec, COALESCE(tp / NULLIF(tp + fn, 0), 0.0) AS rec FROM c
+)
+SELECT ROUND(prec, 4) AS precision, ROUND(rec, 4) AS recall,
+       ROUND(COALESCE(2 * prec * rec / NULLIF(prec + rec, 0), 0.0), 4) AS f1,
+       CASE WHEN k > 0 THEN ROUND(hits / k, 4) END AS precision_at_k,
+       CAST(n_flagged AS BIGINT) AS n_flagged, CAST(k AS BIGINT) AS n_true_anomalies
+FROM p, h
+"""
