@@ -167,6 +167,84 @@ class _Grower:
     def leaf_value(self, idx, grad):
         return -grad[idx].sum() / (len(idx) + self.p.reg_lambda) * self.p.learning_rate
 
+    def grow_levels(self, idx, grad, cols) -> Tree:
+        """Depth-wise growth with every node of a level split in one batch.
+
+        One ``bincount`` builds the histograms of all nodes at a depth; gains
+        and best splits are found for all of them at once.
+        """
+        p = self.p
+        d, B = self.d, self.B
+        lam = p.reg_lambda
+        lo = max(p.min_child_weight, p.min_leaf_rows, 1e-12)
+        min_split = 2 * max(p.min_leaf_rows, int(np.ceil(p.min_child_weight)), 1)
+        feature, threshold, left, right = [-1], [0.0], [-1], [-1]
+        node_of = np.zeros(len(idx), dtype=np.int64)
+        active = np.array([0])
+        col_idx = np.flatnonzero(cols)
+        valid = self.valid_bin[col_idx]
+        for _ in range(p.max_depth):
+            if len(active) == 0:
+                break
+            pos = np.full(len(feature), -1, dtype=np.int64)
+            pos[active] = np.arange(len(active))
+            rpos = pos[node_of]
+            live = rpos >= 0
+            rows, rp = idx[live], rpos[live]
+            size = len(active) * d * B
+            keys = (rp[:, None] * (d * B) + self.keys[rows]).ravel()
+            G = np.bincount(keys, weights=np.repeat(grad[rows], d), minlength=size).reshape(len(active), d, B)
+            H = np.bincount(keys, minlength=size).reshape(len(active), d, B).astype(np.float64)
+            G, H = G[:, col_idx], H[:, col_idx]
+            GL, HL = np.cumsum(G, axis=2), np.cumsum(H, axis=2)
+            Gt, Ht = GL[:, :, -1:], HL[:, :, -1:]
+            GR, HR = Gt - GL, Ht - HL
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = GL**2 / (HL + lam) + GR**2 / (HR + lam) - Gt**2 / (Ht + lam)
+            ok = (HL >= lo) & (HR >= lo) & valid[None, :, :]
+            ok &= (Ht[:, :1, :1] >= min_split)
+            gain = np.where(ok, gain, -np.inf).reshape(len(active), -1)
+            best = np.argmax(gain, axis=1)
+            best_gain = gain[np.arange(len(active)), best]
+            split = np.isfinite(best_gain) & (best_gain > 1e-12)
+            if not split.any():
+                break
+            fi, b = np.divmod(best, B)
+            f = col_idx[fi]
+            new_active = []
+            node_feature = np.full(len(active), -1, dtype=np.int64)
+            node_bin = np.zeros(len(active), dtype=np.int64)
+            child_left = np.full(len(active), -1, dtype=np.int64)
+            for j in np.flatnonzero(split):
+                nd = int(active[j])
+                feature[nd], threshold[nd] = int(f[j]), float(self.cuts[f[j]][b[j]])
+                for _side in range(2):
+                    feature.append(-1)
+                    threshold.append(0.0)
+                    left.append(-1)
+                    right.append(-1)
+                left[nd], right[nd] = len(feature) - 2, len(feature) - 1
+                new_active += [left[nd], right[nd]]
+                node_feature[j], node_bin[j], child_left[j] = f[j], b[j], left[nd]
+            moving = live.copy()
+            moving[live] = split[rp]
+            mrows = idx[moving]
+            mpos = rpos[moving]
+            go_left = self.bins[mrows, node_feature[mpos]] <= node_bin[mpos]
+            node_of[moving] = np.where(go_left, child_left[mpos], child_left[mpos] + 1)
+            active = np.asarray(new_active, dtype=np.int64)
+        n_nodes = len(feature)
+        gsum = np.bincount(node_of, weights=grad[idx], minlength=n_nodes)
+        cnt = np.bincount(node_of, minlength=n_nodes)
+        value = -gsum / (cnt + lam) * p.learning_rate
+        return Tree(
+            np.asarray(feature, dtype=np.int64),
+            np.asarray(threshold, dtype=np.float64),
+            np.asarray(left, dtype=np.int64),
+            np.asarray(right, dtype=np.int64),
+            np.asarray(value, dtype=np.float64),
+        )
+
     def grow(self, idx, grad, cols) -> Tree:
         feature, threshold, left, right, value = [], [], [], [], []
         min_split = 2 * max(self.p.min_leaf_rows, int(np.ceil(self.p.min_child_weight)), 1)
@@ -255,7 +333,7 @@ def fit(X: np.ndarray, y: np.ndarray, params: BoostParams | None = None) -> Ense
         idx = np.sort(rng.choice(n, n_rows, replace=False)) if n_rows < n else np.arange(n)
         cols = np.zeros(d, dtype=bool)
         cols[rng.choice(d, n_cols, replace=False) if n_cols < d else np.arange(d)] = True
-        tree = grower.grow(idx, grad, cols)
+        tree = grower.grow(idx, grad, cols) if p.max_leaves is not None else grower.grow_levels(idx, grad, cols)
         ens.trees.append(tree)
         pred += tree.predict(X)
     return ens

@@ -34,8 +34,14 @@ DEFAULT_NAME = "casual"
 
 def fit_kmeans(vectors: DataFrame, key: str, vec: str = "features", k: int = K, n_starts: int = N_STARTS,
                max_iter: int = MAX_ITER, seed: int = SEED, parallelism: int = 4) -> KMeansModel:
-    """Best of ``n_starts`` seeded k-means fits by training cost."""
-    data = checkpoint(vectors.select(key, array_to_vector(vec).alias("fv")).repartition(8, key))
+    """Best of ``n_starts`` seeded k-means fits by training cost.
+
+    Seeded MLlib fits depend on the row layout, so the vectors are first
+    hash-partitioned by key into ``spark.sql.shuffle.partitions`` partitions
+    and checkpointed; the same input and settings then give the same fit.
+    """
+    n_parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = checkpoint(vectors.select(key, array_to_vector(vec).alias("fv")).repartition(n_parts, key))
 
     def one(i: int) -> KMeansModel:
         km = KMeans(k=k, maxIter=max_iter, seed=seed + i, featuresCol="fv", predictionCol="kmeans_segment")
