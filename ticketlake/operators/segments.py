@@ -33,7 +33,7 @@ DEFAULT_NAME = "casual"
 
 
 def fit_kmeans(vectors: DataFrame, key: str, vec: str = "features", k: int = K, n_starts: int = N_STARTS,
-               max_iter: int = MAX_ITER, seed: int = SEED, parallelism: int = 4) -> KMeansModel:
+               max_iter: int = MAX_ITER, seed: int = SEED, parallelism: int | None = None) -> KMeansModel:
     """Best of ``n_starts`` seeded k-means fits by training cost.
 
     Seeded MLlib fits depend on the row layout, so the vectors are first
@@ -47,7 +47,8 @@ def fit_kmeans(vectors: DataFrame, key: str, vec: str = "features", k: int = K,
         km = KMeans(k=k, maxIter=max_iter, seed=seed + i, featuresCol="fv", predictionCol="kmeans_segment")
         return km.fit(data)
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    threads = parallelism or max(1, min(n_starts, vectors.sparkSession.sparkContext.defaultParallelism // 2))
+    with ThreadPoolExecutor(max_workers=threads) as pool:
         models = list(pool.map(one, range(n_starts)))
     return min(models, key=lambda m: m.summary.trainingCost)
 
