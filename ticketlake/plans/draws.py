@@ -38,6 +38,17 @@ def ingest_draw_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*D.SERIES_COLUMNS)
 
 
+def ingest_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest a folder of ``.xlsx`` draw-sales workbooks as ``ingest_draw_workbooks`` does the cells table."""
+    from ticketlake.sources.workbooks import read_workbook_cells
+
+    sheets = read_workbook_cells(spark, folder).persist()
+    D.warn_unknown(sheets)
+    path = table_path(spark, "draw_series", new_run_id())
+    D.parse_sheet_rows(sheets).write.mode("error").partitionBy("game_name").parquet(path)
+    return spark.read.parquet(path).select(*D.SERIES_COLUMNS)
+
+
 _GAME_CASE = "CASE file_name " + " ".join(f"WHEN '{f}' THEN '{g}'" for f, g in GAME_FILES.items()) + " END"
 _STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 _NUM = (
