@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ticketlake.operators.profiles import PLAYER_FEATURES, RETAILER_FEATURES
 from ticketlake.plans import profiles as PF

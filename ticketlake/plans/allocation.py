@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import panel as P
-from ticketlake.session import scalar
 from ticketlake.sources.tables import location_sales
 
 TEST_WEEKS = 52
