@@ -162,23 +162,26 @@ def random_fourier_features(vectors: DataFrame, key: str, vec: str, W: np.ndarra
 
 
 def partial_sums(df: DataFrame, fn, width: int) -> np.ndarray:
-    """Sum of ``fn(batch) -> vector`` over all Arrow batches.
+    """Sum of ``fn(batch) -> vector`` over all rows, reduced inside Spark.
 
-    Each task emits one vector per batch and only those small vectors reach
-    the driver, as in a tree aggregation.
+    Each task adds up its own batches and emits one vector; the vectors are
+    summed per position by a Spark aggregation, so only the final ``width``
+    numbers reach the driver whatever the number of tasks.
     """
 
     def run(batches):
+        acc = np.zeros(width)
         for pdf in batches:
-            if pdf.empty:
-                continue
-            yield pd.DataFrame({"v": [np.asarray(fn(pdf), dtype=np.float64).tolist()]})
+            if not pdf.empty:
+                acc += np.asarray(fn(pdf), dtype=np.float64)
+        yield pd.DataFrame({"v": [acc.tolist()]})
 
     ship_package(df.sparkSession)
-    rows = df.mapInPandas(run, "v array<double>").collect()
+    parts = df.mapInPandas(run, "v array<double>")
+    sums = parts.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect()
     total = np.zeros(width)
-    for r in rows:
-        total += np.asarray(r["v"])
+    for r in sums:
+        total[r["i"]] = r["x"]
     return total
 
 

@@ -29,10 +29,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.session import checkpoint, scalar, ship_package, spread
+from ticketlake.session import bounded_broadcast, checkpoint, scalar, ship_package, spread
 
 BLOCK_ROWS = 1024
 MAX_PROPAGATION_ROUNDS = 200
+# Cluster-number tables above this many rows are joined with a shuffle.
+MAX_BROADCAST_CLUSTERS = 100_000
 
 
 def _fresh(df: DataFrame) -> DataFrame:
@@ -253,7 +255,7 @@ def dbscan(points: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples:
     all_labels = labels.unionByName(border)
     roots = labels.select("label").distinct()
     ids = roots.withColumn("dbscan_cluster", (F.dense_rank().over(Window.orderBy("label")) - 1).cast("int"))
-    out = flagged.join(all_labels, key, "left").join(F.broadcast(ids), "label", "left")
+    out = flagged.join(all_labels, key, "left").join(bounded_broadcast(ids, MAX_BROADCAST_CLUSTERS, "clusters"), "label", "left")
     return out.select(
         key,
         "is_core",
