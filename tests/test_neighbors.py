@@ -32,7 +32,7 @@ def test_eps_counts_and_dbscan_match_brute_force(spark, blobs, block_rows):
     d = _dist(blobs)
     cnt = (d <= eps).sum(1)
     core = cnt >= min_samples
-    got = {r.id: r for r in NB.dbscan(df, "id", "features", eps, min_samples, block_rows).collect()}
+    got = {r.id: r for r in NB.dbscan(df, "id", "features", eps, min_samples, block_rows, prune_above=0).collect()}
     for i, k in enumerate(ids):
         assert got[k].is_core == bool(core[i])
         near_core = bool((d[i] <= eps)[core].any())
@@ -55,14 +55,24 @@ def test_eps_counts_and_dbscan_match_brute_force(spark, blobs, block_rows):
             assert (got[ids[i]].dbscan_cluster == got[ids[j]].dbscan_cluster) == (lab[i] == lab[j])
 
 
+def test_lof_with_suggested_radius(spark, blobs):
+    df, ids = _points(spark, blobs[:-3])
+    plain = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", 20).collect()}
+    pruned = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", 20, prune_above=0).collect()}
+    assert plain.keys() == pruned.keys()
+    for k in plain:
+        assert pruned[k] == pytest.approx(plain[k], rel=1e-9)
+
+
 def test_small_blocks_give_the_same_counts(spark, blobs):
     df, ids = _points(spark, blobs)
-    full = {r.id: r.n_neighbors for r in NB.eps_counts(df, "id", "features", 0.35, block_rows=8).collect()}
+    full = {r.id: r.n_neighbors for r in NB.eps_counts(df, "id", "features", 0.35, block_rows=8, prune_above=0).collect()}
     d = _dist(blobs)
     assert full == {k: int((d[i] <= 0.35).sum()) for i, k in enumerate(ids)}
 
 
-def test_lof_matches_brute_force(spark, blobs):
+@pytest.mark.parametrize("radius", [None, 0.3, 2.0])
+def test_lof_matches_brute_force(spark, blobs, radius):
     X = blobs[:-3]
     df, ids = _points(spark, X)
     k = 20
@@ -75,7 +85,7 @@ def test_lof_matches_brute_force(spark, blobs):
     kd = np.array([d[i, nbrs[i][-1]] for i in range(n)])
     lrd = np.array([1.0 / (np.mean([max(kd[o], d[i, o]) for o in nbrs[i]]) + 1e-10) for i in range(n)])
     lof = np.array([np.mean([lrd[o] / lrd[i] for o in nbrs[i]]) for i in range(n)])
-    got = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", k).collect()}
+    got = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", k, radius, prune_above=0).collect()}
     for i, key in enumerate(ids):
         assert got[key] == pytest.approx(lof[i], rel=1e-6)
 
@@ -105,3 +115,18 @@ def test_knn_includes_self_when_asked(spark, blobs):
     df, ids = _points(spark, blobs[:40])
     got = NB.knn(df, "id", "features", 3, include_self=True).where("nbr_rank = 1").collect()
     assert all(r.dist == 0.0 for r in got)
+
+
+@pytest.mark.parametrize("radius", [0.2, 5.0])
+def test_pruned_knn_against_subset_refs(spark, blobs, radius):
+    df, ids = _points(spark, blobs)
+    refs = df.where("id < 'p0070'")
+    d = _dist(blobs)
+    ref_idx = [i for i, k in enumerate(ids) if k < "p0070"]
+    got = NB.knn(df, "id", "features", 5, refs=refs, include_self=True, radius=radius, prune_above=0).collect()
+    by = {}
+    for r in got:
+        by.setdefault(r.id, []).append((r.nbr_rank, r.dist))
+    for i, k in enumerate(ids):
+        want = sorted(d[i, j] for j in ref_idx)[:5]
+        np.testing.assert_allclose([x for _, x in sorted(by[k])], want, atol=1e-9)

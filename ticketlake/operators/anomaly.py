@@ -307,7 +307,7 @@ def robust_mahalanobis_scores(vectors: DataFrame, key: str, vec: str, support: f
 def density_outlier_scores(vectors: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples: int = 50,
                            k: int = 5) -> DataFrame:
     """0.7 x noise + 0.3 x min-max of the mean distance to the k nearest non-noise points."""
-    from ticketlake.operators.neighbors import dbscan, knn
+    from ticketlake.operators.neighbors import PRUNE_ABOVE, dbscan, knn, suggest_radius
 
     labels = checkpoint(dbscan(vectors, key, vec, eps, min_samples).select(key, "is_noise"))
     n_noise = scalar(labels.agg(F.count_if("is_noise")))
@@ -315,7 +315,8 @@ def density_outlier_scores(vectors: DataFrame, key: str, vec: str, eps: float =
     if n_noise == 0 or n_noise == n:
         return labels.select(key, "is_noise", F.col("is_noise").cast("double").alias("anomaly_score"))
     dense = vectors.join(labels.where(~F.col("is_noise")).select(key), key)
-    nb = knn(vectors, key, vec, k, refs=dense, include_self=True)
+    radius = suggest_radius(vectors, key, vec, k, refs=dense) if n > PRUNE_ABOVE else None
+    nb = knn(vectors, key, vec, k, refs=dense, include_self=True, radius=radius)
     dist = nb.groupBy(key).agg(F.avg("dist").alias("_d"))
     scored = minmax(labels.join(dist, key, "left"), "_d", "_dn")
     score = F.lit(0.7) * F.col("is_noise").cast("double") + F.lit(0.3) * F.col("_dn")

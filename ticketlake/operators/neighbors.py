@@ -33,6 +33,9 @@ from ticketlake.session import bounded_broadcast, checkpoint, scalar, ship_packa
 
 BLOCK_ROWS = 1024
 MAX_PROPAGATION_ROUNDS = 200
+# Below this many points all block pairs are cheap (at most 64 tiles), and the
+# grid pruning's extra jobs would cost more than they save.
+PRUNE_ABOVE = 8 * BLOCK_ROWS
 # Cluster-number tables above this many rows are joined with a shuffle.
 MAX_BROADCAST_CLUSTERS = 100_000
 
@@ -86,7 +89,7 @@ def _grid_axes(points: DataFrame, vec: str, n_axes: int = 2) -> list[int]:
 
 
 def eps_tiles(points: DataFrame, key: str, vec: str, cols: list[str], eps: float, fn, schema: str,
-              block_rows: int = BLOCK_ROWS) -> DataFrame:
+              block_rows: int = BLOCK_ROWS, refs: DataFrame | None = None) -> DataFrame:
     """Like ``tiles``, but only for block pairs that can hold two points within ``eps``.
 
     Points get a grid cell of width ``eps`` on the two highest-variance
@@ -95,19 +98,26 @@ def eps_tiles(points: DataFrame, key: str, vec: str, cols: list[str], eps: float
     memory per task stays bounded, and only sub-blocks of adjacent cells are
     paired.
     """
+    refs = points if refs is None else refs
     axes = _grid_axes(points, vec)
-    cell_cols = [F.floor(F.col(vec)[a] / F.lit(eps)).cast("long").alias(f"_c{j}") for j, a in enumerate(axes)]
     names = [f"_c{j}" for j in range(len(axes))]
-    pts = points.select(key, *cols, *cell_cols)
-    cells = pts.groupBy(*names).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias("_nsub"))
-    cells = checkpoint(cells)
-    pts = pts.join(cells, names).withColumn("_sub", F.pmod(F.xxhash64(F.col(key)), F.col("_nsub")))
+
+    def gridded(df: DataFrame):
+        cell_cols = [F.floor(F.col(vec)[a] / F.lit(eps)).cast("long").alias(n) for a, n in zip(axes, names)]
+        pts = df.select(key, *cols, *cell_cols)
+        cells = pts.groupBy(*names).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias("_nsub"))
+        cells = checkpoint(cells)
+        pts = pts.join(cells, names).withColumn("_sub", F.pmod(F.xxhash64(F.col(key)), F.col("_nsub")))
+        return pts, cells
+
+    qpts, qcells = gridded(points)
+    rpts, rcells = (qpts, qcells) if refs is points else gridded(refs)
     offsets = F.explode(
         F.array(*[F.array(*[F.lit(dx) for dx in combo]) for combo in _offsets(len(axes))])
     ).alias("_off")
-    other = cells.select(*[F.col(n).alias(f"{n}_o") for n in names], F.col("_nsub").alias("_nsub_o"))
 
-    def side(as_query: bool) -> DataFrame:
+    def side(pts: DataFrame, other_cells: DataFrame, as_query: bool) -> DataFrame:
+        other = other_cells.select(*[F.col(n).alias(f"{n}_o") for n in names], F.col("_nsub").alias("_nsub_o"))
         base = pts.select(key, *cols, *names, "_sub", offsets)
         sign = 1 if as_query else -1
         shifted = base.select(
@@ -123,7 +133,7 @@ def eps_tiles(points: DataFrame, key: str, vec: str, cols: list[str], eps: float
             keys += [F.col(n).alias(f"r{n}") for n in names] + [F.col("_sub").alias("rsub")]
         return paired.select(key, *cols, *keys)
 
-    q, r = side(True), side(False)
+    q, r = side(qpts, rcells, True), side(rpts, qcells, False)
     group = [f"q{n}" for n in names] + ["qsub"] + [f"r{n}" for n in names] + ["rsub"]
     n_groups = q.select(*group).distinct().count()
     ship_package(points.sparkSession)
@@ -138,7 +148,8 @@ def _offsets(n: int) -> list[tuple[int, ...]]:
     return out
 
 
-def eps_counts(points: DataFrame, key: str, vec: str, eps: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def eps_counts(points: DataFrame, key: str, vec: str, eps: float, block_rows: int = BLOCK_ROWS,
+               prune_above: int = PRUNE_ABOVE) -> DataFrame:
     """Number of points (the point itself included) within ``eps`` of each point."""
 
     def count_tile(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
@@ -147,7 +158,10 @@ def eps_counts(points: DataFrame, key: str, vec: str, eps: float, block_rows: in
         d = _distances(_matrix(qp, vec), _matrix(rp, vec))
         return pd.DataFrame({key: qp[key].to_numpy(), "cnt": (d <= eps).sum(axis=1).astype(np.int64)})
 
-    part = eps_tiles(points, key, vec, [vec], eps, count_tile, f"{key} string, cnt long", block_rows)
+    if points.count() > prune_above:
+        part = eps_tiles(points, key, vec, [vec], eps, count_tile, f"{key} string, cnt long", block_rows)
+    else:
+        part = tiles(points, key, [vec], count_tile, f"{key} string, cnt long", block_rows=block_rows)
     return part.groupBy(key).agg(F.sum("cnt").alias("n_neighbors"))
 
 
@@ -229,12 +243,12 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
 
 
 def dbscan(points: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples: int = 50,
-           block_rows: int = BLOCK_ROWS) -> DataFrame:
+           block_rows: int = BLOCK_ROWS, prune_above: int = PRUNE_ABOVE) -> DataFrame:
     """Density clusters: (key, is_core, is_noise, dbscan_cluster), noise labelled -1.
 
     Cluster numbers are dense ranks of each component's smallest core key.
     """
-    counts = eps_counts(points, key, vec, eps, block_rows)
+    counts = eps_counts(points, key, vec, eps, block_rows, prune_above)
     flagged = points.join(counts, key).withColumn("is_core", F.col("n_neighbors") >= min_samples)
     flagged = checkpoint(flagged.select(key, vec, "is_core"))
     n_core = scalar(flagged.agg(F.count_if("is_core")))
@@ -242,10 +256,11 @@ def dbscan(points: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples:
         return flagged.select(
             key, "is_core", F.lit(True).alias("is_noise"), F.lit(-1).cast("int").alias("dbscan_cluster")
         )
-    links = eps_tiles(
-        flagged, key, vec, [vec, "is_core"], eps, _link_tile(key, vec, eps), "src string, dst string, kind string",
-        block_rows,
-    )
+    link_schema = "src string, dst string, kind string"
+    if flagged.count() > prune_above:
+        links = eps_tiles(flagged, key, vec, [vec, "is_core"], eps, _link_tile(key, vec, eps), link_schema, block_rows)
+    else:
+        links = tiles(flagged, key, [vec, "is_core"], _link_tile(key, vec, eps), link_schema, block_rows=block_rows)
     links = checkpoint(links)
     cores = flagged.where("is_core").select(key)
     labels = connected_labels(cores, links.where(F.col("kind") == "core"), key)
@@ -264,14 +279,7 @@ def dbscan(points: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples:
     )
 
 
-def knn(points: DataFrame, key: str, vec: str, k: int, refs: DataFrame | None = None,
-        include_self: bool = False) -> DataFrame:
-    """The ``k`` nearest references of every point: (key, nbr, dist, nbr_rank).
-
-    Ties at equal distance go to the smaller reference key. Each tile keeps
-    only its own k best per query; a per-point top-k window merges them.
-    """
-
+def _knn_tile(key: str, vec: str, k: int, include_self: bool):
     def best(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if qp.empty or rp.empty:
             return pd.DataFrame({key: pd.Series(dtype=object), "nbr": pd.Series(dtype=object),
@@ -287,16 +295,69 @@ def knn(points: DataFrame, key: str, vec: str, k: int, refs: DataFrame | None =
         keep = np.isfinite(dist)
         return pd.DataFrame({key: qk[rows][keep], "nbr": rk[cols][keep], "dist": dist[keep]})
 
-    cand = tiles(points, key, [vec], best, f"{key} string, nbr string, dist double", refs=refs)
+    return best
+
+
+def _top_k(cand: DataFrame, key: str, k: int) -> DataFrame:
     w = Window.partitionBy(key).orderBy("dist", "nbr")
     return cand.withColumn("nbr_rank", F.row_number().over(w)).where(F.col("nbr_rank") <= k)
 
 
-def local_outlier_factor(points: DataFrame, key: str, vec: str, k: int = 20) -> DataFrame:
+def knn(points: DataFrame, key: str, vec: str, k: int, refs: DataFrame | None = None,
+        include_self: bool = False, radius: float | None = None, prune_above: int = PRUNE_ABOVE) -> DataFrame:
+    """The ``k`` nearest references of every point: (key, nbr, dist, nbr_rank).
+
+    Ties at equal distance go to the smaller reference key. Each tile keeps
+    only its own k best per query; a per-point top-k window merges them.
+
+    With ``radius`` the search first looks only at grid cells adjacent to the
+    point's own (cell width ``radius``). A point whose k-th candidate lies
+    within ``radius`` is exact, since anything outside those cells is farther
+    than ``radius``; the remaining points are searched against all references.
+    """
+    fn = _knn_tile(key, vec, k, include_self)
+    schema = f"{key} string, nbr string, dist double"
+    if radius is None or points.count() <= prune_above:
+        return _top_k(tiles(points, key, [vec], fn, schema, refs=refs), key, k)
+    local = checkpoint(_top_k(eps_tiles(points, key, vec, [vec], radius, fn, schema, refs=refs), key, k))
+    stats = local.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_kd"))
+    done = stats.where((F.col("_n") == k) & (F.col("_kd") <= F.lit(radius))).select(key)
+    resolved = local.join(done, key)
+    rest = points.join(done, key, "left_anti")
+    if rest.isEmpty():
+        return resolved
+    far = _top_k(tiles(rest, key, [vec], fn, schema, refs=points if refs is None else refs), key, k)
+    return resolved.unionByName(far)
+
+
+def suggest_radius(points: DataFrame, key: str, vec: str, k: int, refs: DataFrame | None = None,
+                   sample: int = 1000, seed: int = 42) -> float | None:
+    """A search radius for ``knn``: the 90th percentile k-th neighbour distance in a sample.
+
+    A sample is sparser than the full data, so its neighbour distances err
+    large and most points then resolve within their adjacent grid cells. The
+    radius only affects speed: ``knn`` is exact for any radius.
+    """
+    refs = points if refs is None else refs
+    h = F.xxhash64(F.col(key), F.lit(seed))
+    qs = points.orderBy(h, F.col(key)).limit(sample)
+    rs = refs.orderBy(h, F.col(key)).limit(sample)
+    if rs.count() <= k:
+        return None
+    nb = knn(qs, key, vec, k, refs=rs, include_self=refs is not points)
+    kd = nb.groupBy(key).agg(F.max("dist").alias("kd"))
+    r = scalar(kd.agg(F.percentile("kd", F.lit(0.9))))
+    return float(r) if r and r > 0 else None
+
+
+def local_outlier_factor(points: DataFrame, key: str, vec: str, k: int = 20, radius: float | None = None,
+                         prune_above: int = PRUNE_ABOVE) -> DataFrame:
     """LOF of every point with ``k = min(k, n - 1)`` neighbours: (key, lof)."""
     n = points.count()
     k = max(1, min(k, n - 1))
-    nb = checkpoint(knn(points, key, vec, k))
+    if radius is None and n > prune_above:
+        radius = suggest_radius(points, key, vec, k)
+    nb = checkpoint(knn(points, key, vec, k, radius=radius, prune_above=prune_above))
     kdist = nb.groupBy(key).agg(F.max("dist").alias("kdist"))
     reach = nb.join(kdist.withColumnRenamed(key, "nbr").withColumnRenamed("kdist", "nbr_kdist"), "nbr")
     reach = reach.withColumn("reach", F.greatest("nbr_kdist", "dist"))
