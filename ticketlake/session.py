@@ -11,6 +11,22 @@ from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
+# Settings these jobs are designed for on a large cluster (pass them to the
+# session builder or spark-submit). Adaptive execution sizes shuffle
+# partitions from the data and splits skewed join partitions; 256 MB input
+# splits and post-shuffle partitions keep tasks well inside executor memory.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.ui.enabled": "false",
+}
+
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, tables, models and run metrics.
