@@ -19,6 +19,7 @@ CASES = [
     (DR.holdout_by_days, DR.HOLDOUT_BY_DAYS_SQL),
     (DR.expanding_folds, DR.EXPANDING_FOLDS_SQL),
     (DR.last_n_per_series, DR.LAST_N_PER_SERIES_SQL),
+    (DR.warmup_context, DR.WARMUP_CONTEXT_SQL),
     (DR.validate_forecast_requests, DR.VALIDATE_FORECAST_REQUESTS_SQL),
     (DR.future_days, DR.FUTURE_DAYS_SQL),
     (DR.validate_allocation_requests, DR.VALIDATE_ALLOCATION_REQUESTS_SQL),

@@ -262,6 +262,29 @@ def warmup_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WARMUP_CONTEXT_SQL = (
+    SERIES_SQL.rstrip()
+    + """,
+split AS (
+  SELECT *, CASE WHEN draw_date <= MAX(draw_date) OVER (PARTITION BY game_name) - INTERVAL 90 DAY
+                 THEN 'train' ELSE 'test' END AS role
+  FROM series
+),
+ctx AS (
+  SELECT * FROM split WHERE role = 'train'
+  QUALIFY row_number() OVER (PARTITION BY game_name ORDER BY draw_date DESC, sheet_row DESC) <= 14
+),
+frame AS (SELECT * FROM ctx UNION ALL SELECT * FROM split WHERE role = 'test'),
+"""
+    + _PARAMS_SQL.replace("FROM series s JOIN params p", "FROM frame s JOIN params p")
+    + f"""
+SELECT game_name, sheet_row, draw_date, draw_sales, is_large_jackpot, jackpot_growth_power,
+       sales_lag_1, sales_lag_14, sales_roll_14, sales_trend
+FROM (SELECT *, {_LAG_SQL} FROM jf {_LAG_WINDOWS}) WHERE role = 'test'
+"""
+)
+
+
 def last_n_per_series(spark: SparkSession, data_dir: str, n: int = HISTORY_ROWS) -> DataFrame:
     """The latest ``n`` draws of each game."""
     out = D.last_n(draw_series(spark, data_dir), n)
