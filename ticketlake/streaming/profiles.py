@@ -37,16 +37,26 @@ def read_feed(spark: SparkSession, path: str, name: str, max_files: int = 1) ->
     return spark.readStream.schema(T.SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
-def run_into(agg: DataFrame, table: KeyedTable, checkpoint_dir: str, available_now: bool = True) -> None:
-    """Run an update-mode aggregation, merging each micro-batch into ``table``."""
+def run_into(agg: DataFrame, table: KeyedTable, checkpoint_dir: str, available_now: bool = True,
+             interval: str = "1 minute"):
+    """Run an update-mode aggregation, merging each micro-batch into ``table``.
+
+    By default the query processes everything available and stops (a
+    scheduled incremental run); with ``available_now=False`` it keeps running
+    with a processing-time trigger of ``interval`` and the started query is
+    returned for the caller to manage.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             table.merge(batch)
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    writer.start().awaitTermination()
+    if not available_now:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 def _bucket(key: str) -> F.Column:
