@@ -108,8 +108,13 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = os.path.join(work_root(spark), "ticketlake", "pyfiles", new_run_id())
-    os.makedirs(out_dir, exist_ok=True)
+    root = work_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # addPyFile uploads the archive from the driver, so a driver-side file suffices.
+        out_dir = tempfile.mkdtemp(prefix="ticketlake-pyfiles-")
+    else:
+        out_dir = os.path.join(root.replace("file://", "").replace("file:", ""), "ticketlake", "pyfiles", new_run_id())
+        os.makedirs(out_dir, exist_ok=True)
     archive = os.path.join(out_dir, "ticketlake.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):

@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,13 @@ class KeyedTable:
         self.schema = schema
 
     def _manifests(self) -> DataFrame | None:
+        """Committed manifests, read through Spark so any shared file system works."""
         path = os.path.join(self.root, "manifests")
-        if not os.path.isdir(path) or not any(n.startswith("v=") for n in os.listdir(path)):
+        try:
+            m = self.spark.read.schema("part string, folder string, v long").json(path)
+            return None if m.isEmpty() else m
+        except AnalysisException:
             return None
-        return self.spark.read.schema("part string, folder string, v long").json(path)
 
     def version(self) -> int:
         m = self._manifests()

@@ -28,10 +28,10 @@ NULL_KEY = ""
 def read_feed(spark: SparkSession, path: str, name: str, max_files: int = 1) -> DataFrame:
     """A file stream of one input table with its declared schema.
 
-    ``path`` is a folder that receives Parquet files, or one Parquet file; a
-    file is watched through a glob that matches only it.
+    ``path`` is a folder that receives Parquet files, or one ``.parquet``
+    file; a file is watched through a glob that matches only it.
     """
-    if os.path.isfile(path):
+    if path.endswith(".parquet"):
         head, tail = os.path.split(path)
         path = os.path.join(head, tail[:-1] + "[" + tail[-1] + "]")
     return spark.readStream.schema(T.SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(path)
