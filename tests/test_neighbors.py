@@ -106,7 +106,7 @@ def test_silhouette_matches_brute_force(spark, blobs):
         a = d[i, own & (np.arange(len(X)) != i)].mean()
         b = min(d[i, labels == c].mean() for c in set(labels) if c != labels[i])
         s.append((b - a) / max(a, b))
-    got = {r.id: r.s for r in NB.silhouette(df, "id", "features", "seg").collect()}
+    got = {r.id: r.s for r in NB.silhouette(df, "id", "features", "seg", block_rows=16).collect()}
     for i, r in enumerate(rows):
         assert got[r[0]] == pytest.approx(s[i], abs=1e-9)
 
@@ -114,6 +114,7 @@ def test_silhouette_matches_brute_force(spark, blobs):
 def test_knn_includes_self_when_asked(spark, blobs):
     df, ids = _points(spark, blobs[:40])
     got = NB.knn(df, "id", "features", 3, include_self=True).where("nbr_rank = 1").collect()
+    assert len(got) == 40
     assert all(r.dist == 0.0 for r in got)
 
 
@@ -123,10 +124,27 @@ def test_pruned_knn_against_subset_refs(spark, blobs, radius):
     refs = df.where("id < 'p0070'")
     d = _dist(blobs)
     ref_idx = [i for i, k in enumerate(ids) if k < "p0070"]
-    got = NB.knn(df, "id", "features", 5, refs=refs, include_self=True, radius=radius, prune_above=0).collect()
+    got = NB.knn(df, "id", "features", 5, refs=refs, include_self=True, radius=radius, prune_above=0,
+                 block_rows=16).collect()
     by = {}
     for r in got:
         by.setdefault(r.id, []).append((r.nbr_rank, r.dist))
     for i, k in enumerate(ids):
         want = sorted(d[i, j] for j in ref_idx)[:5]
         np.testing.assert_allclose([x for _, x in sorted(by[k])], want, atol=1e-9)
+
+
+def test_all_pairs_tiles_with_many_blocks(spark, blobs):
+    # Several blocks per side exercise the block-pair join itself.
+    df, ids = _points(spark, blobs)
+    d = _dist(blobs)
+    counts = {r.id: r.n_neighbors for r in NB.eps_counts(df, "id", "features", 0.35, block_rows=16, prune_above=10**9).collect()}
+    assert counts == {k: int((d[i] <= 0.35).sum()) for i, k in enumerate(ids)}
+    near = NB.knn(df, "id", "features", 4, include_self=False, block_rows=16).collect()
+    assert len(near) == 4 * len(ids)
+    by = {}
+    for r in near:
+        by.setdefault(r.id, []).append(r.dist)
+    for i, k in enumerate(ids):
+        want = sorted(d[i, j] for j in range(len(ids)) if j != i)[:4]
+        np.testing.assert_allclose(sorted(by[k]), want, atol=1e-9)

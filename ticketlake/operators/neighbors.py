@@ -69,10 +69,12 @@ def tiles(points: DataFrame, key: str, cols: list[str], fn, schema: str, refs: D
     nq = max(1, math.ceil(points.count() / block_rows))
     nr = max(1, math.ceil(refs.count() / block_rows))
     h = F.xxhash64(F.col(key))
-    q = points.select(key, *cols, F.pmod(h, F.lit(nq)).alias("qb"))
-    q = q.withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(nr - 1))))
-    r = refs.select(key, *cols, F.pmod(h, F.lit(nr)).alias("rb"))
-    r = r.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1))))
+    # Block ids are ints on both sides: the cogroup's hash partitioning must see
+    # identical key types, or equal ids would land in different partitions.
+    q = points.select(key, *cols, F.pmod(h, F.lit(nq)).cast("int").alias("qb"))
+    q = q.withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(nr - 1)).cast("array<int>")))
+    r = refs.select(key, *cols, F.pmod(h, F.lit(nr)).cast("int").alias("rb"))
+    r = r.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1)).cast("array<int>")))
     ship_package(points.sparkSession)
     q, r = spread(_fresh(q), ["qb", "rb"], nq * nr), spread(_fresh(r), ["qb", "rb"], nq * nr)
     return q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb")).applyInPandas(fn, schema)
@@ -136,8 +138,12 @@ def eps_tiles(points: DataFrame, key: str, vec: str, cols: list[str], eps: float
     q, r = side(qpts, rcells, True), side(rpts, qcells, False)
     group = [f"q{n}" for n in names] + ["qsub"] + [f"r{n}" for n in names] + ["rsub"]
     n_groups = q.select(*group).distinct().count()
+    n_rows = q.count()
+    # About four blocks of query rows per task: enough tasks to spread the
+    # work without paying task overhead for many near-empty cell pairs.
+    n_parts = min(n_groups, max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / (4 * block_rows))))
     ship_package(points.sparkSession)
-    q, r = spread(_fresh(q), group, n_groups), spread(_fresh(r), group, n_groups)
+    q, r = spread(_fresh(q), group, n_parts), spread(_fresh(r), group, n_parts)
     return q.groupBy(*group).cogroup(r.groupBy(*group)).applyInPandas(fn, schema)
 
 
@@ -288,11 +294,14 @@ def _knn_tile(key: str, vec: str, k: int, include_self: bool):
         qk, rk = qp[key].to_numpy(), rp[key].to_numpy()
         if not include_self:
             d = np.where(qk[:, None] == rk[None, :], np.inf, d)
-        order = np.lexsort((np.broadcast_to(rk.astype(str)[None, :], d.shape), d), axis=1)[:, :k]
-        rows = np.repeat(np.arange(len(qk)), order.shape[1])
-        cols = order.ravel()
+        kk = min(k, d.shape[1])
+        kth = np.partition(d, kk - 1, axis=1)[:, kk - 1 : kk]
+        rows, cols = np.nonzero((d <= kth) & np.isfinite(d))
         dist = d[rows, cols]
-        keep = np.isfinite(dist)
+        order = np.lexsort((rk.astype(str)[cols], dist, rows))
+        rows, cols, dist = rows[order], cols[order], dist[order]
+        pos = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left")
+        keep = pos < k
         return pd.DataFrame({key: qk[rows][keep], "nbr": rk[cols][keep], "dist": dist[keep]})
 
     return best
@@ -304,7 +313,8 @@ def _top_k(cand: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def knn(points: DataFrame, key: str, vec: str, k: int, refs: DataFrame | None = None,
-        include_self: bool = False, radius: float | None = None, prune_above: int = PRUNE_ABOVE) -> DataFrame:
+        include_self: bool = False, radius: float | None = None, prune_above: int = PRUNE_ABOVE,
+        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` nearest references of every point: (key, nbr, dist, nbr_rank).
 
     Ties at equal distance go to the smaller reference key. Each tile keeps
@@ -318,15 +328,19 @@ def knn(points: DataFrame, key: str, vec: str, k: int, refs: DataFrame | None =
     fn = _knn_tile(key, vec, k, include_self)
     schema = f"{key} string, nbr string, dist double"
     if radius is None or points.count() <= prune_above:
-        return _top_k(tiles(points, key, [vec], fn, schema, refs=refs), key, k)
-    local = checkpoint(_top_k(eps_tiles(points, key, vec, [vec], radius, fn, schema, refs=refs), key, k))
+        return _top_k(tiles(points, key, [vec], fn, schema, refs=refs, block_rows=block_rows), key, k)
+    local = checkpoint(
+        _top_k(eps_tiles(points, key, vec, [vec], radius, fn, schema, block_rows=block_rows, refs=refs), key, k)
+    )
     stats = local.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_kd"))
     done = stats.where((F.col("_n") == k) & (F.col("_kd") <= F.lit(radius))).select(key)
     resolved = local.join(done, key)
     rest = points.join(done, key, "left_anti")
     if rest.isEmpty():
         return resolved
-    far = _top_k(tiles(rest, key, [vec], fn, schema, refs=points if refs is None else refs), key, k)
+    far = _top_k(
+        tiles(rest, key, [vec], fn, schema, refs=points if refs is None else refs, block_rows=block_rows), key, k
+    )
     return resolved.unionByName(far)
 
 
@@ -367,7 +381,7 @@ def local_outlier_factor(points: DataFrame, key: str, vec: str, k: int = 20, rad
     return ratio
 
 
-def silhouette(points: DataFrame, key: str, vec: str, label: str) -> DataFrame:
+def silhouette(points: DataFrame, key: str, vec: str, label: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per-point silhouette over ``points`` (already a bounded sample): (key, s)."""
 
     def sums(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
@@ -386,7 +400,8 @@ def silhouette(points: DataFrame, key: str, vec: str, label: str) -> DataFrame:
                                      "cnt": (~np.isnan(sub)).sum(axis=1).astype(np.int64)}))
         return pd.concat(out, ignore_index=True)
 
-    parts = tiles(points, key, [vec, label], sums, f"{key} string, cluster int, dsum double, cnt long")
+    parts = tiles(points, key, [vec, label], sums, f"{key} string, cluster int, dsum double, cnt long",
+                  block_rows=block_rows)
     mean = parts.groupBy(key, "cluster").agg(
         F.try_divide(F.sum("dsum"), F.sum("cnt")).alias("md"), F.sum("cnt").alias("n")
     )
