@@ -141,3 +141,22 @@ def test_request_par_levels_follow_shares(spark):
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         shares = [r.share for r in rows]
         assert shares == sorted(shares, reverse=True)
+
+
+def test_forecast_scenarios_cover_each_requested_day(spark):
+    from ticketlake.plans import draws as DR
+
+    d = data_dir("sf0.01")
+    out = FP.forecast_scenarios(spark, d).collect()
+    valid = {r.request_id: r for r in DR.valid_forecast_requests(spark, d).collect()}
+    last = {r.game_name: r.last_date for r in DR.series_coverage(spark, d).collect()}
+    by = {}
+    for r in out:
+        by.setdefault(r.request_id, []).append(r)
+    assert set(by) == set(valid)
+    for rid, rows in by.items():
+        rows.sort(key=lambda r: r.step)
+        req = valid[rid]
+        assert [r.step for r in rows] == list(range(1, req.horizon_days + 1))
+        assert [(r.draw_date - last[req.game_name]).days for r in rows] == [r.step for r in rows]
+        assert all(np.isfinite(r.predicted_sales) for r in rows)
