@@ -93,3 +93,24 @@ def test_approx_quantiles_within_rank_tolerance(spark):
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(0.01 * m, 0) + 1e-9 or (
                 min(ranks) <= target <= max(ranks)
             )
+
+
+def test_weighted_quantiles_with_a_hot_key(spark):
+    from ticketlake.operators.profiles import weighted_quantiles
+
+    rng = np.random.default_rng(11)
+    rows = []
+    expanded = {}
+    # One key holds most rows (and spans several range partitions); others are small, one has a single value.
+    sizes = {"hot": 3000, "a": 7, "b": 2, "c": 1}
+    for key, n in sizes.items():
+        values = np.round(rng.exponential(50, size=n), 0)
+        uniq, counts = np.unique(values, return_counts=True)
+        for v, c in zip(uniq, counts):
+            rows.append((key, float(v), int(c)))
+        expanded[key] = np.sort(values)
+    df = spark.createDataFrame(rows, "k string, v double, w long")
+    got = {r.k: r for r in weighted_quantiles(df, "k", "v", "w", {"p50": 0.5, "p90": 0.9}).collect()}
+    for key, xs in expanded.items():
+        assert got[key].p50 == pytest.approx(np.percentile(xs, 50), abs=1e-9)
+        assert got[key].p90 == pytest.approx(np.percentile(xs, 90), abs=1e-9)

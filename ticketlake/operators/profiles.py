@@ -5,12 +5,13 @@ hot key (the shared walk-in account, a busy retailer) is combined inside each
 task before the shuffle. Distinct counts use sets whose size is bounded by the
 domain (calendar days, game names), not by the number of rows. Claim-amount
 quantiles are computed from (retailer, amount, count) rows, which collapses
-repeated prize values before anything is shuffled.
+repeated prize values before anything is shuffled, and are selected exactly
+after a range partitioning that spreads a hot retailer over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.expressions import ratio_to_n, safe_div
@@ -117,13 +118,51 @@ def amount_counts(claims: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(counts: DataFrame) -> DataFrame:
-    """Exact interpolated median and 90th percentile per retailer from value counts."""
-    return counts.groupBy("location_id").agg(
-        F.percentile("claim_amount", F.lit(0.5), F.col("cnt")).alias("median_claim_amount"),
-        F.percentile("claim_amount", F.lit(0.9), F.col("cnt")).alias("q90"),
-        F.sum(F.col("claim_amount") * F.col("cnt")).alias("_amount_sum"),
+def weighted_quantiles(counts: DataFrame, key: str, value: str, weight: str, probs: dict[str, float]) -> DataFrame:
+    """Exact linearly interpolated quantiles per key from (key, value, weight) rows.
+
+    The rows are range-partitioned on (key, value), so a key holding most of
+    the data is spread over many partitions in value order. A running weight
+    inside each partition plus the weight of the key's earlier partitions
+    (a table of one row per partition and key) gives every value its rank
+    range; the values at the two ranks around p * (m - 1) are then picked by a
+    conditional aggregate that combines partially inside each task.
+    """
+    ranged = counts.select(key, value, weight).repartitionByRange(key, value)
+    ranged = ranged.withColumn("_pid", F.spark_partition_id())
+    chunks = ranged.groupBy("_pid", key).agg(F.sum(weight).alias("_w"))
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(
+        "_pid", key,
+        F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_w").over(Window.partitionBy(key)).alias("_m"),
     )
+    running = Window.partitionBy("_pid", key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = ranged.withColumn("_cum", F.sum(weight).over(running)).join(offsets, ["_pid", key])
+    hi = F.col("_off") + F.col("_cum")
+    lo = hi - F.col(weight) + 1
+    aggs = [F.first("_m").alias("_m")]
+    for name, p in probs.items():
+        h = F.lit(p) * (F.col("_m") - 1)
+        a = F.floor(h) + 1
+        b = F.least(a + 1, F.col("_m"))
+        aggs += [
+            F.max(F.when((lo <= a) & (a <= hi), F.col(value))).alias(f"_{name}_a"),
+            F.max(F.when((lo <= b) & (b <= hi), F.col(value))).alias(f"_{name}_b"),
+            F.max(h - F.floor(h)).alias(f"_{name}_f"),
+        ]
+    picked = ranks.groupBy(key).agg(*aggs)
+    out = [key] + [
+        (F.col(f"_{n}_a") + F.col(f"_{n}_f") * (F.col(f"_{n}_b") - F.col(f"_{n}_a"))).alias(n) for n in probs
+    ]
+    return picked.select(*out)
+
+
+def amount_quantiles(counts: DataFrame) -> DataFrame:
+    """Exact interpolated median and 90th percentile per retailer from value counts, skew-safe."""
+    q = weighted_quantiles(counts, "location_id", "claim_amount", "cnt", {"median_claim_amount": 0.5, "q90": 0.9})
+    sums = counts.groupBy("location_id").agg(F.sum(F.col("claim_amount") * F.col("cnt")).alias("_amount_sum"))
+    return q.join(sums, "location_id")
 
 
 def top_share(counts: DataFrame, thresholds: DataFrame, threshold_col: str) -> DataFrame:
