@@ -1,6 +1,7 @@
 """Profile jobs against SQL, and the scaled matrices against NumPy."""
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from ticketlake.operators.profiles import PLAYER_FEATURES, RETAILER_FEATURES
@@ -114,3 +115,14 @@ def test_weighted_quantiles_with_a_hot_key(spark):
     for key, xs in expanded.items():
         assert got[key].p50 == pytest.approx(np.percentile(xs, 50), abs=1e-9)
         assert got[key].p90 == pytest.approx(np.percentile(xs, 90), abs=1e-9)
+
+
+def test_seeded_sample_takes_the_smallest_hashes(spark):
+    ids = [f"P{i:09d}" for i in range(5000)]
+    df = spark.createDataFrame([(k,) for k in ids], "player_id string").repartition(9)
+    small = {r.player_id for r in PF.seeded_sample(df, "player_id", n=300).collect()}
+    full = {r.player_id for r in PF.seeded_sample(df, "player_id", n=5000).collect()}
+    assert len(small) == 300 and full == set(ids)
+    u = df.select("player_id", (F.abs(F.xxhash64("player_id", F.lit(42))) % F.lit(1 << 52)).alias("h"))
+    want = {r.player_id for r in u.orderBy("h", "player_id").limit(300).collect()}
+    assert small == want

@@ -56,12 +56,22 @@ def standardize_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def seeded_sample(df: DataFrame, key: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    """At most ``n`` keys chosen by a seeded hash: uniform, and independent of partitioning.
+    """At most ``n`` keys with the smallest seeded hashes: uniform, and independent of partitioning.
 
-    The ordering by hash is a distributed top-k (``TakeOrderedAndProject``).
+    The hashes are mapped to [0, 1); only keys below a cut that comfortably
+    more than ``n`` keys pass reach the final top-k, so no task receives n
+    rows from every partition. If fewer than ``n`` pass, all keys are ranked.
     """
-    h = F.xxhash64(F.col(key), F.lit(seed))
-    return df.select(key).orderBy(h, F.col(key)).limit(n)
+    keys = df.select(key)
+    total = keys.count()
+    u = (F.abs(F.xxhash64(F.col(key), F.lit(seed))) % F.lit(1 << 52)) / F.lit(float(1 << 52))
+    ranked = keys.withColumn("_u", u)
+    if total > n:
+        cut = min(1.0, (n + 10 * n**0.5 + 100) / total)
+        near = ranked.where(F.col("_u") < F.lit(cut)).persist()
+        if near.count() >= n:
+            ranked = near
+    return ranked.orderBy("_u", key).limit(n).select(key)
 
 
 def seeded_player_sample(spark: SparkSession, data_dir: str) -> DataFrame:
