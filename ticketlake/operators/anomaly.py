@@ -89,13 +89,16 @@ def fit_isolation_forest(vectors: DataFrame, key: str, vec: str, n_trees: int =
     # each tree still has its psi smallest hashes among the candidates.
     p = 1.0 if n <= psi else min(1.0, (psi + 10 * math.sqrt(psi) + 50) / n)
     trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
-    cand = vectors.select(key, vec, trees)
+    cand = vectors.select(key, trees)
     u = (F.abs(F.xxhash64(F.col(key), F.col("tree"), F.lit(seed))) % F.lit(1 << 52)) / F.lit(float(1 << 52))
     cand = cand.withColumn("_u", u).where(F.col("_u") < F.lit(p))
     from pyspark.sql import Window
 
     w = Window.partitionBy("tree").orderBy("_u", key)
-    sample = cand.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi)
+    picked = cand.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi).select("tree", key, "_u")
+    # The sample holds at most n_trees x psi rows, so it is the broadcast side;
+    # only sampled entities carry their vectors into the tree tasks.
+    sample = vectors.select(key, vec).join(F.broadcast(picked), key)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         t = int(pdf["tree"].iloc[0])
