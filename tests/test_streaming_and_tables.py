@@ -36,11 +36,11 @@ def _rows(df, cols):
 def test_system_stream_equals_batch_and_survives_restart(spark):
     feed = _split_feed("location_weekly_sales", 3)
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    got = ST.system_series_stream(spark, feed, root)
+    got = ST.system_series_stream(spark, feed, root, max_files=1)
     batch = A.system_series(spark, data_dir("odd"))
     cols = ["fiscal_year", "fiscal_week", "system_sales"]
     assert _rows(got, cols) == _rows(batch, cols)
-    again = ST.system_series_stream(spark, feed, root)
+    again = ST.system_series_stream(spark, feed, root, max_files=1)
     assert _rows(again, cols + ["n_rows"]) == _rows(got, cols + ["n_rows"])
     raw = spark.read.parquet(os.path.join(data_dir("odd"), "location_weekly_sales.parquet"))
     assert got.agg(F.sum("n_rows")).first()[0] == raw.count()
@@ -49,7 +49,7 @@ def test_system_stream_equals_batch_and_survives_restart(spark):
 def test_player_stream_equals_batch(spark):
     feed = _split_feed("player_transactions", 4)
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    got = ST.player_profiles_stream(spark, feed, root)
+    got = ST.player_profiles_stream(spark, feed, root, max_files=1)
     batch = PF.player_profiles(spark, data_dir("odd"))
     assert _rows(got, batch.columns) == _rows(batch, batch.columns)
 
@@ -57,7 +57,7 @@ def test_player_stream_equals_batch(spark):
 def test_retailer_stream_equals_batch(spark):
     feed = _split_feed("retailer_claims", 3)
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    got = ST.retailer_profiles_stream(spark, feed, root)
+    got = ST.retailer_profiles_stream(spark, feed, root, max_files=1)
     batch = PF.retailer_profiles(spark, data_dir("odd"))
     assert _rows(got, batch.columns) == _rows(batch, batch.columns)
 

@@ -25,7 +25,10 @@ BUCKETS = 16
 NULL_KEY = ""
 
 
-def read_feed(spark: SparkSession, path: str, name: str, max_files: int = 1) -> DataFrame:
+MAX_FILES_PER_BATCH = 100
+
+
+def read_feed(spark: SparkSession, path: str, name: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A file stream of one input table with its declared schema.
 
     ``path`` is a folder that receives Parquet files, or one ``.parquet``
@@ -68,9 +71,9 @@ def _bucket(key: str) -> F.Column:
 SYSTEM_SCHEMA = "fiscal_year int, fiscal_week int, system_sales double, n_rows bigint"
 
 
-def system_series_stream(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
+def system_series_stream(spark: SparkSession, feed_path: str, root: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Keep weekly totals (sum of non-null amounts, rows received) current; returns the table."""
-    feed = read_feed(spark, feed_path, "location_weekly_sales")
+    feed = read_feed(spark, feed_path, "location_weekly_sales", max_files)
     agg = feed.groupBy("fiscal_year", "fiscal_week").agg(
         F.coalesce(F.sum(nan_to_null("weekly_sale_amount")), F.lit(0.0)).alias("system_sales"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -96,9 +99,9 @@ PLAYER_STATE = (
 )
 
 
-def player_profiles_stream(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
+def player_profiles_stream(spark: SparkSession, feed_path: str, root: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Player profiles kept current from a purchase stream; returns the 14-feature profiles."""
-    feed = read_feed(spark, feed_path, "player_transactions").withColumns(
+    feed = read_feed(spark, feed_path, "player_transactions", max_files).withColumns(
         {"ticket_price": nan_to_null("ticket_price"), "transaction_amount": nan_to_null("transaction_amount")}
     )
     feed = feed.withColumn("_pk", F.coalesce(F.col("player_id"), F.lit(NULL_KEY)))
@@ -128,14 +131,14 @@ RETAILER_STATE = (
 COUNT_STATE = "_lk string, _bucket int, location_id string, claim_amount double, cnt bigint"
 
 
-def retailer_profiles_stream(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
+def retailer_profiles_stream(spark: SparkSession, feed_path: str, root: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Retailer profiles kept current from a claim stream; returns the 15-feature profiles.
 
     Two stateful aggregations run over the same feed: the per-retailer
     aggregates, and the (retailer, amount) row counts from which exact
     medians, 90th percentiles and top-decile sums are derived.
     """
-    feed = read_feed(spark, feed_path, "retailer_claims").withColumn("claim_amount", nan_to_null("claim_amount"))
+    feed = read_feed(spark, feed_path, "retailer_claims", max_files).withColumn("claim_amount", nan_to_null("claim_amount"))
     feed = feed.withColumn("_lk", F.coalesce(F.col("location_id"), F.lit(NULL_KEY)))
     base = feed.groupBy("_lk").agg(
         F.first("location_id", ignorenulls=True).alias("location_id"),
