@@ -62,6 +62,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def lowered_bytes(column: pa.Array) -> np.ndarray:
+    """The bytes of all texts end to end with A-Z in lower case; spans of ``words`` point into them."""
+    return _LOWER[text_bytes(column)[0]]
+
+
 @dataclass
 class Words:
     """Words of a batch in text order."""
