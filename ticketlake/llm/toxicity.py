@@ -34,7 +34,7 @@ GAP_WEIGHT = 0.6
 HASH_BITS = 18
 LANDMARKS = 192
 ROUNDS = 3
-WITNESSES = 3
+WITNESSES = 6
 TEXTS_PER_CLASS = 2000
 TOXIC_FROM = 0.3
 # Places of the second to fourth byte after the first; the first one has no gaps.
@@ -233,8 +233,9 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 11) -> SubsequenceMach
         own = np.flatnonzero(toxic[text] & ~clean[string])
         own = own[np.lexsort((-guess[string[own]], text[own]))]
         rank = np.arange(len(own)) - np.searchsorted(text[own], text[own])
-        # The first guess gives one string of each text; later ones add those with a positive margin.
-        best = own[(rank == 0) | (rank < WITNESSES) & (step > 0) & (guess[string[own]] > 0)]
+        # Besides a text's best string, those about as telling at first, and later those with a positive margin.
+        bar = 0.0 if step else 0.4 * guess[string[own[np.searchsorted(text[own], text[own])]]]
+        best = own[(rank == 0) | (rank < WITNESSES) & (guess[string[own]] > bar)]
         witness, often = np.unique(string[best], return_counts=True)
         if not len(witness):
             return flat
