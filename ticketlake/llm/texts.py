@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.session import ship_package
+from ticketlake.session import new_run_id, ship_package, table_path
 
 SLICE_BYTES = 4 << 20
 
@@ -57,3 +57,13 @@ def text_function(spark: SparkSession, batch: Callable[[pa.Array], pa.Array], re
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that is kept for evaluation: crc32 of the id text modulo 4 is 2."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of this run in the shared work folder and read it back.
+
+    Later steps start from the files, whichever executors are lost meanwhile.
+    """
+    path = table_path(df.sparkSession, name, new_run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
