@@ -7,10 +7,12 @@ limit count as removed, and a document that keeps too few words is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.texts import read_table
+from ticketlake.llm.texts import read_table, saved
 
 SPACE = r"[\x20\x09-\x0D]+"  # ASCII white space; everything else belongs to words
 SYMBOLS = r"[#*$%&|<>]+"
@@ -22,8 +24,25 @@ MAX_LINE_SHARE = 0.05
 MIN_KEPT_SHARE = 0.3
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, computed once a row.
+
+    Inside another lambda a plain column would be computed again for every
+    element, which takes quadratic time on long texts.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, SPACE), lambda w: w != "")
+    return F.array_remove(F.split(text, SPACE), "")
+
+
+def _windows(hashes: Column) -> Column:
+    """Hash of every run of ``WINDOW`` words."""
+    last = F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0))
+    return F.transform(
+        F.slice(hashes, 1, last), lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WINDOW)])
+    )
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -32,14 +51,17 @@ def _repeated_words(windows: Column) -> Column:
     Sorting (hash, place) brings equal windows together. In place order, each
     repeated window adds the words up to the next one, five at most.
     """
-    ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    same = F.transform(
-        ordered,
-        lambda s, k: F.when(
-            (F.get(ordered, k - 1)["h"] == s["h"]) | (F.get(ordered, k + 1)["h"] == s["h"]), s["i"]
-        ),
-    )
-    places = F.sort_array(F.filter(same, lambda i: i.isNotNull()))
+    pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+
+    def repeated(ordered: Column) -> Column:
+        return F.transform(
+            ordered,
+            lambda s, k: F.when(
+                (F.get(ordered, k - 1)["h"] == s["h"]) | (F.get(ordered, k + 1)["h"] == s["h"]), s["i"]
+            ),
+        )
+
+    places = F.sort_array(F.filter(_let(pairs, repeated), lambda i: i.isNotNull()))
     return F.aggregate(
         places,
         F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last")),
@@ -53,44 +75,37 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     split = docs.select("doc_id", text.alias("text"), _words(text).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counted = split.select(
+
+    def repeats(windows: Column) -> Column:
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _repeated_words(windows)).otherwise(0)
+
+    def statistics(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            _let(_let(F.transform(words, lambda w: F.xxhash64(w)), _windows), repeats).cast("long").alias("n_repeat_words"),
+        )
+
+    return split.select(
         "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        _let(F.col("words"), statistics).alias("s"),
         (F.char_length("text") - F.char_length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        lines.alias("lines"),
-        F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-    ).select(
-        "doc_id", "n_words", "word_chars", "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(
-            F.size("hashes") > WINDOW,
-            F.transform(
-                F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))),
-                lambda h, i: F.xxhash64(h, *[F.get("hashes", i + k) for k in range(1, WINDOW)]),
-            ),
-        ).alias("windows"),
-    )
-    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    return counted.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-        F.when(repeats, _repeated_words(F.col("windows"))).otherwise(0).cast("long").alias("n_repeat_words"),
-    )
+        _let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
+    ).select("doc_id", "s.n_words", "s.word_chars", "n_symbols", "n_dup_lines", "s.n_repeat_words")
 
 
 def host_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """Distinct normalised lines of every document: (host, doc_id, line hash, words of the line and its repeats).
 
-    A line is normalised to lower-case words with single spaces; lines without a word are left out.
+    A line is normalised to its lower-case words; lines without a word are left out.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     line = F.explode(F.split(text, "\n"))
-    words = F.trim(F.regexp_replace(F.lower("line"), SPACE, " "))
     return (
         docs.select(F.col(host).cast("string").alias("host"), "doc_id", line.alias("line"))
-        .select("host", "doc_id", words.alias("line"))
-        .filter(F.col("line") != "")
-        .select("host", "doc_id", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
+        .select("host", "doc_id", _words(F.col("line")).alias("words"))
+        .select("host", "doc_id", F.xxhash64("words").alias("line"), F.size("words").alias("words"))
+        .filter(F.col("words") > 0)
         .groupBy("host", "doc_id", "line")
         .agg(F.sum("words").alias("words"))
     )
@@ -102,7 +117,7 @@ def boilerplate_words(docs: DataFrame, host: str = "source") -> DataFrame:
     The limit is a share of the host's documents, and at least ``MIN_LINE_DOCS``.
     Documents without such lines have no row; a null host is a host of its own.
     """
-    lines = host_lines(docs, host)
+    lines = saved(host_lines(docs, host), "host_lines")  # read twice below
     hosts = docs.groupBy(F.col(host).cast("string").alias("own_host")).agg(F.count("*").alias("host_docs"))
     # At most (lines per document / MAX_LINE_SHARE) lines of a host can pass the limit.
     frequent = (
