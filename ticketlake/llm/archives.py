@@ -31,12 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.texts import read_table, saved
-from ticketlake.session import new_run_id, ship_package, table_path
+from ticketlake.session import new_run_id, ship_package, spread, table_path
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT_FROM_BYTES = 1000
 PACKAGE_BYTES = 256 << 20
-READ_BLOCK = 32 << 20
+READ_BLOCK = 16 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = (
     "page_id long, url string, record_type string, refers_to long, "
@@ -117,12 +117,12 @@ class _Package:
         self._index.append(f"{key} {json.dumps({'offset': self.size, 'length': len(packed)})}\n")
         self.size += len(packed)
 
-    def close(self) -> tuple[str, int]:
+    def close(self) -> tuple[str, int, int]:
         self._data.close()
         self._zip.writestr(INDEX, "".join(self._index))
         self._zip.close()
         self._out.close()
-        return self.path, len(self._index)
+        return self.path, len(self._index), self.size
 
 
 class _Sink:
@@ -196,7 +196,7 @@ def parse_record(record: bytes) -> dict:
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write a record for every page and return the packages as (path, records).
+    """Write a record for every page and return the packages as (path, records, bytes).
 
     Null html is an empty payload. Of equal payloads of at least
     ``REVISIT_FROM_BYTES`` the page with the largest page_id is the response and
@@ -237,9 +237,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if package:
             done.append(package.close())
         if done:
-            yield pa.RecordBatch.from_pydict({"path": [p for p, _ in done], "records": [n for _, n in done]})
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], ["path", "records", "bytes"])
 
-    return saved(rows.mapInArrow(write, "path string, records long"), "packages")
+    return saved(rows.mapInArrow(write, "path string, records long, bytes long"), "packages")
 
 
 def _open(path: str):
@@ -248,7 +248,7 @@ def _open(path: str):
 
 
 def read_archives(packages: DataFrame) -> DataFrame:
-    """All records of the packages in column ``path``, as ``RECORDS``; an empty list gives no rows."""
+    """All records of the listed packages (path, bytes), as ``RECORDS``; an empty list gives no rows."""
     ship_package(packages.sparkSession)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,7 +288,9 @@ def read_archives(packages: DataFrame) -> DataFrame:
     found = packages.select("path").repartition("path").mapInArrow(places, "path string, at long, length long")
     # A block of a package is read by one task, front to back.
     block = (F.col("at") / READ_BLOCK).cast("long")
-    return found.repartition("path", block).sortWithinPartitions("path", "at").mapInArrow(fetch, RECORDS)
+    blocks = packages.agg(F.sum(F.ceil(F.col("bytes") / READ_BLOCK) + 1)).first()[0] or 1
+    # The places are few bytes for much to read, so the number of tasks follows the packages' size.
+    return spread(found, ["path", block], blocks).sortWithinPartitions("path", "at").mapInArrow(fetch, RECORDS)
 
 
 _SCHEMA = pa.schema([
