@@ -5,29 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.session import scalar
+from ticketlake.session import checkpoint, scalar
 
 RANGE_EPS = 1e-9
 FLAG_THRESHOLD = 0.6
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
     """1-based position of every row in a total order, without a single-partition window.
 
     Rows are range-partitioned on the order and sorted within each partition;
     ``monotonically_increasing_id`` then numbers them in order inside the
-    partition (its upper bits are the partition id). Each row is shifted by
-    the row counts of earlier partitions, a table of one row per partition
-    that is broadcast back. Only the range shuffle moves data.
+    partition (its upper bits are the partition id). The numbered rows are
+    checkpointed, so that the row counts of earlier partitions, which shift
+    each row, belong to the very same partitions whatever the plan. The
+    counts are a table of one row per partition that is broadcast back.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ids = ranged.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
-    local = ids.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
+    local = checkpoint(ids.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_off") + F.col("_pos")).cast("int")).drop("_pid", "_mid", "_pos", "_off")
+    return out.withColumn(name, (F.col("_off") + F.col("_pos")).cast(kind)).drop("_pid", "_mid", "_pos", "_off")
 
 
 def minmax(df: DataFrame, col: str, out: str = "anomaly_score") -> DataFrame:
