@@ -45,7 +45,7 @@ def test_odd_rows(spark):
     rows = [(3, passage, 1, "x"), (3, passage, 1, "x"), (None, passage, 1, "x"), (5, "own\n" + passage, 1, "x"), (6, passage, 9, None), (7, None, None, "x"), (8, "", 0, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, version string")
     got = rl.keep_first_copies(df)
-    assert got.schema == df.schema or got.columns == df.columns
+    assert got.dtypes == df.dtypes
     assert sorted(((r.doc_id, r.text, r.n_chars) for r in got.collect()), key=repr) == sorted(
         [(3, passage, 1), (3, passage, 1), (None, passage, 1), (5, "own", 3), (7, None, None), (8, "", 0)], key=repr)
     assert rl.keep_first_copies(df.limit(0)).count() == 0

@@ -173,7 +173,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def keep_clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that leak no benchmark item, with their own columns; rows without a doc_id stay."""
     leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(saved(leaking, "leaking_documents"), F.col("doc_id") == F.col("leaking_id"), "left_anti")
+    whole = docs.select(F.struct("*").alias("document"), "doc_id")
+    leaking = saved(leaking, "leaking_documents")
+    return whole.join(leaking, F.col("doc_id") == F.col("leaking_id"), "left_anti").select("document.*")
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ VALUES = 64
 AGREEING = 32  # of 64 places, for sets to belong to one region
 REACH = 512  # following neighbours that a set is compared with in an order
 BLOCK_SETS = 2048
+SLICE = 1 << 20  # bytes of text described at a time, with about 40 times as much for the arrays
 _FACTORS = np.random.default_rng(41).integers(1, 2**62, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURE = "struct<n_shingles:long,set_a:long,set_b:long,keys:array<long>,signature:binary>"
 
@@ -158,7 +159,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     text = F.col("text").cast("string")
-    described = docs.select("doc_id", text_function(spark, signatures, SIGNATURE)(text).alias("s")).select("doc_id", "s.*")
+    described = docs.select("doc_id", text_function(spark, signatures, SIGNATURE, SLICE)(text).alias("s")).select("doc_id", "s.*")
     described = saved(described, "signatures")
 
     sets = (
@@ -194,7 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     full = (
         docs.select("doc_id", text.alias("text"))
         .join(placed, F.col("doc_id") == F.col("id"))
-        .select("id", "region", "block", "blocks", text_function(spark, packed, "binary")(F.col("text")).alias("shingles"))
+        .select("id", "region", "block", "blocks", text_function(spark, packed, "binary", SLICE)(F.col("text")).alias("shingles"))
         .filter(F.length("shingles") > 0)
         .select("id", "region", "shingles", "block", other.alias("other"))
     )
@@ -219,7 +220,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents whose near-duplicate group is named after them, with their own columns."""
     dropped = near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(saved(dropped, "near_copies"), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    whole = docs.select(F.struct("*").alias("document"), "doc_id")
+    return whole.join(saved(dropped, "near_copies"), F.col("doc_id") == F.col("dropped_id"), "left_anti").select("document.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

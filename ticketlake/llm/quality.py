@@ -148,8 +148,9 @@ def score_quality(docs: DataFrame, model: SubwordClassifier, text: str = "text",
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
     """The documents whose quality score reaches ``keep_from``, with their own columns only."""
-    scored = score_quality(docs, fit_quality(docs, labels), score="_quality")
-    return scored.filter(F.col("_quality") >= keep_from).select(*[F.col(f"`{c}`") for c in docs.columns])
+    whole = docs.select(F.struct("*").alias("document"), "text")  # so that no column of docs can clash
+    scored = score_quality(whole, fit_quality(docs, labels))
+    return scored.filter(F.col("quality_score") >= keep_from).select("document.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

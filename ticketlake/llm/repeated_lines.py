@@ -167,24 +167,26 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
     Documents without later copies keep their text to the byte and have a null there.
     """
-    gone = saved(repeated_lines(docs, min_words), "deleted_lines").select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("lines").alias("deleted_lines")
-    )
-    without = F.arrow_udf(_without, "string")
+    gone = saved(repeated_lines(docs, min_words), "deleted_lines").select(F.col("doc_id").alias("of"), "version", "lines")
     text = F.col("text").cast("string")
-    joined = docs.drop("deleted_lines").join(gone, (F.col("doc_id") == F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
-    return joined.withColumn("text", without(text, F.col("deleted_lines"))).drop("_id", "_version")
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", text.alias("text"))
+    joined = whole.join(gone, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("version")), "left")
+    cleaned = F.arrow_udf(_without, "string")("text", "lines").alias("text")
+    columns = [cleaned if c == "text" else F.col(f"document.`{c}`") for c in docs.columns if c != "deleted_lines"]
+    return joined.select(*columns, F.col("lines").alias("deleted_lines"))
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
     """The documents without later copies of lines, ``n_chars`` brought up to date; those left without a word go."""
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != "deleted_lines"]
+    whole = delete_repeated_lines(docs.select(F.struct("*").alias("document"), "doc_id", "text"))
     changed = F.col("deleted_lines").isNotNull()
-    cleaned = delete_repeated_lines(docs).filter(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        cleaned = cleaned.withColumn("n_chars", F.when(changed, F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return cleaned.select(*columns)
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(changed, length).otherwise(F.col("document.n_chars"))
+    return whole.filter(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+        *[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns]
+    )
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

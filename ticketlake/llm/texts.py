@@ -37,8 +37,10 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         at = upto
 
 
-def text_function(spark: SparkSession, batch: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that applies ``batch`` to bounded slices of a string or binary column.
+def text_function(
+    spark: SparkSession, batch: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
+    """A column function that applies ``batch`` to slices of about ``limit`` bytes of a string or binary column.
 
     It is marked nondeterministic so that Spark evaluates it once where later
     columns build on its result, instead of copying the call into each of them.
@@ -46,7 +48,7 @@ def text_function(spark: SparkSession, batch: Callable[[pa.Array], pa.Array], re
     ship_package(spark)
 
     def over(column: pa.Array) -> pa.Array:
-        parts = [batch(part) for part in slices(column)]
+        parts = [batch(part) for part in slices(column, limit)]
         return pa.concat_arrays(parts) if parts else batch(column)
 
     # The type hints tell Spark that this is an array-to-array function.

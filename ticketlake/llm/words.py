@@ -20,7 +20,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _CODE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CHUNK = 1 << 22
+_CHUNK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
