@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.texts import held_out, read_table, slices, text_function
+from ticketlake.llm.texts import LONG_SLICE_BYTES, held_out, read_table, slices, text_function
 from ticketlake.llm.training import labelled_sample
 from ticketlake.llm.words import lowered_bytes, mix, words
 
@@ -196,7 +196,7 @@ def label_languages(docs: DataFrame, model: LanguageChain | None, text: str = "t
         names = pa.array([shared.value.languages[k] for k in best], pa.string())
         return pa.StructArray.from_arrays([names, pa.array(score, pa.float64())], ["language", "score"])
 
-    guessed = docs.withColumn(language, text_function(docs.sparkSession, batch, RESULT)(spoken))
+    guessed = docs.withColumn(language, text_function(docs.sparkSession, batch, RESULT, LONG_SLICE_BYTES)(spoken))
     lettered = F.coalesce(spoken.rlike(r"\p{L}"), F.lit(False))
     return guessed.withColumn(language, F.when(lettered, F.col(language)).otherwise(unknown))
 

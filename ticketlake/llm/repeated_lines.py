@@ -170,7 +170,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     gone = saved(repeated_lines(docs, min_words), "deleted_lines").select(F.col("doc_id").alias("of"), "version", "lines")
     text = F.col("text").cast("string")
     whole = docs.select(F.struct("*").alias("document"), "doc_id", text.alias("text"))
-    joined = whole.join(gone, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("version")), "left")
+    # Always the same kind of join: a broadcast would suit small inputs only.
+    joined = whole.join(gone.hint("merge"), (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("version")), "left")
     cleaned = F.arrow_udf(_without, "string")("text", "lines").alias("text")
     columns = [cleaned if c == "text" else F.col(f"document.`{c}`") for c in docs.columns if c != "deleted_lines"]
     return joined.select(*columns, F.col("lines").alias("deleted_lines"))

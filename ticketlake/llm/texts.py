@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.session import new_run_id, ship_package, table_path
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20  # the arrays made from a slice take about 40 times as much
+LONG_SLICE_BYTES = 4 << 20  # for work with a cost for each slice, or that gains from repeated words
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

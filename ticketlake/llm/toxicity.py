@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.texts import held_out, read_table, slices, text_function
+from ticketlake.llm.texts import LONG_SLICE_BYTES, held_out, read_table, slices, text_function
 from ticketlake.llm.training import labelled_sample
 from ticketlake.llm.words import lowered_bytes, span_hashes, words
 
@@ -279,7 +279,7 @@ def score_toxicity(docs: DataFrame, model: SubsequenceMachine, text: str = "text
     def batch(column: pa.Array) -> pa.Array:
         return pa.array(shared.value.score(column), pa.float64())
 
-    return docs.withColumn(score, text_function(docs.sparkSession, batch, "double")(F.col(text).cast("string")))
+    return docs.withColumn(score, text_function(docs.sparkSession, batch, "double", LONG_SLICE_BYTES)(F.col(text).cast("string")))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
