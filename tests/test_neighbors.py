@@ -32,7 +32,7 @@ def test_eps_counts_and_dbscan_match_brute_force(spark, blobs, block_rows):
     d = _dist(blobs)
     cnt = (d <= eps).sum(1)
     core = cnt >= min_samples
-    got = {r.id: r for r in NB.dbscan(df, "id", "features", eps, min_samples, block_rows, prune_above=0).collect()}
+    got = {r.id: r for r in NB.dbscan(df, "id", "features", eps, min_samples, block_rows).collect()}
     for i, k in enumerate(ids):
         assert got[k].is_core == bool(core[i])
         near_core = bool((d[i] <= eps)[core].any())
@@ -58,7 +58,7 @@ def test_eps_counts_and_dbscan_match_brute_force(spark, blobs, block_rows):
 def test_lof_with_suggested_radius(spark, blobs):
     df, ids = _points(spark, blobs[:-3])
     plain = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", 20).collect()}
-    pruned = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", 20, prune_above=0).collect()}
+    pruned = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", 20, 100.0).collect()}
     assert plain.keys() == pruned.keys()
     for k in plain:
         assert pruned[k] == pytest.approx(plain[k], rel=1e-9)
@@ -66,7 +66,7 @@ def test_lof_with_suggested_radius(spark, blobs):
 
 def test_small_blocks_give_the_same_counts(spark, blobs):
     df, ids = _points(spark, blobs)
-    full = {r.id: r.n_neighbors for r in NB.eps_counts(df, "id", "features", 0.35, block_rows=8, prune_above=0).collect()}
+    full = {r.id: r.n_neighbors for r in NB.eps_counts(df, "id", "features", 0.35, block_rows=8).collect()}
     d = _dist(blobs)
     assert full == {k: int((d[i] <= 0.35).sum()) for i, k in enumerate(ids)}
 
@@ -85,7 +85,7 @@ def test_lof_matches_brute_force(spark, blobs, radius):
     kd = np.array([d[i, nbrs[i][-1]] for i in range(n)])
     lrd = np.array([1.0 / (np.mean([max(kd[o], d[i, o]) for o in nbrs[i]]) + 1e-10) for i in range(n)])
     lof = np.array([np.mean([lrd[o] / lrd[i] for o in nbrs[i]]) for i in range(n)])
-    got = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", k, radius, prune_above=0).collect()}
+    got = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", k, radius).collect()}
     for i, key in enumerate(ids):
         assert got[key] == pytest.approx(lof[i], rel=1e-6)
 
@@ -124,7 +124,7 @@ def test_pruned_knn_against_subset_refs(spark, blobs, radius):
     refs = df.where("id < 'p0070'")
     d = _dist(blobs)
     ref_idx = [i for i, k in enumerate(ids) if k < "p0070"]
-    got = NB.knn(df, "id", "features", 5, refs=refs, include_self=True, radius=radius, prune_above=0,
+    got = NB.knn(df, "id", "features", 5, refs=refs, include_self=True, radius=radius,
                  block_rows=16).collect()
     by = {}
     for r in got:
@@ -138,7 +138,7 @@ def test_all_pairs_tiles_with_many_blocks(spark, blobs):
     # Several blocks per side exercise the block-pair join itself.
     df, ids = _points(spark, blobs)
     d = _dist(blobs)
-    counts = {r.id: r.n_neighbors for r in NB.eps_counts(df, "id", "features", 0.35, block_rows=16, prune_above=10**9).collect()}
+    counts = {r.id: r.n_neighbors for r in NB.eps_counts(df, "id", "features", 0.35, block_rows=16).collect()}
     assert counts == {k: int((d[i] <= 0.35).sum()) for i, k in enumerate(ids)}
     near = NB.knn(df, "id", "features", 4, include_self=False, block_rows=16).collect()
     assert len(near) == 4 * len(ids)
@@ -148,3 +148,15 @@ def test_all_pairs_tiles_with_many_blocks(spark, blobs):
     for i, k in enumerate(ids):
         want = sorted(d[i, j] for j in range(len(ids)) if j != i)[:4]
         np.testing.assert_allclose(sorted(by[k]), want, atol=1e-9)
+
+
+def test_a_long_chain_is_one_cluster(spark):
+    # 560 points in a row, each within reach of its neighbours only, over many small blocks.
+    df = spark.createDataFrame([(f"p{i:04d}", [i * 0.4, 0.0]) for i in range(560)], "id string, features array<double>")
+    got = NB.dbscan(df, "id", "features", 0.5, 2, block_rows=4).collect()
+    assert {r.dbscan_cluster for r in got} == {0} and len(got) == 560
+
+
+def test_a_lone_point_has_an_outlier_factor(spark):
+    df = spark.createDataFrame([("a", [1.0, 2.0])], "id string, features array<double>")
+    assert [tuple(r) for r in NB.local_outlier_factor(df, "id", "features").collect()] == [("a", 1.0)]

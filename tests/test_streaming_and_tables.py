@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -94,3 +95,28 @@ def test_interrupted_merge_leaves_previous_version(spark):
     assert _rows(table.read(), table.read().columns) == before
     table.merge(feed)
     assert _rows(table.read(), table.read().columns) == before
+
+
+def test_merge_stopped_in_the_manifest_write_completes_later(spark):
+    root = tempfile.mkdtemp(prefix="panel-", dir="/tmp")
+    table = KeyedTable(spark, root, IN.PANEL_KEYS, "fiscal_year", IN.PANEL_SCHEMA)
+    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "location_weekly_sales.parquet"))
+    table.merge(feed)
+    before = _rows(table.read(), table.read().columns)
+    # What a writer leaves that stops before its files are committed.
+    os.makedirs(os.path.join(root, "manifests", "v=2", "attempt=stopped", "_temporary", "0"))
+    assert table.version() == 1
+    assert table.merge(feed) == 2
+    assert _rows(table.read(), table.read().columns) == before
+
+
+def test_empty_and_missing_player_ids_stay_apart_in_the_stream(spark):
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "player_transactions.parquet")).slice(0, 9)
+    ids = pa.array(["", None, "", None, None, "P1", "P1", "", None], pa.string())
+    table = table.set_column(table.schema.get_field_index("player_id"), "player_id", ids)
+    folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    pq.write_table(table, os.path.join(folder, "player_transactions.parquet"))
+    got = ST.player_profiles_stream(spark, os.path.join(folder, "player_transactions.parquet"), tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    batch = PF.player_profiles(spark, folder)
+    assert _rows(got, batch.columns) == _rows(batch, batch.columns)
+    assert {r.player_id: r.total_transactions for r in got.collect()} == {"": 3, "P1": 2}

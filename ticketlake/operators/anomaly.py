@@ -226,27 +226,32 @@ def one_class_svm_scores(vectors: DataFrame, key: str, vec: str, nu: float = CON
     n = phi.count()
     w = partial_sums(phi, lambda pdf: _stack(pdf, "phi").sum(axis=0), n_components) / n
     bins = 4096
-    rho = None
-    for it in range(iterations):
-        # |w.phi| <= |w| sqrt(2), so a fixed histogram on that range locates the
-        # nu-quantile of the scores to within one bin width.
-        w_now, rho_now = w.copy(), rho
+
+    def measure(w_now: np.ndarray, below: float | None) -> tuple[float, np.ndarray]:
+        """The nu-quantile of w.phi, and the sum of the features that score under ``below``.
+
+        |w.phi| <= |w| sqrt(2), so a fixed histogram on that range locates the
+        quantile to within one bin width.
+        """
         bound = float(np.linalg.norm(w_now) * math.sqrt(2.0)) or 1.0
 
         def step(pdf):
             X = _stack(pdf, "phi")
             s = X @ w_now
             hist = np.histogram(s, bins=bins, range=(-bound, bound))[0]
-            grad = X[s < rho_now].sum(axis=0) if rho_now is not None else np.zeros(len(w_now))
-            return np.concatenate([hist, grad])
+            return np.concatenate([hist, X[s < below].sum(axis=0) if below is not None else np.zeros(len(w_now))])
 
         tot = partial_sums(phi, step, bins + n_components)
-        cdf = np.cumsum(tot[:bins])
-        edge = int(np.searchsorted(cdf, nu * n))
-        rho_new = -bound + (edge + 1) * (2 * bound / bins)
-        if rho_now is not None:
-            w = w - (1.0 / (it + 1)) * (w - tot[bins:] / (nu * n))
+        edge = int(np.searchsorted(np.cumsum(tot[:bins]), nu * n))
+        return -bound + (edge + 1) * (2 * bound / bins), tot[bins:]
+
+    rho = None
+    for it in range(iterations):
+        rho_new, outside = measure(w.copy(), rho)
+        if rho is not None:
+            w = w - (1.0 / (it + 1)) * (w - outside / (nu * n))
         rho = rho_new
+    rho, _ = measure(w.copy(), None)  # the offset belongs to the final weights
     w_final = w.copy()
     scored = _with_values(phi, key, "phi", lambda X: X @ w_final, "s")
     scored = scored.withColumn("raw_score", F.col("s") - F.lit(rho)).withColumn("_f", -F.col("raw_score"))
@@ -278,28 +283,36 @@ def _sq_mahalanobis(X: np.ndarray, mu: np.ndarray, prec: np.ndarray) -> np.ndarr
 
 
 def robust_mahalanobis_scores(vectors: DataFrame, key: str, vec: str, support: float = 0.9,
-                              steps: int = 10) -> DataFrame:
+                              starts: int = 4) -> DataFrame:
     """(key, raw_score, anomaly_score) under a minimum-covariance-determinant fit.
 
-    Concentration steps start from the full-data estimate and keep the
-    ``support`` fraction with the smallest squared distances (cut at their
-    exact percentile); a pseudo-inverse handles the singular covariance.
+    Concentration steps keep the ``support`` fraction with the smallest squared
+    distances (cut at their exact percentile). They start from the full data
+    and from seeded small samples; after two steps each, the start with the
+    smallest determinant goes on until its determinant no longer falls, which
+    it does at every step before. A pseudo-inverse handles a singular covariance.
     raw = the 95th percentile of the squared distances minus the squared
     distance.
     """
     d = _dim(vectors, vec)
     data = checkpoint(vectors.select(key, vec))
-    _, mu, cov = _moments(data, vec, d)
-    last = None
-    for _ in range(steps):
-        m_now, p_now = mu.copy(), np.linalg.pinv(cov)
-        d2 = _with_values(data, key, vec, lambda X: _sq_mahalanobis(X, m_now, p_now), "d2")
+
+    def concentrate(mu: np.ndarray, cov: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        prec = np.linalg.pinv(cov)
+        d2 = _with_values(data, key, vec, lambda X: _sq_mahalanobis(X, mu, prec), "d2")
         cut = float(scalar(d2.agg(F.percentile("d2", F.lit(support)))))
-        _, mu, cov = _moments(data, vec, d, keep=lambda X: _sq_mahalanobis(X, m_now, p_now) <= cut)
-        logdet = np.linalg.slogdet(cov + 1e-12 * np.eye(d))[1]
-        if last is not None and abs(logdet - last) < 1e-9:
-            break
-        last = logdet
+        _, new_mu, new_cov = _moments(data, vec, d, keep=lambda X: _sq_mahalanobis(X, mu, prec) <= cut)
+        return np.linalg.slogdet(new_cov + 1e-12 * np.eye(d))[1], new_mu, new_cov
+
+    tried = []
+    for start in range(starts + 1):
+        rows = data.orderBy(F.xxhash64(F.col(key), F.lit(SEED + start)), key).limit(5 * (d + 1)) if start else data
+        _, mu, cov = _moments(rows, vec, d)
+        _, mu, cov = concentrate(mu, cov)
+        tried.append(concentrate(mu, cov))
+    last, mu, cov = min(tried, key=lambda t: t[0])
+    while (step := concentrate(mu, cov))[0] < last - 1e-9:
+        last, mu, cov = step
     m_fin, p_fin = mu.copy(), np.linalg.pinv(cov)
     scored = checkpoint(_with_values(data, key, vec, lambda X: _sq_mahalanobis(X, m_fin, p_fin), "d2"))
     offset = float(scalar(scored.agg(F.percentile("d2", F.lit(1.0 - CONTAMINATION)))))
@@ -310,7 +323,7 @@ def robust_mahalanobis_scores(vectors: DataFrame, key: str, vec: str, support: f
 def density_outlier_scores(vectors: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples: int = 50,
                            k: int = 5) -> DataFrame:
     """0.7 x noise + 0.3 x min-max of the mean distance to the k nearest non-noise points."""
-    from ticketlake.operators.neighbors import PRUNE_ABOVE, dbscan, knn, suggest_radius
+    from ticketlake.operators.neighbors import dbscan, knn, suggest_radius
 
     labels = checkpoint(dbscan(vectors, key, vec, eps, min_samples).select(key, "is_noise"))
     n_noise = scalar(labels.agg(F.count_if("is_noise")))
@@ -318,7 +331,7 @@ def density_outlier_scores(vectors: DataFrame, key: str, vec: str, eps: float =
     if n_noise == 0 or n_noise == n:
         return labels.select(key, "is_noise", F.col("is_noise").cast("double").alias("anomaly_score"))
     dense = vectors.join(labels.where(~F.col("is_noise")).select(key), key)
-    radius = suggest_radius(vectors, key, vec, k, refs=dense) if n > PRUNE_ABOVE else None
+    radius = suggest_radius(vectors, key, vec, k, refs=dense)
     nb = knn(vectors, key, vec, k, refs=dense, include_self=True, radius=radius)
     dist = nb.groupBy(key).agg(F.avg("dist").alias("_d"))
     scored = minmax(labels.join(dist, key, "left"), "_d", "_dn")

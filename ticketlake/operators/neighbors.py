@@ -8,13 +8,14 @@ per task is bounded by the block size whatever the data size; the work is the
 inherent all-pairs cost of exact neighbours in 14-15 dimensions.
 
 Fixed-radius queries (``eps_tiles``) pair only blocks of adjacent grid cells,
-so their work grows with local density rather than with n^2.
+so their work grows with local density rather than with n^2. Nearest-neighbour
+queries do the same with a radius that widens for the points that need it.
 
 Built on the tiles:
 
 * ``eps_counts`` / ``dbscan``: density clusters (Ester et al., 1996), with
-  core components merged by iterative min-label propagation over per-tile
-  star edges, checkpointed each round.
+  core components merged over per-tile star edges by
+  ``operators.components``.
 * ``knn``: k nearest neighbours with ties broken by key.
 * ``local_outlier_factor`` (Breunig et al., 2000).
 * ``silhouette`` over a bounded sample.
@@ -23,19 +24,20 @@ Built on the tiles:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlake.operators.components import connected_components
+from ticketlake.operators.ranking import global_row_number
 from ticketlake.session import bounded_broadcast, checkpoint, scalar, ship_package, spread
 
 BLOCK_ROWS = 1024
-MAX_PROPAGATION_ROUNDS = 200
-# Below this many points all block pairs are cheap (at most 64 tiles), and the
-# grid pruning's extra jobs would cost more than they save.
-PRUNE_ABOVE = 8 * BLOCK_ROWS
+GRID_AXES = 2
+WIDEN = 4.0
 # Cluster-number tables above this many rows are joined with a shuffle.
 MAX_BROADCAST_CLUSTERS = 100_000
 
@@ -80,28 +82,32 @@ def tiles(points: DataFrame, key: str, cols: list[str], fn, schema: str, refs: D
     return q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb")).applyInPandas(fn, schema)
 
 
-def _grid_axes(points: DataFrame, vec: str, n_axes: int = 2) -> list[int]:
-    """The ``n_axes`` vector components with the largest variance."""
-    d = int(scalar(points.agg(F.max(F.size(vec)))) or 0)
-    if d == 0:
-        return []
-    row = points.agg(*[F.var_pop(F.col(vec)[i]).alias(f"v{i}") for i in range(d)]).first()
-    ranked = sorted(range(d), key=lambda i: -(row[f"v{i}"] or 0.0))
-    return ranked[: min(n_axes, d)]
+def _grid_axes(points: DataFrame, vec: str, width: float, n_axes: int = GRID_AXES) -> list[int]:
+    """The components on which cells of ``width`` part the points best.
+
+    The measure is the chance that two random points share a cell, from one
+    count per component and occupied cell.
+    """
+    cell = F.floor(F.col("x") / F.lit(width))
+    cells = points.select(F.posexplode(vec).alias("axis", "x")).groupBy("axis", cell.alias("cell")).agg(
+        F.count(F.lit(1)).cast("double").alias("n")
+    )
+    ranked = cells.groupBy("axis").agg(F.sum(F.col("n") * F.col("n")).alias("together")).orderBy("together", "axis")
+    return [r["axis"] for r in ranked.limit(n_axes).collect()]
 
 
 def eps_tiles(points: DataFrame, key: str, vec: str, cols: list[str], eps: float, fn, schema: str,
               block_rows: int = BLOCK_ROWS, refs: DataFrame | None = None) -> DataFrame:
     """Like ``tiles``, but only for block pairs that can hold two points within ``eps``.
 
-    Points get a grid cell of width ``eps`` on the two highest-variance
-    components; two points within ``eps`` lie in the same or adjacent cells.
+    Points get a grid cell of width ``eps`` on the components that part them
+    best; two points within ``eps`` lie in the same or adjacent cells.
     A dense cell is split into sub-blocks of at most ``block_rows`` rows, so
     memory per task stays bounded, and only sub-blocks of adjacent cells are
     paired.
     """
     refs = points if refs is None else refs
-    axes = _grid_axes(points, vec)
+    axes = _grid_axes(refs, vec, eps) or [0]
     names = [f"_c{j}" for j in range(len(axes))]
 
     def gridded(df: DataFrame):
@@ -154,8 +160,7 @@ def _offsets(n: int) -> list[tuple[int, ...]]:
     return out
 
 
-def eps_counts(points: DataFrame, key: str, vec: str, eps: float, block_rows: int = BLOCK_ROWS,
-               prune_above: int = PRUNE_ABOVE) -> DataFrame:
+def eps_counts(points: DataFrame, key: str, vec: str, eps: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Number of points (the point itself included) within ``eps`` of each point."""
 
     def count_tile(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
@@ -164,10 +169,7 @@ def eps_counts(points: DataFrame, key: str, vec: str, eps: float, block_rows: in
         d = _distances(_matrix(qp, vec), _matrix(rp, vec))
         return pd.DataFrame({key: qp[key].to_numpy(), "cnt": (d <= eps).sum(axis=1).astype(np.int64)})
 
-    if points.count() > prune_above:
-        part = eps_tiles(points, key, vec, [vec], eps, count_tile, f"{key} string, cnt long", block_rows)
-    else:
-        part = tiles(points, key, [vec], count_tile, f"{key} string, cnt long", block_rows=block_rows)
+    part = eps_tiles(points, key, vec, [vec], eps, count_tile, f"{key} string, cnt long", block_rows)
     return part.groupBy(key).agg(F.sum("cnt").alias("n_neighbors"))
 
 
@@ -228,33 +230,18 @@ def _link_tile(key: str, vec: str, eps: float):
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
-    """Smallest node key of each node's component, by min-label propagation.
-
-    Each round joins the edge list with the current labels and keeps the
-    minimum; lineage is cut with a reliable checkpoint every round.
-    """
-    labels = nodes.select(key, F.col(key).alias("label"))
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = checkpoint(und.distinct())
-    labels = checkpoint(labels)
-    for _ in range(MAX_PROPAGATION_ROUNDS):
-        prop = und.join(labels.withColumnRenamed(key, "dst"), "dst").select(F.col("src").alias(key), "label")
-        new = labels.unionByName(prop).groupBy(key).agg(F.min("label").alias("label"))
-        new = checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), key).where(F.col("label") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    """Smallest node key of each node's component."""
+    found = connected_components(edges)
+    return nodes.join(found, F.col(key) == F.col("node"), "left").select(key, F.coalesce("component", key).alias("label"))
 
 
 def dbscan(points: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples: int = 50,
-           block_rows: int = BLOCK_ROWS, prune_above: int = PRUNE_ABOVE) -> DataFrame:
+           block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Density clusters: (key, is_core, is_noise, dbscan_cluster), noise labelled -1.
 
     Cluster numbers are dense ranks of each component's smallest core key.
     """
-    counts = eps_counts(points, key, vec, eps, block_rows, prune_above)
+    counts = eps_counts(points, key, vec, eps, block_rows)
     flagged = points.join(counts, key).withColumn("is_core", F.col("n_neighbors") >= min_samples)
     flagged = checkpoint(flagged.select(key, vec, "is_core"))
     n_core = scalar(flagged.agg(F.count_if("is_core")))
@@ -263,19 +250,17 @@ def dbscan(points: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples:
             key, "is_core", F.lit(True).alias("is_noise"), F.lit(-1).cast("int").alias("dbscan_cluster")
         )
     link_schema = "src string, dst string, kind string"
-    if flagged.count() > prune_above:
-        links = eps_tiles(flagged, key, vec, [vec, "is_core"], eps, _link_tile(key, vec, eps), link_schema, block_rows)
-    else:
-        links = tiles(flagged, key, [vec, "is_core"], _link_tile(key, vec, eps), link_schema, block_rows=block_rows)
-    links = checkpoint(links)
+    links = checkpoint(
+        eps_tiles(flagged, key, vec, [vec, "is_core"], eps, _link_tile(key, vec, eps), link_schema, block_rows)
+    )
     cores = flagged.where("is_core").select(key)
-    labels = connected_labels(cores, links.where(F.col("kind") == "core"), key)
+    labels = checkpoint(connected_labels(cores, links.where(F.col("kind") == "core"), key))
     border = links.where(F.col("kind") == "border").join(
         labels.withColumnRenamed(key, "dst"), "dst"
     ).groupBy(F.col("src").alias(key)).agg(F.min("label").alias("label"))
     all_labels = labels.unionByName(border)
     roots = labels.select("label").distinct()
-    ids = roots.withColumn("dbscan_cluster", (F.dense_rank().over(Window.orderBy("label")) - 1).cast("int"))
+    ids = global_row_number(roots, [F.col("label")], "_n").select("label", (F.col("_n") - 1).alias("dbscan_cluster"))
     out = flagged.join(all_labels, key, "left").join(bounded_broadcast(ids, MAX_BROADCAST_CLUSTERS, "clusters"), "label", "left")
     return out.select(
         key,
@@ -313,39 +298,40 @@ def _top_k(cand: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def knn(points: DataFrame, key: str, vec: str, k: int, refs: DataFrame | None = None,
-        include_self: bool = False, radius: float | None = None, prune_above: int = PRUNE_ABOVE,
-        block_rows: int = BLOCK_ROWS) -> DataFrame:
+        include_self: bool = False, radius: float | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` nearest references of every point: (key, nbr, dist, nbr_rank).
 
     Ties at equal distance go to the smaller reference key. Each tile keeps
     only its own k best per query; a per-point top-k window merges them.
 
-    With ``radius`` the search first looks only at grid cells adjacent to the
-    point's own (cell width ``radius``). A point whose k-th candidate lies
-    within ``radius`` is exact, since anything outside those cells is farther
-    than ``radius``; the remaining points are searched against all references.
+    The search looks at grid cells adjacent to the point's own (cell width
+    ``radius``). A point whose k-th candidate lies within ``radius`` is done,
+    since anything outside those cells is farther away; the others are
+    searched again with a wider radius. Without a radius all references are
+    compared, which suits bounded samples.
     """
     fn = _knn_tile(key, vec, k, include_self)
     schema = f"{key} string, nbr string, dist double"
-    if radius is None or points.count() <= prune_above:
+    if radius is None:
         return _top_k(tiles(points, key, [vec], fn, schema, refs=refs, block_rows=block_rows), key, k)
-    local = checkpoint(
-        _top_k(eps_tiles(points, key, vec, [vec], radius, fn, schema, block_rows=block_rows, refs=refs), key, k)
-    )
-    stats = local.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_kd"))
-    done = stats.where((F.col("_n") == k) & (F.col("_kd") <= F.lit(radius))).select(key)
-    resolved = local.join(done, key)
-    rest = points.join(done, key, "left_anti")
-    if rest.isEmpty():
-        return resolved
-    far = _top_k(
-        tiles(rest, key, [vec], fn, schema, refs=points if refs is None else refs, block_rows=block_rows), key, k
-    )
-    return resolved.unionByName(far)
+    others = points if refs is None else refs
+    k_found = min(k, others.count() - (0 if include_self else 1))
+    done, rest = [], points
+    while True:
+        near = checkpoint(
+            _top_k(eps_tiles(rest, key, vec, [vec], radius, fn, schema, block_rows=block_rows, refs=others), key, k)
+        )
+        full = near.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_kd"))
+        full = full.where((F.col("_n") >= k_found) & (F.col("_kd") <= F.lit(radius))).select(key)
+        done.append(near.join(full, key))
+        rest = checkpoint(rest.join(full, key, "left_anti"))
+        if k_found < 1 or rest.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        radius *= WIDEN
 
 
 def suggest_radius(points: DataFrame, key: str, vec: str, k: int, refs: DataFrame | None = None,
-                   sample: int = 1000, seed: int = 42) -> float | None:
+                   sample: int = 1000, seed: int = 42) -> float:
     """A search radius for ``knn``: the 90th percentile k-th neighbour distance in a sample.
 
     A sample is sparser than the full data, so its neighbour distances err
@@ -356,29 +342,23 @@ def suggest_radius(points: DataFrame, key: str, vec: str, k: int, refs: DataFram
     h = F.xxhash64(F.col(key), F.lit(seed))
     qs = points.orderBy(h, F.col(key)).limit(sample)
     rs = refs.orderBy(h, F.col(key)).limit(sample)
-    if rs.count() <= k:
-        return None
     nb = knn(qs, key, vec, k, refs=rs, include_self=refs is not points)
     kd = nb.groupBy(key).agg(F.max("dist").alias("kd"))
-    r = scalar(kd.agg(F.percentile("kd", F.lit(0.9))))
-    return float(r) if r and r > 0 else None
-
-
-def local_outlier_factor(points: DataFrame, key: str, vec: str, k: int = 20, radius: float | None = None,
-                         prune_above: int = PRUNE_ABOVE) -> DataFrame:
-    """LOF of every point with ``k = min(k, n - 1)`` neighbours: (key, lof)."""
-    n = points.count()
-    k = max(1, min(k, n - 1))
-    if radius is None and n > prune_above:
-        radius = suggest_radius(points, key, vec, k)
-    nb = checkpoint(knn(points, key, vec, k, radius=radius, prune_above=prune_above))
+    r = kd.agg(F.percentile("kd", F.lit(0.9)), F.max("kd")).first()
+    return float(r[0] or r[1] or 1.0)
+
+
+def local_outlier_factor(points: DataFrame, key: str, vec: str, k: int = 20, radius: float | None = None) -> DataFrame:
+    """LOF of every point with ``k = min(k, n - 1)`` neighbours: (key, lof); a lone point has 1."""
+    k = max(1, min(k, points.count() - 1))
+    nb = checkpoint(knn(points, key, vec, k, radius=radius or suggest_radius(points, key, vec, k)))
     kdist = nb.groupBy(key).agg(F.max("dist").alias("kdist"))
     reach = nb.join(kdist.withColumnRenamed(key, "nbr").withColumnRenamed("kdist", "nbr_kdist"), "nbr")
     reach = reach.withColumn("reach", F.greatest("nbr_kdist", "dist"))
     lrd = reach.groupBy(key).agg((1.0 / (F.avg("reach") + F.lit(1e-10))).alias("lrd"))
     ratio = nb.join(lrd.withColumnRenamed(key, "nbr").withColumnRenamed("lrd", "nbr_lrd"), "nbr")
     ratio = ratio.join(lrd, key).groupBy(key).agg(F.avg(F.col("nbr_lrd") / F.col("lrd")).alias("lof"))
-    return ratio
+    return points.select(key).join(ratio, key, "left").select(key, F.coalesce("lof", F.lit(1.0)).alias("lof"))
 
 
 def silhouette(points: DataFrame, key: str, vec: str, label: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -412,5 +392,5 @@ def silhouette(points: DataFrame, key: str, vec: str, label: str, block_rows: in
     s = own.join(a, key, "left").join(b, key, "left")
     val = F.when(
         F.col("a").isNull() | (F.col("n_own") == 0) | F.col("b").isNull(), F.lit(0.0)
-    ).otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    ).otherwise(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")))
     return s.select(key, F.coalesce(val, F.lit(0.0)).alias("s"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.expressions import ratio_to_n, safe_div
-from ticketlake.session import scalar
+from ticketlake.session import checkpoint, scalar
 
 PLAYER_FEATURES = [
     "days_since_last_txn",
@@ -129,7 +129,8 @@ def weighted_quantiles(counts: DataFrame, key: str, value: str, weight: str, pro
     conditional aggregate that combines partially inside each task.
     """
     ranged = counts.select(key, value, weight).repartitionByRange(key, value)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
+    # From a checkpoint both branches below see the same partitions whatever the plan.
+    ranged = checkpoint(ranged.withColumn("_pid", F.spark_partition_id()))
     chunks = ranged.groupBy("_pid", key).agg(F.sum(weight).alias("_w"))
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.select(

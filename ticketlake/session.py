@@ -93,6 +93,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of this run in the shared work folder and read it back.
+
+    Later steps start from the files, whichever executors are lost meanwhile.
+    Unlike after a checkpoint, Spark plans them by the true size of the data,
+    which matters in loops: estimates of joins would multiply in each round.
+    """
+    path = table_path(df.sparkSession, name, new_run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -3,8 +3,9 @@
 Layout under ``root``:
 
 * ``data/run=<id>/<part>=<value>/``: immutable data written by one merge;
-* ``manifests/v=<n>/``: a committed JSON dataset listing, per partition
-  value, the data folder that holds it in version ``n``.
+* ``manifests/v=<n>/attempt=<id>/``: a committed JSON dataset listing, per
+  partition value, the data folder that holds it in version ``n``. A stopped
+  attempt leaves a folder without rows, which counts for nothing.
 
 A merge reads the current version's partitions that the source touches,
 replaces rows by key (copy-on-write of those partitions only), writes them
@@ -40,7 +41,7 @@ class KeyedTable:
         """Committed manifests, read through Spark so any shared file system works."""
         path = os.path.join(self.root, "manifests")
         try:
-            m = self.spark.read.schema("part string, folder string, v long").json(path)
+            m = self.spark.read.schema("part string, folder string, v long, attempt string").json(path)
             return None if m.isEmpty() else m
         except AnalysisException:
             return None
@@ -93,5 +94,5 @@ class KeyedTable:
         rows = [(p, f, version) for p, f in sorted(new_parts.items())]
         self.spark.createDataFrame(rows, "part string, folder string, v long").drop("v").coalesce(1).write.mode(
             "error"
-        ).json(os.path.join(self.root, "manifests", f"v={version}"))
+        ).json(os.path.join(self.root, "manifests", f"v={version}", f"attempt={uuid.uuid4().hex}"))
         return version

@@ -22,8 +22,6 @@ from ticketlake.sources import tables as T
 from ticketlake.sources.keyed import KeyedTable
 
 BUCKETS = 16
-NULL_KEY = ""
-
 
 MAX_FILES_PER_BATCH = 100
 
@@ -62,6 +60,11 @@ def run_into(agg: DataFrame, table: KeyedTable, checkpoint_dir: str, available_n
     return query
 
 
+def _state_key(column: str) -> F.Column:
+    """A key that is never null and tells a missing id from an empty one."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
+
+
 def _bucket(key: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
 
@@ -104,7 +107,7 @@ def player_profiles_stream(spark: SparkSession, feed_path: str, root: str, max_f
     feed = read_feed(spark, feed_path, "player_transactions", max_files).withColumns(
         {"ticket_price": nan_to_null("ticket_price"), "transaction_amount": nan_to_null("transaction_amount")}
     )
-    feed = feed.withColumn("_pk", F.coalesce(F.col("player_id"), F.lit(NULL_KEY)))
+    feed = feed.withColumn("_pk", _state_key("player_id"))
     agg = feed.groupBy("_pk").agg(F.first("player_id", ignorenulls=True).alias("player_id"), *PR.player_aggregates(feed))
     agg = agg.withColumn("_bucket", _bucket("_pk"))
     table = KeyedTable(spark, os.path.join(root, "table"), ["_pk"], "_bucket", PLAYER_STATE)
@@ -139,7 +142,7 @@ def retailer_profiles_stream(spark: SparkSession, feed_path: str, root: str, max
     medians, 90th percentiles and top-decile sums are derived.
     """
     feed = read_feed(spark, feed_path, "retailer_claims", max_files).withColumn("claim_amount", nan_to_null("claim_amount"))
-    feed = feed.withColumn("_lk", F.coalesce(F.col("location_id"), F.lit(NULL_KEY)))
+    feed = feed.withColumn("_lk", _state_key("location_id"))
     base = feed.groupBy("_lk").agg(
         F.first("location_id", ignorenulls=True).alias("location_id"),
         F.min("calendar_date").alias("_min_date"),
