@@ -3,6 +3,7 @@
 import corpus_pipeline
 from tests.conftest import data_dir
 from ticketlake.llm.texts import read_table
+from ticketlake.session import saved
 
 
 def test_pipeline(spark):
@@ -10,7 +11,7 @@ def test_pipeline(spark):
     docs = read_table(spark, folder, "documents")
     before = docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = corpus_pipeline.saved(stage(spark, docs, folder), f"test_{name}")
+        kept = saved(stage(spark, docs, folder), f"test_{name}")
         assert kept.dtypes == docs.dtypes, name
         after = kept.count()
         assert 0.5 * before < after <= before and kept.select("doc_id").distinct().count() == after, name

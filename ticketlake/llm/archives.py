@@ -30,8 +30,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.texts import read_table, saved
-from ticketlake.session import new_run_id, ship_package, spread, table_path
+from ticketlake.llm.texts import read_table
+from ticketlake.session import new_run_id, saved, ship_package, spread, table_path
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT_FROM_BYTES = 1000

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.texts import read_table, saved, slices
+from ticketlake.llm.texts import read_table, slices
 from ticketlake.llm.words import powers, shingles, words
-from ticketlake.session import ship_package
+from ticketlake.session import saved, ship_package
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.6

@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.texts import read_table, saved, text_function
+from ticketlake.llm.texts import read_table, text_function
 from ticketlake.llm.words import mix, shingles, words
 from ticketlake.operators.components import connected_components
-from ticketlake.session import ship_package
+from ticketlake.session import saved, ship_package
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
