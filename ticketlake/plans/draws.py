@@ -410,3 +410,34 @@ WITH v AS (
 )
 SELECT *, len(violations) = 0 AS is_valid FROM v
 """
+
+
+def fit_jackpot_exponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's response to its jackpot: sales = scale * jackpot ** exponent, by regression of the logarithms."""
+    x, y = F.log("jackpot_amount"), F.log("draw_sales")
+    fits = (
+        draw_series(spark, data_dir)
+        .where((F.col("draw_sales") > 0) & (F.col("jackpot_amount") > 0))
+        .select("game_name", x.alias("x"), y.alias("y"))
+        .groupBy("game_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_draws"), F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("cut"),
+            F.corr("y", "x").alias("r"), (F.min("x") < F.max("x")).alias("varied"), (F.min("y") < F.max("y")).alias("moved"),
+        )
+    )
+    return fits.select(
+        "game_name", "n_draws",
+        F.when(F.col("varied"), F.col("slope")).alias("exponent"),
+        F.when(F.col("varied"), F.exp("cut")).alias("scale"),
+        F.when(F.col("varied") & F.col("moved"), F.col("r") * F.col("r")).alias("r_squared"),
+    )
+
+
+FIT_JACKPOT_EXPONENTS_SQL = SERIES_SQL + """
+, logs AS (SELECT game_name, ln(jackpot_amount) AS x, ln(draw_sales) AS y FROM series WHERE draw_sales > 0 AND jackpot_amount > 0)
+SELECT game_name, COUNT(*) AS n_draws,
+       CASE WHEN MIN(x) < MAX(x) THEN regr_slope(y, x) END AS exponent,
+       CASE WHEN MIN(x) < MAX(x) THEN exp(regr_intercept(y, x)) END AS scale,
+       CASE WHEN MIN(x) < MAX(x) AND MIN(y) < MAX(y) THEN corr(y, x) ^ 2 END AS r_squared
+FROM logs GROUP BY game_name
+"""

@@ -24,20 +24,27 @@ from ticketlake.operators import requests as RQ
 from ticketlake.operators.ranking import global_row_number
 from ticketlake.plans.allocation import HORIZON, TEST_WEEKS, PanelContext
 from ticketlake.plans.draws import SERIES_SQL, draw_series, valid_forecast_requests
-from ticketlake.session import new_run_id, ship_package, table_path
+from ticketlake.session import fingerprint, new_run_id, ship_package, table_path
 from ticketlake.sources.sinks import load_model_table, record_run_metrics, save_model_table
-from ticketlake.sources.tables import read_table
+from ticketlake.sources.tables import read_table, table_file
 
 SYSTEM_KEY = "series"
 _SAVED: dict[tuple, str] = {}
 
 
+def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Saved models are reused for the very files that they were fitted on."""
+    read = ("location_weekly_sales", "draw_sheets")
+    versions = [fingerprint(spark, table_file(data_dir, table)) for table in read]
+    return (spark.sparkContext.applicationId, data_dir, *versions, name)
+
+
 def _saved(spark: SparkSession, data_dir: str, name: str):
-    return _SAVED.get((spark.sparkContext.applicationId, data_dir, name))
+    return _SAVED.get(_key(spark, data_dir, name))
 
 
 def _remember(spark: SparkSession, data_dir: str, name: str, path: str) -> str:
-    _SAVED[(spark.sparkContext.applicationId, data_dir, name)] = path
+    _SAVED[_key(spark, data_dir, name)] = path
     return path
 
 

@@ -105,6 +105,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Changes when files of ``path`` do: their number, and a sum over names, sizes and times. Reads no content."""
+    files = spark.read.format("binaryFile").load(path)
+    hashed = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(hashed)).first())
+
+
 _SHIPPED: set[str] = set()
 
 
