@@ -296,7 +296,7 @@ def read_archives(packages: DataFrame) -> DataFrame:
 _SCHEMA = pa.schema([
     ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
     ("payload", pa.binary()), ("payload_length", pa.int64()), ("payload_sha1", pa.string()),
-])
+])
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def signatures(column: pa.Array) -> pa.Array:
             pa.array([row.tobytes() for row in short], pa.binary()),
         ],
         ["n_shingles", "set_a", "set_b", "keys", "signature"],
-    )
+    )
 
 
 def _merge(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -63,7 +63,7 @@ def line_table(column: pa.Array, min_words: int = MIN_WORDS) -> pa.Array:
             pa.array(ahead, pa.int32(), mask=no_ahead), pa.array(back, pa.int32(), mask=no_back),
         ],
         fields=list(_LINE_TYPE),
-    )
+    )
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows)
 
 
@@ -104,7 +104,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         listed.select("doc_id", "version", F.posexplode("lines").alias("at", "s"))
         .select("doc_id", "version", "at", "s.*").dropDuplicates(["doc_id", "version", "at"]),
         "lines",
-    )
+    )
     # First ranks: only lines that occur twice can be part of a repeated run.
     twice = every.groupBy(F.col("hash").alias("id")).count().filter("count > 1").select("id")
     ranked = saved(global_row_number(twice, [F.col("id")], "r1", "long"), "line_ranks")
@@ -135,13 +135,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         heads.join(suffixes.withColumnRenamed("at", "tail_at").drop("ahead", "back", "line"), ["doc_id", "version", "tail_at"])
         .select("doc_id", "version", "start", "n", "head", rank.alias("tail")).filter("tail IS NOT NULL"),
         "line_runs",
-    )
+    )
     place = F.struct("doc_id", "version", "start")
     intervals = saved(
         whole.groupBy(F.col("n").alias("of"), F.col("head").alias("h"), F.col("tail").alias("t"))
         .agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1"),
         "line_intervals",
-    )
+    )
     same = (F.col("n") == F.col("of")) & (F.col("head") == F.col("h")) & (F.col("tail") == F.col("t"))
     later = whole.join(intervals, same).filter(place != F.col("first"))
     covered = later.select(
@@ -150,7 +150,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return (
         covered.join(suffixes.select("doc_id", "version", "at", "line"), ["doc_id", "version", "at"])
         .groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line")).alias("lines"))
-    )
+    )
 
 
 def _without(text: pa.Array, lines: pa.Array) -> pa.Array:
