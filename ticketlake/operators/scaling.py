@@ -59,8 +59,3 @@ def fit_scaler(df: DataFrame, features: list[str]) -> Scaler:
         s = row[f"s_{f}"]
         scales.append(float(s) if s is not None and s > 0 else 1.0)
     return Scaler(list(features), means, scales)
-
-
-def standardize(df: DataFrame, key: str, features: list[str]) -> tuple[DataFrame, Scaler]:
-    scaler = fit_scaler(df, features)
-    return scaler.transform(df, key), scaler

@@ -19,7 +19,8 @@ PANEL_SCHEMA = "location_id string, fiscal_year int, fiscal_week int, weekly_sal
 
 def _write_back(spark: SparkSession, df: DataFrame, name: str, partition: str) -> DataFrame:
     path = table_path(spark, name, new_run_id())
-    df.write.mode("error").partitionBy(partition).parquet(path)
+    # Gathers each partition value in few, evenly sized files instead of one file from every task.
+    df.hint("rebalance", partition).write.mode("error").partitionBy(partition).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -178,7 +178,3 @@ def player_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def retailer_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "retailer_claims")
     return df.withColumn("claim_amount", nan_to_null("claim_amount"))
-
-
-def requests(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
