@@ -35,7 +35,7 @@ DEPTH = 2  # values that neighbours must share at least
 VALUES = 64
 AGREEING = 32  # of 64 places, for sets to belong to one region
 REACH = 512  # following neighbours that a set is compared with in an order
-BLOCK_SETS = 2048
+BLOCK_SETS = 512
 _FACTORS = np.random.default_rng(41).integers(1, 2**62, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURE = "struct<n_shingles:long,set_a:long,set_b:long,keys:array<long>,signature:binary>"
 
