@@ -34,9 +34,8 @@ _SAVED: dict[tuple, str] = {}
 
 def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
     """Saved models are reused for the very files that they were fitted on."""
-    read = ("location_weekly_sales", "draw_sheets")
-    versions = [fingerprint(spark, table_file(data_dir, table)) for table in read]
-    return (spark.sparkContext.applicationId, data_dir, *versions, name)
+    table = {"system_forecaster": "location_weekly_sales", "draw_forecasters": "draw_sheets"}[name]
+    return (spark.sparkContext.applicationId, data_dir, *fingerprint(spark, table_file(data_dir, table)), name)
 
 
 def _saved(spark: SparkSession, data_dir: str, name: str):
