@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     full = (
         docs.select("doc_id", text.alias("text"))
-        .join(placed, F.col("doc_id") == F.col("id"))
+        .join(placed.hint("merge"), F.col("doc_id") == F.col("id"))  # the same way at every size
         .select("id", "region", "block", "blocks", text_function(spark, packed, "binary")(F.col("text")).alias("shingles"))
         .filter(F.length("shingles") > 0)
         .select("id", "region", "shingles", "block", other.alias("other"))
