@@ -35,3 +35,10 @@ def test_boilerplate(spark):
     got = {r.boilerplate_id: r.boilerplate_words for r in rules.boilerplate_words(df).collect()}
     assert got == {0: 10} | {i: 5 for i in range(1, 30)} | {100 + i: 5 for i in range(25)}
     assert rules.boilerplate_words(df.limit(0)).count() == 0
+
+
+def test_boilerplate_of_a_part_of_a_large_host(spark):
+    rows = [(i, f"unique words number {i}" + "\nfooter of one section" * (i < 25), "a") for i in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    got = {r.boilerplate_id: r.boilerplate_words for r in rules.boilerplate_words(df).collect()}
+    assert got == {i: 4 for i in range(25)}

@@ -21,7 +21,6 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_LINE_DOCS = 20
-MAX_LINE_SHARE = 0.05
 MIN_KEPT_SHARE = 0.3
 
 
@@ -115,17 +114,14 @@ def host_lines(docs: DataFrame, host: str = "source") -> DataFrame:
 def boilerplate_words(docs: DataFrame, host: str = "source") -> DataFrame:
     """(doc_id, boilerplate_words): words in lines that too many documents of the same host hold.
 
-    The limit is a share of the host's documents, and at least ``MIN_LINE_DOCS``.
+    The limit is ``MIN_LINE_DOCS`` documents whatever the size of the host: a footer
+    of one section is a small share of a large host, and still no part of its texts.
     Documents without such lines have no row; a null host is a host of its own.
     """
     lines = saved(host_lines(docs, host), "host_lines")  # read twice below
-    hosts = docs.groupBy(F.col(host).cast("string").alias("own_host")).agg(F.count("*").alias("host_docs"))
-    # At most (lines per document / MAX_LINE_SHARE) lines of a host can pass the limit.
     frequent = (
         lines.groupBy("host", "line").agg(F.count("*").alias("line_docs"))
         .filter(F.col("line_docs") >= MIN_LINE_DOCS)
-        .join(hosts, F.col("host").eqNullSafe(F.col("own_host")))
-        .filter(F.col("line_docs") > MAX_LINE_SHARE * F.col("host_docs"))
         .select(F.col("host").alias("own_host"), F.col("line").alias("own_line"))
     )
     same = F.col("host").eqNullSafe(F.col("own_host")) & (F.col("line") == F.col("own_line"))
