@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from ticketlake.llm.secrets import find_secrets, scan_secrets
 
@@ -32,6 +33,34 @@ def test_constants_reach_sensitive_names():
     assert found == {"hG7/kk29_sLqP0x", "Zx81-kfQ02mmVtr7"}
 
 
+def literals(text):
+    return [text[a:b] for kind, a, b in find_secrets(text) if kind == "literal"]
+
+
+def test_literals_with_escapes_lines_and_any_length():
+    rng = random.Random(3)
+    lines = ["".join(rng.choice("ABCDEFGHabcdefgh01234567+/") for _ in range(64)) for _ in range(100)]
+    for join in ("\\n", "\n"):
+        block = join.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+        for quote in ('"', "'", "`", '"""'):
+            assert literals(f'{{"type": "x", "private_key": {quote}{block}{quote}, "z": "1"}}') == [block]
+    indented = "\n\n    ".join(lines)
+    assert literals(f"a:\n  private_key: |\n    {indented}\n  other: 1\n") == [indented]
+    assert literals(r'db_pwd = "aX9\\kq77"') == [r"aX9\\kq77"]
+    assert literals(r'db_pwd = "aX9\"kq77"') == [r"aX9\"kq77"]
+    assert literals("db_pwd = " + "".join(lines)) == ["".join(lines)]
+    assert literals("the pwd: 'tis a long story,\ntold by many\ndb_pwd = 'aX9-kq77'") == ["aX9-kq77"]
+    assert literals('passphrase_hint = "The name of your first school, in lower case."') == []
+
+
+def test_time_is_linear_in_open_quotes_and_blocks():
+    began = time.process_time()
+    for part in ("a='", 'a="\n', "a=" + "'" * 3, "a: |\n ", "a=\\", "a: |\n\n\n"):
+        find_secrets(part * 100_000)
+    find_secrets("".join(" " * k + "a: |\n" for k in range(1000)) + "\n" * 500_000)
+    assert time.process_time() - began < 20
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (None, "", "b"), (2, "x é token = 'abcdef12'", "c"), (2, "x é token = 'abcdef12'", "c"), (3, "a=b " * 50000, None)]
     got = scan_secrets(spark.createDataFrame(rows, "doc_id int, text string, secrets string")).collect()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -32,12 +33,18 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-# One assignment: a dotted or quoted name, an operator, and a quoted string, a bare value or another name.
+# One assignment: a dotted or quoted name, an operator, and the start of a string or of an indented block, or a bare value or name.
 _PAIR = re.compile(
     r"""(?P<name>[A-Za-z_][\w.-]{0,80})["']?[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}"""
-    r"""(?:"(?P<double>[^"\\\n]{1,4096})"|'(?P<single>[^'\\\n]{1,4096})'|(?P<bare>[^\s"'`,;(){}\[\]<>]{1,4096}))""",
-    re.ASCII,
+    r"""(?:[bru@$f]{0,2}(?P<quote>\"{3}|'{3}|["'`])|(?P<block>[|>][0-9+-]{0,2}[ \t]{0,8}\r?\n)|(?P<bare>[^\s"'`,;(){}\[\]<>]+))""",
+    re.ASCII | re.IGNORECASE,
 )
+# What is left of a string after its opening quote; a backslash takes the next character with it.
+_REST = {q: re.compile(rf"([^{q}\\]*+(?:\\.[^{q}\\]*+)*+){q}", re.DOTALL) for q in "\"'`"}
+_REST |= {q * 3: re.compile(rf"((?:[^{q}\\]|\\.|{q}(?!{q}{q}))*+){q * 3}", re.DOTALL) for q in "\"'"}
+_LINE = re.compile(r"^([ \t]*)[^\s].*", re.MULTILINE)
+_ESCAPE = re.compile(r"\\(?:([nrt])|(.))", re.DOTALL)
+_ARMOUR = re.compile(r"-----[A-Z0-9 ]{1,64}-----")
 _NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
@@ -53,14 +60,42 @@ def name_weight(name: str) -> float:
     return sum(_SENSITIVE.get(part.lower(), 0.0) for part in _PARTS.findall(name))
 
 
+def _is_word(piece: str) -> bool:
+    """Whether a piece of a text with white space is an ordinary word or punctuation."""
+    letters = re.sub(r"[\W_]", "", piece)
+    return not letters or len(letters) <= 24 and letters.isalpha() and (letters[1:].islower() or letters.isupper() or len(letters) == 1)
+
+
 def literal_weight(value: str) -> float:
-    """0 to 1: how much a literal looks like a key, by length, kinds of characters and spread."""
-    if len(value) < 6 or any(c.isspace() for c in value):
+    """0 to 1: how much a literal looks like a key, by length, kinds of characters and spread.
+
+    Key blocks and passwords may hold white space; texts made of words weigh nothing.
+    """
+    value = _ESCAPE.sub(lambda m: " " if m[1] else m[2], value)
+    pieces = _ARMOUR.sub(" ", value).split()
+    if len(pieces) > 1:
+        solid = "".join(piece for piece in pieces if not _is_word(piece))
+        if 2 * len(solid) <= sum(map(len, pieces)):
+            return 0.0
+        pieces = [solid]
+    value = "".join(pieces)
+    if len(value) < 6:
         return 0.0
     kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     counts = np.array(list(Counter(value).values())) / len(value)
     spread = float(-(counts * np.log2(counts)).sum()) / math.log2(min(len(value), 64))
-    return min(1.0, len(value) / 16) * spread * min(1.0, kinds / 2)
+    enough = 8 if kinds > 2 and re.search("[0-9]", value) else 16  # mixed passwords are often short
+    return min(1.0, len(value) / enough) * min(1.0, spread) * min(1.0, kinds / 2)
+
+
+def _block(lines: list[tuple[int, int, int]], start: int) -> tuple[int, int] | None:
+    """Span of the indented lines from ``start`` on, given (start, indent, end) of every line that isn't blank."""
+    at = first = bisect_left(lines, (start,))
+    if not first or first == len(lines) or lines[first][1] <= lines[first - 1][1]:
+        return None
+    while at < len(lines) and lines[at][1] >= lines[first][1]:
+        at += 1
+    return lines[first][0] + lines[first][1], lines[at - 1][2]
 
 
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
@@ -69,16 +104,33 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     ``a = "x"`` ties a literal to a name; ``b = a`` lets b hold the same
     literal, as of the last assignment to a above it. The score is the largest
     weight among the names a literal reaches, times the weight of the literal.
+
+    Literals have any length and may run over several lines. Assignments inside
+    such a literal are read as well, as its quote may be an apostrophe. Strings
+    with the same quote never overlap, so the time stays linear.
     """
     values: dict[str, tuple[int, int]] = {}
     best: dict[tuple[int, int], float] = {}
-    for m in _PAIR.finditer(text):
-        group = m.lastgroup
-        span, name = m.span(group), m["name"]
-        if group == "bare" and (source := _NAME.fullmatch(m[group])) and source[0] in values:
-            span = values[source[0]]
-        values[name] = span
-        best[span] = max(best.get(span, 0.0), name_weight(name))
+    lines = None
+    at = 0
+    while m := _PAIR.search(text, at):
+        at, name, span = m.end(), m["name"], None
+        if m["quote"]:
+            if rest := _REST[m["quote"]].match(text, at):
+                span = rest.span(1)
+                if text.find("\n", *span) < 0:
+                    at = rest.end()
+        elif m["block"]:
+            if lines is None:
+                lines = [(line.start(), len(line[1]), line.end()) for line in _LINE.finditer(text)]
+            span = _block(lines, at)
+        else:
+            span = m.span("bare")
+            if (source := _NAME.fullmatch(m["bare"])) and source[0] in values:
+                span = values[source[0]]
+        if span:
+            values[name] = span
+            best[span] = max(best.get(span, 0.0), name_weight(name))
     return [(a, b, w * literal_weight(text[a:b])) for (a, b), w in sorted(best.items()) if w]
 
 
