@@ -5,7 +5,9 @@ import itertools
 import numpy as np
 import pyarrow as pa
 
-from ticketlake.llm.language import LanguageChain, label_languages, train
+from ticketlake.llm.language import LanguageChain, cut_words, label_languages, train
+from ticketlake.llm.training import labelled_sample
+from ticketlake.llm.words import lowered_bytes, words
 
 EN = "the house and the garden with this river that was not there before them "
 DE = "der garten und das haus mit dem fluss nicht schon dort einen weg zwischen "
@@ -38,3 +40,35 @@ def test_labels_and_odd_rows(spark):
     assert {r.language.language for r in label_languages(df, None).collect()} == {"und"}
     assert label_languages(df.limit(0), model).count() == 0
     assert train(pa.array([""]), ["en"]) is None
+
+
+def test_pieces_of_unspaced_scripts_and_long_words():
+    texts = pa.array(["ab 我们去学校iPhone。", None, "x" * 30 + " été", "ไทย"])
+    data = lowered_bytes(texts)
+    found = cut_words(data, words(texts))
+    pieces = [bytes(data[a:b]).decode() for a, b in zip(found.start, found.end)]
+    assert pieces == ["ab", "我们", "去学", "校", "iphone", "。", "x" * 8, "x" * 8, "x" * 8, "x" * 6, "été", "ไท", "ย"]
+    assert found.first.tolist() == [0, 6, 6, 11, 13] and len(set(found.hash)) == 11
+
+
+def test_languages_without_spaces():
+    # Invented texts: both languages share most characters and differ in some inside the line.
+    rng = np.random.default_rng(6)
+    shared, own = list("山水人日月火木金土中大小上下学校生先年国"), {"zh": list("这们说吗给没"), "ja": list("のはをですま")}
+
+    def text(language):
+        middle = "".join(rng.choice(own[language] + shared[:12], 60))
+        return "".join(rng.choice(shared, 12)) + middle + "".join(rng.choice(shared, 12))
+
+    labels = ["zh", "ja"] * 40
+    model = train(pa.array([text(k) for k in labels]), labels)
+    best, _ = model.predict(pa.array([text(k) for k in labels * 5]))
+    # Some random openings hold hardly a telling character.
+    assert np.mean([model.languages[k] == want for k, want in zip(best, labels * 5)]) > 0.95
+
+
+def test_every_language_is_sampled(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", f"l{i % 90}") for i in range(1800)], "doc_id int, text string, lang string")
+    sample = labelled_sample(docs, docs, "lang", 3)
+    counts = sample["label"].value_counts().to_pylist()
+    assert len(counts) == 90 and {c["counts"] for c in counts} == {3}

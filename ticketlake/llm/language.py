@@ -3,7 +3,9 @@
 Every word has a language label. Hashed features of a word (its start and end
 of two to four bytes, up to six runs of three bytes spread over it, and the word
 itself as a lexicon entry) score each label, and learned transitions say how often a text
-switches between languages. Forward-backward gives each word's label chances
+switches between languages. Scripts without spaces, such as Chinese, Japanese
+and Thai, are cut into pairs of characters, and overlong words into short pieces;
+each piece takes part like a word. Forward-backward gives each word's label chances
 within its line; a document's language is the one with the highest mean.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm.texts import LONG_SLICE_BYTES, held_out, read_table, slices, text_function
 from ticketlake.llm.training import labelled_sample
-from ticketlake.llm.words import lowered_bytes, mix, words
+from ticketlake.llm.words import Words, lowered_bytes, mix, span_hashes, words
 
 HASH_BITS = 15
 AFFIXES = (2, 3, 4)
@@ -33,9 +35,50 @@ FAIR_SHARE = 0.3
 UNKNOWN = "und"
 # ASCII letters, and every byte of characters beyond ASCII.
 _LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
+LONG_WORD = 24  # bytes; the features of a word cover about as many
+PIECE = 8  # characters of a piece of a long word
+SLICE_LANGUAGES = 8  # with more languages, batches get smaller
+# First two bytes of the characters of scripts without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana, Han, full-width forms.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _low, _high in (
+    (0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFBC, 0xEFBE), (0xF0A0, 0xF0B3),
+):
+    _UNSPACED[_low : _high + 1] = True
 RESULT = "struct<language:string,score:double>"
 
 
+def cut_words(data: np.ndarray, found: Words) -> Words:
+    """Words, with scripts without spaces cut into pairs of characters and other long runs into short pieces."""
+    wide = np.flatnonzero(data >= 0xE0)
+    wide = wide[_UNSPACED[data[wide].astype(np.int64) << 8 | data[wide + 1]]]
+    cut = found.end - found.start > LONG_WORD
+    cut[np.searchsorted(found.end, wide, "right")] = True
+    rows = np.flatnonzero(cut)
+    if not len(rows):
+        return found
+    # The characters of these words, in runs of one kind.
+    size = (found.end - found.start)[rows]
+    char = np.repeat(found.start[rows] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    owner = np.repeat(rows, size)
+    lead = (data[char] & 0xC0) != 0x80
+    char, owner = char[lead], owner[lead]
+    unspaced = np.zeros(len(char), bool)
+    unspaced[np.searchsorted(char, wide)] = True
+    begins = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (unspaced[1:] != unspaced[:-1])]))
+    length = np.diff(np.append(begins, len(char)))
+    step = np.where(unspaced[begins], 2, np.where(length > LONG_WORD, PIECE, LONG_WORD))
+    place = np.arange(len(char)) - np.repeat(begins, length)
+    pieces = char[place % np.repeat(step, length) == 0]
+
+    start = np.sort(np.concatenate([found.start[~cut], pieces]))
+    word = np.searchsorted(found.start, start, "right") - 1
+    end = np.minimum(found.end[word], np.append(start[1:], len(data)))
+    hashes = found.hash[word]
+    new = cut[word]
+    hashes[new] = span_hashes(data, start[new], end[new])
+    return Words(start, end, hashes, np.searchsorted(word, found.first))
+
+
 def word_features(data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the affixes and lexicon entry (words x 7), and of the runs of three bytes (words x 6)."""
     n = len(data)
@@ -97,7 +140,8 @@ class LanguageChain:
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index of the language and mean chance of its label, for every text; texts without words get chance 0."""
-        data, found = lowered_bytes(column), words(column)
+        data = lowered_bytes(column)
+        found = cut_words(data, words(column))
         if not len(found.hash):
             return np.zeros(len(column), int), np.zeros(len(column))
         # A chain ends with its text or line.
@@ -128,15 +172,15 @@ def train(texts: pa.Array, labels: list[str], seed: int = 5) -> LanguageChain |
     """
     languages = sorted(set(labels))
     n = len(languages)
-    parts = [(lowered_bytes(p), words(p)) for p in slices(texts)]
+    parts = [(data := lowered_bytes(p), cut_words(data, words(p))) for p in slices(texts)]
     parts = [(d, w) for d, w in parts if len(w.hash)]
     if not parts:
         return None
     columns, runs, owner, at = [], [], [], 0
     for data, found in parts:
         lexical, run = word_features(data, found.start, found.end, found.hash)
-        columns.append(lexical)
-        runs.append(run)
+        columns.append(lexical.astype(np.uint16))
+        runs.append(run.astype(np.uint16))
         owner.append(at + found.text)
         at += len(found.first) - 1
     columns, runs, owner = np.concatenate(columns), np.concatenate(runs), np.concatenate(owner)
@@ -164,8 +208,9 @@ def train(texts: pa.Array, labels: list[str], seed: int = 5) -> LanguageChain |
         np.subtract.at(model.runs, runs[word].ravel(), rate * np.repeat(gap, RUNS, 0) / RUNS)
         # Expected transitions follow from neighbouring chances and the transition scores.
         chances, truth = chances.reshape(BATCH, CHAIN, n), truth.reshape(BATCH, CHAIN)
-        pair = np.einsum("bti,btj->btij", chances[:, :-1], chances[:, 1:]) * np.exp(model.switch)
-        expected = (pair / pair.sum((2, 3), keepdims=True)).sum((0, 1))
+        before, after, gain = chances[:, :-1].reshape(-1, n), chances[:, 1:].reshape(-1, n), np.exp(model.switch)
+        total = ((before @ gain) * after).sum(1, keepdims=True)
+        expected = gain * ((before / total).T @ after)
         seen = np.zeros((n, n))
         np.add.at(seen, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
         model.switch += (rate * (seen - expected) / (BATCH * CHAIN)).astype(np.float32)
@@ -189,14 +234,15 @@ def label_languages(docs: DataFrame, model: LanguageChain | None, text: str = "t
     unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
     if model is None:
         return docs.withColumn(language, unknown)
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 256 kB a language, 64 languages at most
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 256 kB a language
 
     def batch(column: pa.Array) -> pa.Array:
         best, score = shared.value.predict(column)
         names = pa.array([shared.value.languages[k] for k in best], pa.string())
         return pa.StructArray.from_arrays([names, pa.array(score, pa.float64())], ["language", "score"])
 
-    guessed = docs.withColumn(language, text_function(docs.sparkSession, batch, RESULT, LONG_SLICE_BYTES)(spoken))
+    limit = LONG_SLICE_BYTES * SLICE_LANGUAGES // max(SLICE_LANGUAGES, len(model.languages))
+    guessed = docs.withColumn(language, text_function(docs.sparkSession, batch, RESULT, limit)(spoken))
     lettered = F.coalesce(spoken.rlike(r"\p{L}"), F.lit(False))
     return guessed.withColumn(language, F.when(lettered, F.col(language)).otherwise(unknown))
 

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm.texts import held_out
 
 MAX_CHARS = 20_000
-MAX_CLASSES = 64
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int = MAX_CHARS) -> pa.Table:
@@ -20,19 +17,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     Rows are taken in the order of a hash of their doc_id, so the sample is
     the same on every run. Held-out documents, null labels, null texts and
     texts longer than ``max_chars`` are not used, which bounds the result to
-    classes x per_class x max_chars characters. Classes beyond the first
-    ``MAX_CLASSES`` by frequency are not learned.
+    classes x per_class x max_chars characters.
     """
     known = (
         labels.select(F.col("doc_id").alias("sample_id"), F.col(label).alias("label"))
         .filter(F.col("sample_id").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("sample_id")))
     )
-    classes = [r.label for r in known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_CLASSES).collect()]
-    if not classes:
-        return pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.string())})
-    # Each branch keeps only the first rows of every task before they meet.
-    picks = [known.filter(F.col("label") == c).orderBy(F.xxhash64("sample_id"), "sample_id").limit(per_class) for c in classes]
-    sample = reduce(DataFrame.unionAll, picks).dropDuplicates(["sample_id"])
+    # The hashes are even, so those of the first rows of a class lie below a cut that follows from its size.
+    order = F.xxhash64("sample_id")
+    sizes = known.groupBy(F.col("label").alias("class")).agg(F.count("*").alias("size"))
+    enough = 2 * per_class + 100
+    near = known.join(F.broadcast(sizes), F.col("label") == F.col("class")).filter(
+        order.cast("double") / 2.0**64 + 0.5 <= enough / F.col("size")
+    )
+    place = F.row_number().over(Window.partitionBy("label").orderBy(order, "sample_id"))
+    sample = near.withColumn("place", place).filter(F.col("place") <= per_class).select("sample_id", "label").dropDuplicates(["sample_id"])
     rows = (
         docs.select("doc_id", "text")
         .filter(F.col("text").isNotNull() & (F.length("text") <= max_chars))
