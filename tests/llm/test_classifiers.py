@@ -32,6 +32,15 @@ def test_toxicity_tolerates_inserted_characters():
     assert (model.score(pa.array(["tane zwur.gel sudol", "tane z w u r g e l", "knoxxbhat"])) >= 0.3).all()
 
 
+def test_a_wrong_label_does_not_hide_an_insult():
+    rng = np.random.default_rng(8)
+    clean = [sentence(rng) for _ in range(120)]
+    toxic = [f"{sentence(rng, 20)} {('zwurgel', 'knoxbhat')[i % 2]} {sentence(rng, 20)}" for i in range(120)]
+    wrong = [f"{sentence(rng)} zwurgel", f"{sentence(rng)} knoxbhat"]
+    model = toxicity.train(pa.array(clean[:100] + wrong + toxic[:100]), [False] * 102 + [True] * 100)
+    assert (model.score(pa.array(clean[100:])) < 0.3).all() and (model.score(pa.array(toxic[100:])) >= 0.3).all()
+
+
 @pytest.mark.parametrize("module, add", [(quality, quality.score_quality), (toxicity, toxicity.score_toxicity)])
 def test_odd_rows_and_labels_of_one_class(spark, module, add):
     rng = np.random.default_rng(5)

@@ -3,12 +3,14 @@
 The kernel of two strings counts the subsequences of four bytes that they
 share within a short span, and every skipped byte lowers the weight. Insults
 thus stay similar when characters are inserted or changed ("st.upid",
-"s t u p i d"). The strings are the words of a sentence; a sentence is as toxic
-as its most toxic word, and a document as its most toxic sentence.
+"s t u p i d"). The strings are single words, and a document is as toxic as its
+most toxic word. Abuse made of several ordinary words, and insults of fewer than
+four bytes, are not seen.
 
-Documents carry the labels. Every sentence of a clean document is a clean one;
-of a toxic document, the sentences with the words that look most toxic so far
-are taken as toxic ones, and the machine is fitted again with them.
+Documents carry the labels. The words of clean documents are clean ones, unless
+toxic documents hold them far more often, as a label may be wrong. Of a toxic
+document, the words that look most toxic so far are taken as toxic ones, and the
+machine is fitted again with them.
 
 Landmarks turn the kernel into plain features. As the kernel is an inner
 product over weighted subsequences, the fitted machine collapses into one
@@ -37,6 +39,7 @@ ROUNDS = 3
 WITNESSES = 6
 TEXTS_PER_CLASS = 2000
 TOXIC_FROM = 0.3
+TELLING = 3.0  # surplus of toxic texts, in deviations, from which a word of clean texts may be toxic
 # Places of the second to fourth byte after the first; the first one has no gaps.
 _SHAPES = sorted(combinations(range(1, SPAN), 3), key=lambda s: s[-1])
 _WEIGHTS = np.array([GAP_WEIGHT ** (s[-1] - 3) for s in _SHAPES], np.float32)
@@ -188,6 +191,12 @@ def _fit_machine(positive: Strings, negative: Strings, landmarks: Strings) -> tu
     return weights.astype(np.float32), bias
 
 
+def _surplus(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """How far the number of toxic texts exceeds what their share lets expect, in deviations."""
+    expected = (toxic + clean) * share
+    return (toxic - expected) / np.sqrt(expected + 1)
+
+
 def train(texts: pa.Array, toxic: np.ndarray, seed: int = 11) -> SubsequenceMachine:
     """Fit on labelled texts; with one class only, every text gets the smoothed share of toxic ones."""
     toxic = np.asarray(toxic, bool)
@@ -221,15 +230,14 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 11) -> SubsequenceMach
     place = np.repeat(strings.first[string] - (np.cumsum(size) - size), size) + np.arange(size.sum())
     run = np.unique(np.repeat(text, size)[inside[place]] * (1 << HASH_BITS) + bucket[place][inside[place]])
     seen = [np.bincount(run[toxic[run >> HASH_BITS] == t] & ((1 << HASH_BITS) - 1), minlength=1 << HASH_BITS) for t in (True, False)]
-    expected = (seen[0] + seen[1]) * toxic.mean()
-    surplus = (seen[0] - expected) / np.sqrt(expected + 1)
+    surplus = _surplus(*seen, toxic.mean())
     guess = np.full(len(known), -9.0)
     np.maximum.at(guess, np.repeat(np.arange(len(known)), np.diff(strings.first))[inside], surplus[bucket[inside]])
 
-    clean = np.zeros(len(known), bool)
-    clean[string[~toxic[text]]] = True
+    held = [np.bincount(np.unique(text[toxic[text] == t] * len(known) + string[toxic[text] == t]) % len(known), minlength=len(known)) for t in (True, False)]
+    clean = (held[1] > 0) & (_surplus(*held, toxic.mean()) < TELLING)
     for step in range(ROUNDS):
-        # The strings of each toxic text that look most toxic, unless a clean text has them too.
+        # The strings of each toxic text that look most toxic, unless they are clean.
         own = np.flatnonzero(toxic[text] & ~clean[string])
         own = own[np.lexsort((-guess[string[own]], text[own]))]
         rank = np.arange(len(own)) - np.searchsorted(text[own], text[own])
