@@ -7,12 +7,10 @@ limit count as removed, and a document that keeps too few words is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.texts import read_table
+from ticketlake.llm.texts import once, read_table
 from ticketlake.session import saved
 
 SPACE = r"[\x20\x09-\x0D]+"  # ASCII white space; everything else belongs to words
@@ -24,15 +22,6 @@ MIN_LINE_DOCS = 20
 MIN_KEPT_SHARE = 0.3
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, computed once a row.
-
-    Inside another lambda a plain column would be computed again for every
-    element, which takes quadratic time on long texts.
-    """
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE), "")
 
@@ -61,7 +50,7 @@ def _repeated_words(windows: Column) -> Column:
             ),
         )
 
-    places = F.sort_array(F.filter(_let(pairs, repeated), lambda i: i.isNotNull()))
+    places = F.sort_array(F.filter(once(pairs, repeated), lambda i: i.isNotNull()))
     return F.aggregate(
         places,
         F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last")),
@@ -83,14 +72,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            _let(_let(F.transform(words, lambda w: F.xxhash64(w)), _windows), repeats).cast("long").alias("n_repeat_words"),
+            once(once(F.transform(words, lambda w: F.xxhash64(w)), _windows), repeats).cast("long").alias("n_repeat_words"),
         )
 
     return split.select(
         "doc_id",
-        _let(F.col("words"), statistics).alias("s"),
+        once(F.col("words"), statistics).alias("s"),
         (F.char_length("text") - F.char_length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        _let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
+        once(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
     ).select("doc_id", "s.n_words", "s.word_chars", "n_symbols", "n_dup_lines", "s.n_repeat_words")
 
 

@@ -22,6 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, computed once a row.
+
+    Inside another lambda a plain column would be computed again for every
+    element, which takes quadratic time on long texts.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a text column into runs of rows of about ``limit`` bytes; a longer text is a run of its own."""
     if isinstance(column, pa.ChunkedArray):
