@@ -55,15 +55,6 @@ def test_eps_counts_and_dbscan_match_brute_force(spark, blobs, block_rows):
             assert (got[ids[i]].dbscan_cluster == got[ids[j]].dbscan_cluster) == (lab[i] == lab[j])
 
 
-def test_lof_with_suggested_radius(spark, blobs):
-    df, ids = _points(spark, blobs[:-3])
-    plain = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", 20).collect()}
-    pruned = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", 20, 100.0).collect()}
-    assert plain.keys() == pruned.keys()
-    for k in plain:
-        assert pruned[k] == pytest.approx(plain[k], rel=1e-9)
-
-
 def test_small_blocks_give_the_same_counts(spark, blobs):
     df, ids = _points(spark, blobs)
     full = {r.id: r.n_neighbors for r in NB.eps_counts(df, "id", "features", 0.35, block_rows=8).collect()}
@@ -71,9 +62,9 @@ def test_small_blocks_give_the_same_counts(spark, blobs):
     assert full == {k: int((d[i] <= 0.35).sum()) for i, k in enumerate(ids)}
 
 
-@pytest.mark.parametrize("radius", [None, 0.3, 2.0])
-def test_lof_matches_brute_force(spark, blobs, radius):
-    X = blobs[:-3]
+@pytest.mark.parametrize("block_rows", [1024, 16])
+def test_lof_matches_brute_force(spark, blobs, block_rows):
+    X = blobs
     df, ids = _points(spark, X)
     k = 20
     d = _dist(X)
@@ -85,7 +76,7 @@ def test_lof_matches_brute_force(spark, blobs, radius):
     kd = np.array([d[i, nbrs[i][-1]] for i in range(n)])
     lrd = np.array([1.0 / (np.mean([max(kd[o], d[i, o]) for o in nbrs[i]]) + 1e-10) for i in range(n)])
     lof = np.array([np.mean([lrd[o] / lrd[i] for o in nbrs[i]]) for i in range(n)])
-    got = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", k, radius).collect()}
+    got = {r.id: r.lof for r in NB.local_outlier_factor(df, "id", "features", k, block_rows).collect()}
     for i, key in enumerate(ids):
         assert got[key] == pytest.approx(lof[i], rel=1e-6)
 
@@ -118,14 +109,13 @@ def test_knn_includes_self_when_asked(spark, blobs):
     assert all(r.dist == 0.0 for r in got)
 
 
-@pytest.mark.parametrize("radius", [0.2, 5.0])
-def test_pruned_knn_against_subset_refs(spark, blobs, radius):
+@pytest.mark.parametrize("block_rows", [5, 16, 1024])
+def test_knn_against_subset_refs(spark, blobs, block_rows):
     df, ids = _points(spark, blobs)
     refs = df.where("id < 'p0070'")
     d = _dist(blobs)
     ref_idx = [i for i, k in enumerate(ids) if k < "p0070"]
-    got = NB.knn(df, "id", "features", 5, refs=refs, include_self=True, radius=radius,
-                 block_rows=16).collect()
+    got = NB.knn(df, "id", "features", 5, refs=refs, include_self=True, block_rows=block_rows).collect()
     by = {}
     for r in got:
         by.setdefault(r.id, []).append((r.nbr_rank, r.dist))
@@ -160,3 +150,30 @@ def test_a_long_chain_is_one_cluster(spark):
 def test_a_lone_point_has_an_outlier_factor(spark):
     df = spark.createDataFrame([("a", [1.0, 2.0])], "id string, features array<double>")
     assert [tuple(r) for r in NB.local_outlier_factor(df, "id", "features").collect()] == [("a", 1.0)]
+
+
+@pytest.mark.parametrize("block_rows", [40, 1024])
+def test_full_cells_match_a_plain_density_search(spark, block_rows):
+    # Two crowded blobs with a narrow gap, a bridge between two others, copies of one point, and sparse points.
+    rng = np.random.default_rng(3)
+    blob = lambda x, y, n: rng.uniform(-0.3, 0.3, size=(n, 2)) + [x, y]
+    bridge = np.column_stack([np.linspace(5.3, 6.7, 40), np.zeros(40)])
+    X = np.vstack([blob(0, 0, 300), blob(0.87, 0, 300), blob(5, 0, 300), bridge, blob(7, 0, 300), np.full((60, 2), 9.0),
+                   rng.uniform(-3, 12, size=(80, 2))])
+    df, ids = _points(spark, X)
+    eps, min_samples = 0.25, 12
+    near = _dist(X) <= eps
+    core = near.sum(1) >= min_samples
+    part = np.arange(len(X))
+    while True:
+        new = np.where(core, np.where(near & core[None, :], part[None, :], len(X)).min(1), part)
+        if (new == part).all():
+            break
+        part = new
+    got = {r.id: r for r in NB.dbscan(df, "id", "features", eps, min_samples, block_rows).collect()}
+    pairs = set()
+    for i, key in enumerate(ids):
+        assert got[key].is_core == core[i] and got[key].is_noise == (not (near[i] & core).any())
+        if core[i]:
+            pairs.add((part[i], got[key].dbscan_cluster))
+    assert len(pairs) == len({p for p, _ in pairs}) == len({c for _, c in pairs}) >= 3

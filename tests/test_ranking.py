@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketlake.operators.profiles import weighted_quantiles
-from ticketlake.operators.ranking import rank_and_flag
+from ticketlake.operators.ranking import exact_percentile, rank_and_flag
 
 
 @pytest.fixture
@@ -41,3 +41,14 @@ def test_quantiles_without_exchange_reuse(spark, conf):
     assert got.keys() == values.keys()
     for k, v in values.items():
         np.testing.assert_allclose(got[k], np.quantile(v, [0.5, 0.9]))
+
+
+def test_exact_percentile_equals_the_builtin(spark):
+    rng = np.random.default_rng(4)
+    for values in ([5.0], [1.0, 2.0], [3.0] * 50, [0.0, 1e-300, 1e300, -1e5] * 3, rng.normal(size=3001).tolist(),
+                   np.exp(rng.normal(size=2000) * 9).round(3).tolist()):
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double").repartition(5)
+        for share in (0.0, 0.3, 0.5, 0.95, 1.0):
+            want = df.agg(F.percentile("x", F.lit(share))).first()[0]
+            assert exact_percentile(df, "x", share, bins=16) == pytest.approx(want, rel=1e-12)
+    assert exact_percentile(df.limit(0), "x", 0.5) is None

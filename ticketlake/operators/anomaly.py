@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.kernels import isolation
-from ticketlake.operators.ranking import minmax
+from ticketlake.operators.ranking import exact_percentile, minmax
 from ticketlake.session import checkpoint, scalar, ship_package, spread
 
 N_TREES = 200
@@ -119,8 +119,8 @@ def fit_isolation_forest(vectors: DataFrame, key: str, vec: str, n_trees: int =
         for r in rows
     ]
     model = IsolationForestModel(forest, psi)
-    scored = model.score_frame(vectors, key, vec)
-    model.offset = float(scalar(scored.agg(F.percentile("s", F.lit(1.0 - CONTAMINATION)))))
+    scored = checkpoint(model.score_frame(vectors, key, vec))
+    model.offset = exact_percentile(scored, "s", 1.0 - CONTAMINATION)
     return model
 
 
@@ -300,7 +300,7 @@ def robust_mahalanobis_scores(vectors: DataFrame, key: str, vec: str, support: f
     def concentrate(mu: np.ndarray, cov: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         prec = np.linalg.pinv(cov)
         d2 = _with_values(data, key, vec, lambda X: _sq_mahalanobis(X, mu, prec), "d2")
-        cut = float(scalar(d2.agg(F.percentile("d2", F.lit(support)))))
+        cut = exact_percentile(d2, "d2", support)
         _, new_mu, new_cov = _moments(data, vec, d, keep=lambda X: _sq_mahalanobis(X, mu, prec) <= cut)
         return np.linalg.slogdet(new_cov + 1e-12 * np.eye(d))[1], new_mu, new_cov
 
@@ -315,7 +315,7 @@ def robust_mahalanobis_scores(vectors: DataFrame, key: str, vec: str, support: f
         last, mu, cov = step
     m_fin, p_fin = mu.copy(), np.linalg.pinv(cov)
     scored = checkpoint(_with_values(data, key, vec, lambda X: _sq_mahalanobis(X, m_fin, p_fin), "d2"))
-    offset = float(scalar(scored.agg(F.percentile("d2", F.lit(1.0 - CONTAMINATION)))))
+    offset = exact_percentile(scored, "d2", 1.0 - CONTAMINATION)
     scored = scored.withColumn("raw_score", F.lit(offset) - F.col("d2")).withColumn("_f", -F.col("raw_score"))
     return minmax(scored, "_f").select(key, "raw_score", "anomaly_score")
 
@@ -323,7 +323,7 @@ def robust_mahalanobis_scores(vectors: DataFrame, key: str, vec: str, support: f
 def density_outlier_scores(vectors: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples: int = 50,
                            k: int = 5) -> DataFrame:
     """0.7 x noise + 0.3 x min-max of the mean distance to the k nearest non-noise points."""
-    from ticketlake.operators.neighbors import dbscan, knn, suggest_radius
+    from ticketlake.operators.neighbors import dbscan, knn
 
     labels = checkpoint(dbscan(vectors, key, vec, eps, min_samples).select(key, "is_noise"))
     n_noise = scalar(labels.agg(F.count_if("is_noise")))
@@ -331,8 +331,7 @@ def density_outlier_scores(vectors: DataFrame, key: str, vec: str, eps: float =
     if n_noise == 0 or n_noise == n:
         return labels.select(key, "is_noise", F.col("is_noise").cast("double").alias("anomaly_score"))
     dense = vectors.join(labels.where(~F.col("is_noise")).select(key), key)
-    radius = suggest_radius(vectors, key, vec, k, refs=dense)
-    nb = knn(vectors, key, vec, k, refs=dense, include_self=True, radius=radius)
+    nb = knn(vectors, key, vec, k, refs=dense, include_self=True)
     dist = nb.groupBy(key).agg(F.avg("dist").alias("_d"))
     scored = minmax(labels.join(dist, key, "left"), "_d", "_dn")
     score = F.lit(0.7) * F.col("is_noise").cast("double") + F.lit(0.3) * F.col("_dn")

@@ -1,21 +1,22 @@
 """Exact neighbour queries among feature vectors, as blocked Spark jobs.
 
-Points are hashed into blocks of at most ``block_rows`` rows. Every (query
+Work is cut into pairs of blocks of at most ``block_rows`` rows. Every (query
 block, reference block) pair is one ``cogroup`` task that computes its
 distance tile with NumPy and emits only per-point results (a count, the k
-nearest candidates, or component links), never the pairs themselves. Memory
-per task is bounded by the block size whatever the data size; the work is the
-inherent all-pairs cost of exact neighbours in 14-15 dimensions.
+nearest candidates, or component links), never the pairs themselves, so memory
+per task is bounded whatever the data size.
 
-Fixed-radius queries (``eps_tiles``) pair only blocks of adjacent grid cells,
-so their work grows with local density rather than with n^2. Nearest-neighbour
-queries do the same with a radius that widens for the points that need it.
+Which blocks meet is decided by pivots (``metric_tiles``). Each query belongs
+to its nearest pivot. By the triangle inequality a reference matters to the
+queries of a pivot only if it is no farther from the pivot than the farthest
+query plus the distance searched, so all others are left out, in any number of
+dimensions.
 
 Built on the tiles:
 
-* ``eps_counts`` / ``dbscan``: density clusters (Ester et al., 1996), with
-  core components merged over per-tile star edges by
-  ``operators.components``.
+* ``dbscan``: density clusters (Ester et al., 1996). Cells whose diagonal is
+  ``eps`` make crowded places cheap: a full cell is core without any distance,
+  and counts as one node when clusters are joined.
 * ``knn``: k nearest neighbours with ties broken by key.
 * ``local_outlier_factor`` (Breunig et al., 2000).
 * ``silhouette`` over a bounded sample.
@@ -24,20 +25,21 @@ Built on the tiles:
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.operators.components import connected_components
 from ticketlake.operators.ranking import global_row_number
-from ticketlake.session import bounded_broadcast, checkpoint, scalar, ship_package, spread
+from ticketlake.session import bounded_broadcast, checkpoint, saved, scalar, ship_package, spread
 
 BLOCK_ROWS = 1024
-GRID_AXES = 2
-WIDEN = 4.0
+MAX_PIVOTS = 2048  # more pivots leave out more references, but each point is compared with all of them
+SEED = 42
+# Points of a full cell that are tried first when cells are joined into clusters.
+CELL_SAMPLE = 16
 # Cluster-number tables above this many rows are joined with a shuffle.
 MAX_BROADCAST_CLUSTERS = 100_000
 
@@ -82,86 +84,80 @@ def tiles(points: DataFrame, key: str, cols: list[str], fn, schema: str, refs: D
     return q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb")).applyInPandas(fn, schema)
 
 
-def _grid_axes(points: DataFrame, vec: str, width: float, n_axes: int = GRID_AXES) -> list[int]:
-    """The components on which cells of ``width`` part the points best.
+def _pivot_frame(refs: DataFrame, key: str, vec: str, n: int) -> np.ndarray:
+    """Vectors of ``n`` references drawn by the hash of their key."""
+    picked = refs.orderBy(F.xxhash64(F.col(key), F.lit(SEED)), key).limit(n).select(vec).collect()
+    return np.array([r[0] for r in picked], np.float64)
 
-    The measure is the chance that two random points share a cell, from one
-    count per component and occupied cell.
-    """
-    cell = F.floor(F.col("x") / F.lit(width))
-    cells = points.select(F.posexplode(vec).alias("axis", "x")).groupBy("axis", cell.alias("cell")).agg(
-        F.count(F.lit(1)).cast("double").alias("n")
-    )
-    ranked = cells.groupBy("axis").agg(F.sum(F.col("n") * F.col("n")).alias("together")).orderBy("together", "axis")
-    return [r["axis"] for r in ranked.limit(n_axes).collect()]
 
+def _kth_distances(refs: DataFrame, vec: str, pivots: np.ndarray, k: int) -> np.ndarray:
+    """Distance from each pivot to its k-th nearest reference; every task sends on only its k smallest."""
 
-def eps_tiles(points: DataFrame, key: str, vec: str, cols: list[str], eps: float, fn, schema: str,
-              block_rows: int = BLOCK_ROWS, refs: DataFrame | None = None) -> DataFrame:
-    """Like ``tiles``, but only for block pairs that can hold two points within ``eps``.
+    def nearest(batches):
+        best = np.full((0, len(pivots)), np.inf)
+        for pdf in batches:
+            if not pdf.empty:
+                best = np.sort(np.vstack([best, _distances(_matrix(pdf, vec), pivots)]), axis=0)[:k]
+        yield pd.DataFrame({"pivot": np.arange(len(pivots), dtype=np.int32), "d": list(best.T)})
 
-    Points get a grid cell of width ``eps`` on the components that part them
-    best; two points within ``eps`` lie in the same or adjacent cells.
-    A dense cell is split into sub-blocks of at most ``block_rows`` rows, so
-    memory per task stays bounded, and only sub-blocks of adjacent cells are
-    paired.
-    """
+    parts = refs.select(vec).mapInPandas(nearest, "pivot int, d array<double>")
+    kth = F.get(F.sort_array(F.flatten(F.collect_list("d"))), F.lit(k - 1))
+    out = np.full(len(pivots), np.inf)
+    for row in parts.groupBy("pivot").agg(kth.alias("d")).collect():
+        out[row.pivot] = np.inf if row.d is None else row.d
+    return out
+
+
+def metric_tiles(points: DataFrame, key: str, vec: str, cols: list[str], fn, schema: str, refs: DataFrame | None = None,
+                 eps: float | None = None, k: int | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Like ``tiles``, but only for references that can lie within ``eps`` of a query or among its ``k`` nearest."""
     refs = points if refs is None else refs
-    axes = _grid_axes(refs, vec, eps) or [0]
-    names = [f"_c{j}" for j in range(len(axes))]
-
-    def gridded(df: DataFrame):
-        cell_cols = [F.floor(F.col(vec)[a] / F.lit(eps)).cast("long").alias(n) for a, n in zip(axes, names)]
-        pts = df.select(key, *cols, *cell_cols)
-        cells = pts.groupBy(*names).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias("_nsub"))
-        cells = checkpoint(cells)
-        pts = pts.join(cells, names).withColumn("_sub", F.pmod(F.xxhash64(F.col(key)), F.col("_nsub")))
-        return pts, cells
-
-    qpts, qcells = gridded(points)
-    rpts, rcells = (qpts, qcells) if refs is points else gridded(refs)
-    offsets = F.explode(
-        F.array(*[F.array(*[F.lit(dx) for dx in combo]) for combo in _offsets(len(axes))])
-    ).alias("_off")
-
-    def side(pts: DataFrame, other_cells: DataFrame, as_query: bool) -> DataFrame:
-        other = other_cells.select(*[F.col(n).alias(f"{n}_o") for n in names], F.col("_nsub").alias("_nsub_o"))
-        base = pts.select(key, *cols, *names, "_sub", offsets)
-        sign = 1 if as_query else -1
-        shifted = base.select(
-            "*", *[(F.col(n) + F.lit(sign) * F.col("_off")[j]).alias(f"{n}_o") for j, n in enumerate(names)]
-        )
-        paired = shifted.join(other, [f"{n}_o" for n in names])
-        paired = paired.withColumn("_sub_o", F.explode(F.sequence(F.lit(0), F.col("_nsub_o") - 1)))
-        if as_query:
-            keys = [F.col(n).alias(f"q{n}") for n in names] + [F.col("_sub").alias("qsub")]
-            keys += [F.col(f"{n}_o").alias(f"r{n}") for n in names] + [F.col("_sub_o").alias("rsub")]
-        else:
-            keys = [F.col(f"{n}_o").alias(f"q{n}") for n in names] + [F.col("_sub_o").alias("qsub")]
-            keys += [F.col(n).alias(f"r{n}") for n in names] + [F.col("_sub").alias("rsub")]
-        return paired.select(key, *cols, *keys)
-
-    q, r = side(qpts, rcells, True), side(rpts, qcells, False)
-    group = [f"q{n}" for n in names] + ["qsub"] + [f"r{n}" for n in names] + ["rsub"]
-    n_groups = q.select(*group).distinct().count()
-    n_rows = q.count()
-    # About four blocks of query rows per task: enough tasks to spread the
-    # work without paying task overhead for many near-empty cell pairs.
-    n_parts = min(n_groups, max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / (4 * block_rows))))
+    n_pivots = min(MAX_PIVOTS, math.ceil(refs.count() / block_rows))
+    if n_pivots <= 1:  # all references fit one block, so there is nothing to leave out
+        return tiles(points, key, cols, fn, schema, refs=refs, block_rows=block_rows)
     ship_package(points.sparkSession)
-    q, r = spread(_fresh(q), group, n_parts), spread(_fresh(r), group, n_parts)
-    return q.groupBy(*group).cogroup(r.groupBy(*group)).applyInPandas(fn, schema)
+    pivots = _pivot_frame(refs, key, vec, n_pivots)
+
+    @F.pandas_udf("cell int, home double")
+    def nearest_pivot(vectors: pd.Series) -> pd.DataFrame:
+        d = _distances(np.stack(vectors.to_numpy()).astype(np.float64), pivots)
+        return pd.DataFrame({"cell": d.argmin(axis=1).astype(np.int32), "home": d.min(axis=1)})
+
+    homes = checkpoint(points.select(key, *cols, nearest_pivot(vec).alias("_at")).select(key, *cols, "_at.*"))
+    radius, n_queries = np.full(n_pivots, -np.inf), np.zeros(n_pivots)
+    for row in homes.groupBy("cell").agg(F.max("home").alias("r"), F.count(F.lit(1)).alias("n")).collect():
+        radius[row.cell], n_queries[row.cell] = row.r, row.n
+    # A query's k-th neighbour is no farther than the way over its pivot to that pivot's k-th nearest reference.
+    reach = eps if k is None else radius + _kth_distances(refs, vec, pivots, k)
+    limit = (radius + reach) * (1 + 1e-6) + 1e-6
+
+    @F.pandas_udf("array<int>")
+    def cells_in_reach(vectors: pd.Series) -> pd.Series:
+        near = _distances(np.stack(vectors.to_numpy()).astype(np.float64), pivots) <= limit[None, :]
+        return pd.Series([np.flatnonzero(row).astype(np.int32) for row in near])
+
+    routed = checkpoint(refs.select(key, *cols, cells_in_reach(vec).alias("_cells")))
+    n_refs = np.zeros(n_pivots)
+    for row in routed.select(F.explode("_cells").alias("cell")).groupBy("cell").count().collect():
+        n_refs[row["cell"]] = row["count"]
+    blocks = [(i, math.ceil(q / block_rows), math.ceil(r / block_rows)) for i, (q, r) in enumerate(zip(n_queries, n_refs)) if q and r]
+    sizes = F.broadcast(points.sparkSession.createDataFrame(blocks, "cell int, n_qb int, n_rb int"))  # a row per pivot
+    h = F.xxhash64(F.col(key))
 
+    def others(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), n - 1))
 
-def _offsets(n: int) -> list[tuple[int, ...]]:
-    out = [()]
-    for _ in range(n):
-        out = [o + (dx,) for o in out for dx in (-1, 0, 1)]
-    return out
+    q = homes.join(sizes, "cell").withColumn("qb", F.pmod(h, F.col("n_qb")).cast("int")).withColumn("rb", others(F.col("n_rb")))
+    r = routed.select(key, *cols, F.explode("_cells").alias("cell")).join(sizes, "cell")
+    r = r.withColumn("rb", F.pmod(h, F.col("n_rb")).cast("int")).withColumn("qb", others(F.col("n_qb")))
+    group, n_groups = ["cell", "qb", "rb"], sum(a * b for _, a, b in blocks)
+    q, r = (spread(_fresh(side.select(key, *cols, *group)), group, n_groups) for side in (q, r))
+    return q.groupBy(*group).cogroup(r.groupBy(*group)).applyInPandas(fn, schema)
 
 
-def eps_counts(points: DataFrame, key: str, vec: str, eps: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Number of points (the point itself included) within ``eps`` of each point."""
+def eps_counts(points: DataFrame, key: str, vec: str, eps: float, block_rows: int = BLOCK_ROWS,
+               refs: DataFrame | None = None) -> DataFrame:
+    """Number of references (the point itself included) within ``eps`` of each point."""
 
     def count_tile(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if qp.empty or rp.empty:
@@ -169,7 +165,7 @@ def eps_counts(points: DataFrame, key: str, vec: str, eps: float, block_rows: in
         d = _distances(_matrix(qp, vec), _matrix(rp, vec))
         return pd.DataFrame({key: qp[key].to_numpy(), "cnt": (d <= eps).sum(axis=1).astype(np.int64)})
 
-    part = eps_tiles(points, key, vec, [vec], eps, count_tile, f"{key} string, cnt long", block_rows)
+    part = metric_tiles(points, key, vec, [vec], count_tile, f"{key} string, cnt long", refs, eps=eps, block_rows=block_rows)
     return part.groupBy(key).agg(F.sum("cnt").alias("n_neighbors"))
 
 
@@ -187,18 +183,21 @@ def _components(adj: np.ndarray) -> np.ndarray:
 
 
 def _link_tile(key: str, vec: str, eps: float):
-    """Per tile: star edges joining core points of one local component, and border links."""
+    """Per tile: star edges joining the nodes of one local component of core points, and border links.
+
+    Points whose ``part`` is known to be the same are not compared again.
+    """
 
     def link(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"src": pd.Series(dtype=object), "dst": pd.Series(dtype=object),
                               "kind": pd.Series(dtype=object)})
         if qp.empty or rp.empty:
             return empty
-        near = _distances(_matrix(qp, vec), _matrix(rp, vec)) <= eps
+        qpart, rpart = qp["part"].to_numpy(), rp["part"].to_numpy()
+        near = (_distances(_matrix(qp, vec), _matrix(rp, vec)) <= eps) & (qpart[:, None] != rpart[None, :])
         qcore = qp["is_core"].to_numpy(bool)
         rcore = rp["is_core"].to_numpy(bool)
-        qk = qp[key].to_numpy()
-        rk = rp[key].to_numpy()
+        qk, qn, rn = qp[key].to_numpy(), qp["node"].to_numpy(), rp["node"].to_numpy()
         out = []
         # Core-core: components of the bipartite graph, each emitted as a star.
         qi, ri = np.flatnonzero(qcore), np.flatnonzero(rcore)
@@ -209,10 +208,10 @@ def _link_tile(key: str, vec: str, eps: float):
             adj[:m, m:] = sub
             adj[m:, :m] = sub.T
             lab = _components(adj)
-            names = np.concatenate([qk[qi], rk[ri]])
+            names = np.concatenate([qn[qi], rn[ri]])
             has_edge = adj.any(axis=1)
             for comp in np.unique(lab[has_edge]):
-                members = names[(lab == comp) & has_edge]
+                members = np.unique(names[(lab == comp) & has_edge].astype(str))
                 root = min(members)
                 out += [(str(v), str(root), "core") for v in members if v != root]
         # Border: a non-core query point within eps of a core reference.
@@ -221,7 +220,7 @@ def _link_tile(key: str, vec: str, eps: float):
             sub = near[np.ix_(bi, ri)]
             hit = sub.any(axis=1)
             first = sub.argmax(axis=1)
-            out += [(str(qk[bi[j]]), str(rk[ri[first[j]]]), "border") for j in np.flatnonzero(hit)]
+            out += [(str(qk[bi[j]]), str(rn[ri[first[j]]]), "border") for j in np.flatnonzero(hit)]
         if not out:
             return empty
         return pd.DataFrame(out, columns=["src", "dst", "kind"])
@@ -231,37 +230,90 @@ def _link_tile(key: str, vec: str, eps: float):
 
 def connected_labels(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """Smallest node key of each node's component."""
-    found = connected_components(edges)
-    return nodes.join(found, F.col(key) == F.col("node"), "left").select(key, F.coalesce("component", key).alias("label"))
+    found = connected_components(edges).withColumnRenamed("node", "_node")
+    return nodes.join(found, F.col(key) == F.col("_node"), "left").select(key, F.coalesce("component", key).alias("label"))
+
+
+def _cells(points: DataFrame, key: str, vec: str, eps: float) -> DataFrame:
+    """Add ``cell`` (grid places on all components), ``cell_key`` (its smallest key) and ``cell_n`` (its points).
+
+    Two points of a cell are never farther apart than its diagonal, ``eps``.
+    """
+    d = int(scalar(points.agg(F.max(F.size(vec)))) or 1)
+    side = eps / math.sqrt(d) * (1 - 1e-9)
+    at = points.select(key, vec, F.transform(vec, lambda x: F.floor(x / side)).alias("cell"))
+    cells = at.groupBy(F.col("cell").alias("_cell")).agg(F.min(key).alias("cell_key"), F.count(F.lit(1)).alias("cell_n"))
+    return at.join(cells, F.col("cell") == F.col("_cell")).drop("_cell")
+
+
+def _neighbouring_parts(full: DataFrame, key: str, eps: float, block_rows: int) -> DataFrame:
+    """Keys of full cells that lie within ``eps`` of a full cell of another part."""
+    side = 1.0 / math.sqrt(int(scalar(full.agg(F.max(F.size("cell")))) or 1))  # in units of eps
+    cells = full.groupBy("cell_key", "part").agg(F.first("cell").alias("cell"))
+    cells = cells.select("cell_key", "part", F.transform("cell", lambda c: c * F.lit(side)).alias("corner"))
+
+    def meet(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if not (qp.empty or rp.empty):
+            Q, R, qpart, rpart = _matrix(qp, "corner"), _matrix(rp, "corner"), qp["part"].to_numpy(), rp["part"].to_numpy()
+            for q, part, name in zip(Q, qpart, qp["cell_key"]):
+                gap = np.maximum(np.abs(R - q) - side, 0.0)
+                if ((np.sqrt((gap * gap).sum(axis=1)) <= 1 + 1e-6) & (rpart != part)).any():
+                    found.append(name)
+        return pd.DataFrame({"cell_key": pd.Series(found, dtype=object)})
+
+    # Corners of two such cells are at most a diagonal and the gap apart.
+    near = metric_tiles(cells, "cell_key", "corner", ["corner", "part"], meet, "cell_key string", eps=2.0, block_rows=block_rows)
+    return near.distinct()
 
 
 def dbscan(points: DataFrame, key: str, vec: str, eps: float = 0.5, min_samples: int = 50,
            block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Density clusters: (key, is_core, is_noise, dbscan_cluster), noise labelled -1.
 
-    Cluster numbers are dense ranks of each component's smallest core key.
+    A cell with ``min_samples`` points is full: all of them are core and one
+    node of the cluster graph, and none is searched around. Only points outside
+    full cells count their neighbours. Full cells are joined over a few points
+    of each; those near a cell of another cluster are then compared in full.
+    A crowded place so costs time in proportion to its points. Cluster numbers
+    are dense ranks of each component's smallest node.
     """
-    counts = eps_counts(points, key, vec, eps, block_rows)
-    flagged = points.join(counts, key).withColumn("is_core", F.col("n_neighbors") >= min_samples)
-    flagged = checkpoint(flagged.select(key, vec, "is_core"))
-    n_core = scalar(flagged.agg(F.count_if("is_core")))
+    placed = checkpoint(_cells(points, key, vec, eps).withColumn("full", F.col("cell_n") >= min_samples))
+    counts = eps_counts(placed.where("!full"), key, vec, eps, block_rows, refs=placed)
+    node = F.when(F.col("full"), F.col("cell_key")).otherwise(F.col(key))
+    flagged = placed.join(counts, key, "left").select(
+        key, vec, "cell", "cell_key", "full", node.alias("node"), (F.col("full") | (F.col("n_neighbors") >= min_samples)).alias("is_core")
+    )
+    flagged = checkpoint(flagged.withColumn("part", F.col(key)))
+    n_core, n_full = flagged.agg(F.count_if("is_core"), F.count_if("full")).first()
     if not n_core:
         return flagged.select(
             key, "is_core", F.lit(True).alias("is_noise"), F.lit(-1).cast("int").alias("dbscan_cluster")
         )
-    link_schema = "src string, dst string, kind string"
-    links = checkpoint(
-        eps_tiles(flagged, key, vec, [vec, "is_core"], eps, _link_tile(key, vec, eps), link_schema, block_rows)
-    )
-    cores = flagged.where("is_core").select(key)
-    labels = checkpoint(connected_labels(cores, links.where(F.col("kind") == "core"), key))
-    border = links.where(F.col("kind") == "border").join(
-        labels.withColumnRenamed(key, "dst"), "dst"
-    ).groupBy(F.col("src").alias(key)).agg(F.min("label").alias("label"))
-    all_labels = labels.unionByName(border)
+    link, link_schema = _link_tile(key, vec, eps), "src string, dst string, kind string"
+    cols = [vec, "is_core", "node", "part"]
+
+    def links(queries: DataFrame, refs: DataFrame) -> DataFrame:
+        return saved(metric_tiles(queries, key, vec, cols, link, link_schema, refs, eps=eps, block_rows=block_rows), "density_links")
+
+    found = links(flagged.where("!full"), flagged.where("is_core"))
+    if n_full:
+        place = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64(key), key))
+        few = flagged.where("full").withColumn("_k", place).where(F.col("_k") <= CELL_SAMPLE).drop("_k")
+        found = found.unionByName(links(few, few))
+        parts = connected_labels(flagged.where("full").select("node").distinct(), found.where("kind = 'core'"), "node")
+        full = checkpoint(flagged.where("full").drop("part").join(parts.withColumnRenamed("label", "part"), "node"))
+        rest = checkpoint(full.join(_neighbouring_parts(full, key, eps, block_rows), "cell_key", "left_semi"))
+        if not rest.isEmpty():
+            found = found.unionByName(links(rest, rest))
+    nodes = flagged.where("is_core").select("node").distinct()
+    labels = checkpoint(connected_labels(nodes, found.where("kind = 'core'"), "node"))
+    border = found.where("kind = 'border'").join(labels.withColumnRenamed("node", "dst"), "dst")
+    border = border.groupBy(F.col("src").alias("node")).agg(F.min("label").alias("label"))
     roots = labels.select("label").distinct()
     ids = global_row_number(roots, [F.col("label")], "_n").select("label", (F.col("_n") - 1).alias("dbscan_cluster"))
-    out = flagged.join(all_labels, key, "left").join(bounded_broadcast(ids, MAX_BROADCAST_CLUSTERS, "clusters"), "label", "left")
+    numbered = labels.unionByName(border).join(bounded_broadcast(ids, MAX_BROADCAST_CLUSTERS, "clusters"), "label")
+    out = flagged.join(numbered, "node", "left")
     return out.select(
         key,
         "is_core",
@@ -298,60 +350,27 @@ def _top_k(cand: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def knn(points: DataFrame, key: str, vec: str, k: int, refs: DataFrame | None = None,
-        include_self: bool = False, radius: float | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+        include_self: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` nearest references of every point: (key, nbr, dist, nbr_rank).
 
     Ties at equal distance go to the smaller reference key. Each tile keeps
-    only its own k best per query; a per-point top-k window merges them.
-
-    The search looks at grid cells adjacent to the point's own (cell width
-    ``radius``). A point whose k-th candidate lies within ``radius`` is done,
-    since anything outside those cells is farther away; the others are
-    searched again with a wider radius. Without a radius all references are
-    compared, which suits bounded samples.
+    only its own k best per query; a per-point top-k window merges them. Of
+    references with equal vectors only the smallest keys can be neighbours, so
+    the others are left out however many they are.
     """
     fn = _knn_tile(key, vec, k, include_self)
-    schema = f"{key} string, nbr string, dist double"
-    if radius is None:
-        return _top_k(tiles(points, key, [vec], fn, schema, refs=refs, block_rows=block_rows), key, k)
-    others = points if refs is None else refs
-    k_found = min(k, others.count() - (0 if include_self else 1))
-    done, rest = [], points
-    while True:
-        near = checkpoint(
-            _top_k(eps_tiles(rest, key, vec, [vec], radius, fn, schema, block_rows=block_rows, refs=others), key, k)
-        )
-        full = near.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_kd"))
-        full = full.where((F.col("_n") >= k_found) & (F.col("_kd") <= F.lit(radius))).select(key)
-        done.append(near.join(full, key))
-        rest = checkpoint(rest.join(full, key, "left_anti"))
-        if k_found < 1 or rest.isEmpty():
-            return reduce(DataFrame.unionByName, done)
-        radius *= WIDEN
-
-
-def suggest_radius(points: DataFrame, key: str, vec: str, k: int, refs: DataFrame | None = None,
-                   sample: int = 1000, seed: int = 42) -> float:
-    """A search radius for ``knn``: the 90th percentile k-th neighbour distance in a sample.
-
-    A sample is sparser than the full data, so its neighbour distances err
-    large and most points then resolve within their adjacent grid cells. The
-    radius only affects speed: ``knn`` is exact for any radius.
-    """
-    refs = points if refs is None else refs
-    h = F.xxhash64(F.col(key), F.lit(seed))
-    qs = points.orderBy(h, F.col(key)).limit(sample)
-    rs = refs.orderBy(h, F.col(key)).limit(sample)
-    nb = knn(qs, key, vec, k, refs=rs, include_self=refs is not points)
-    kd = nb.groupBy(key).agg(F.max("dist").alias("kd"))
-    r = kd.agg(F.percentile("kd", F.lit(0.9)), F.max("kd")).first()
-    return float(r[0] or r[1] or 1.0)
+    wanted = k if include_self else k + 1  # the point itself may be among the nearest
+    copy = F.row_number().over(Window.partitionBy(vec).orderBy(key))
+    others = (points if refs is None else refs).select(key, vec).withColumn("_copy", copy)
+    others = checkpoint(others.where(F.col("_copy") <= wanted).drop("_copy"))
+    near = metric_tiles(points, key, vec, [vec], fn, f"{key} string, nbr string, dist double", others, k=wanted, block_rows=block_rows)
+    return _top_k(near, key, k)
 
 
-def local_outlier_factor(points: DataFrame, key: str, vec: str, k: int = 20, radius: float | None = None) -> DataFrame:
+def local_outlier_factor(points: DataFrame, key: str, vec: str, k: int = 20, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """LOF of every point with ``k = min(k, n - 1)`` neighbours: (key, lof); a lone point has 1."""
     k = max(1, min(k, points.count() - 1))
-    nb = checkpoint(knn(points, key, vec, k, radius=radius or suggest_radius(points, key, vec, k)))
+    nb = checkpoint(knn(points, key, vec, k, block_rows=block_rows))
     kdist = nb.groupBy(key).agg(F.max("dist").alias("kdist"))
     reach = nb.join(kdist.withColumnRenamed(key, "nbr").withColumnRenamed("kdist", "nbr_kdist"), "nbr")
     reach = reach.withColumn("reach", F.greatest("nbr_kdist", "dist"))

@@ -31,6 +31,41 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", ki
     return out.withColumn(name, (F.col("_off") + F.col("_pos")).cast(kind)).drop("_pid", "_mid", "_pos", "_off")
 
 
+def exact_percentile(df: DataFrame, col: str, share: float, bins: int = 4096) -> float | None:
+    """The interpolated percentile of a column, as ``percentile`` gives it, without gathering its values.
+
+    Each pass counts the values of ``bins`` equal ranges and goes on with the
+    range that holds the wanted rank, until it holds a single value. A task
+    sends on one row per range, so no task ever holds the column. Nulls don't
+    count; there must be no NaN.
+    """
+    values = df.select(F.col(col).cast("double").alias("x")).where("x is not null")
+    low, high, n = values.agg(F.min("x"), F.max("x"), F.count("x")).first()
+    if not n:
+        return None
+    rank = share * (n - 1)
+    first, part = int(rank), rank - int(rank)
+    below = 0  # values under the range
+    upper = None  # the value after the wanted one, once they are apart
+    while low < high:
+        place = F.least(F.floor((F.col("x") - F.lit(low)) / F.lit(high - low) * bins), F.lit(bins - 1))
+        ranges = (
+            values.where(F.col("x").between(low, high)).groupBy(place.alias("place"))
+            .agg(F.count("x").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).orderBy("place").collect()
+        )
+        for i, r in enumerate(ranges):
+            if below + r["n"] > first:
+                break
+            below += r["n"]
+        if below + r["n"] == first + 1:  # the wanted value is the last of its range
+            if i + 1 < len(ranges):
+                upper = ranges[i + 1]["low"]
+            low = high = r["high"]
+        else:
+            low, high = r["low"], r["high"]
+    return low if upper is None else low + part * (upper - low)
+
+
 def minmax(df: DataFrame, col: str, out: str = "anomaly_score") -> DataFrame:
     """(x - min) / (max - min + 1e-9) over the whole batch (two scalars)."""
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
