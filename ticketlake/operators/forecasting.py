@@ -61,30 +61,33 @@ def predict_boosted(
     out: str = "prediction",
     incomplete: str = "fill_zero",
 ) -> DataFrame:
-    """Score ``df`` with the model of its key.
+    """Score ``df`` with the model of its key; rows stay in their tasks, whatever the share of one key.
 
     ``incomplete`` decides rows with a null feature: ``fill_zero`` reads the
     nulls as 0, ``predict_zero`` predicts 0 for the row.
     """
     schema = StructType(df.schema.fields + [_double_field(out)])
-    models = fresh(models.withColumnRenamed("key", key))
-    df = fresh(df)
-
-    def score(mpdf: pd.DataFrame, xpdf: pd.DataFrame) -> pd.DataFrame:
-        if xpdf.empty:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
-        ens = boosting.Ensemble.from_records(mpdf.to_dict("records")) if not mpdf.empty else boosting.Ensemble(0.0)
-        X = xpdf[features].astype(np.float64)
-        missing = X.isna().any(axis=1).to_numpy()
-        pred = ens.predict(X.fillna(0.0).to_numpy())
-        if incomplete == "predict_zero":
-            pred = np.where(missing, 0.0, pred)
-        xpdf = xpdf.copy()
-        xpdf[out] = pred
-        return xpdf
+    by_key: dict[str, list[dict]] = {}
+    for tree in models.collect():  # a bounded model for each game or series
+        by_key.setdefault(tree["key"], []).append(tree.asDict(recursive=True))
+    shared = df.sparkSession.sparkContext.broadcast(by_key)
+
+    def score(batches):
+        ensembles = {}
+        for xpdf in batches:
+            for k, rows in xpdf.groupby(key):
+                if k not in ensembles:
+                    trees = shared.value.get(k)
+                    ensembles[k] = boosting.Ensemble.from_records(trees) if trees else boosting.Ensemble(0.0)
+                X = rows[features].astype(np.float64)
+                missing = X.isna().any(axis=1).to_numpy()
+                pred = ensembles[k].predict(X.fillna(0.0).to_numpy())
+                if incomplete == "predict_zero":
+                    pred = np.where(missing, 0.0, pred)
+                yield rows.assign(**{out: pred})
 
     ship_package(df.sparkSession)
-    return models.groupBy(key).cogroup(df.groupBy(key)).applyInPandas(score, schema)
+    return df.mapInPandas(score, schema)
 
 
 def _double_field(name: str):

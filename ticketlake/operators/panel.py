@@ -120,6 +120,45 @@ def current_location_shares(panel_idx: DataFrame, window: int = DEFAULT_WINDOW,
     return means.select(LOC, "mean_recent", (F.col("mean_recent") / F.lit(total)).alias("share"))
 
 
+def shares_by_origin(panel_idx: DataFrame, first: int, last: int, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """(location_id, origin, share): the current shares as they stood after each week from ``first`` to ``last``.
+
+    Every week's sums of a location are handed on to the ``window`` origins
+    that count it as recent, so no origin sees a later week.
+    """
+    weekly = panel_idx.where(F.col("week_index").between(first - window + 1, last)).groupBy(LOC, "week_index").agg(
+        F.sum(AMOUNT).alias("s"), F.count(AMOUNT).alias("n")
+    )
+    week = F.col("week_index")
+    origins = F.sequence(F.greatest(week, F.lit(first)), F.least(week + (window - 1), F.lit(last)))
+    means = weekly.where("n > 0").select(LOC, F.explode(origins).alias("origin"), "s", "n").groupBy(LOC, "origin").agg(
+        (F.sum("s") / F.sum("n")).alias("mean_recent")
+    )
+    totals = means.groupBy("origin").agg(F.sum("mean_recent").alias("total"))
+    return means.join(totals, "origin").select(LOC, "origin", safe_div("mean_recent", "total").alias("share"))
+
+
+def par_outcomes(panel_idx: DataFrame, shares: DataFrame, forecasts: DataFrame, horizon: int,
+                 safety: float = SAFETY_FACTOR) -> DataFrame:
+    """Stock-out and overstock rates by horizon of par levels set ``horizon_weeks`` before each week.
+
+    ``forecasts`` holds a system forecast for every (origin, horizon_weeks).
+    """
+    sold = panel_idx.where(F.col(AMOUNT).isNotNull()).select(
+        LOC, F.col(AMOUNT).alias("amount"), "week_index", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_weeks")
+    )
+    sold = sold.withColumn("origin", F.col("week_index") - F.col("horizon_weeks"))
+    # One forecast for each origin and horizon, so this also drops origins outside the backtest.
+    asked = sold.join(bounded_broadcast(forecasts, MAX_WEEKS, "forecasts"), ["origin", "horizon_weeks"])
+    par = F.lit(safety) * F.coalesce("share", F.lit(0.0)) * F.col("predicted_system_sales")
+    compared = asked.join(shares, [LOC, "origin"], "left").select("horizon_weeks", "amount", par.alias("par_level"))
+    return compared.groupBy("horizon_weeks").agg(
+        F.count(F.lit(1)).alias("n_location_weeks"),
+        F.round(F.count_if(F.col("amount") > F.col("par_level")) / F.count(F.lit(1)), 4).alias("stock_out_rate"),
+        F.round(safe_div(F.sum(F.greatest(F.col("par_level") - F.col("amount"), F.lit(0.0))), F.sum("amount")), 4).alias("overstock_rate"),
+    )
+
+
 def trailing_system_mean(system: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Per week, the mean system sales of the up to ``window`` weeks before it.
 

@@ -2,8 +2,8 @@
 cross-validated model comparison and what-if scenarios.
 
 Fitted models are written to the model store and read back before scoring,
-so every scoring step runs from the saved artifact. Within one Spark
-application a fitted model is reused by later jobs on the same data folder.
+so every scoring step runs from the saved artifact. Later jobs on the same
+files, in this application or another, find it in the model catalogue.
 """
 
 from __future__ import annotations
@@ -24,27 +24,30 @@ from ticketlake.operators import requests as RQ
 from ticketlake.operators.ranking import global_row_number
 from ticketlake.plans.allocation import HORIZON, TEST_WEEKS, PanelContext
 from ticketlake.plans.draws import SERIES_SQL, draw_series, valid_forecast_requests
-from ticketlake.session import fingerprint, new_run_id, ship_package, table_path
-from ticketlake.sources.sinks import load_model_table, record_run_metrics, save_model_table
+from ticketlake.session import checkpoint, new_run_id, ship_package, table_path
+from ticketlake.sources import catalogue
+from ticketlake.sources.sinks import load_model_table, record_run_metrics
 from ticketlake.sources.tables import read_table, table_file
 
 SYSTEM_KEY = "series"
-_SAVED: dict[tuple, str] = {}
+SYSTEM_MODEL = "location-system-forecast"
+PROBE_ROWS = 50
 
 
-def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
-    """Saved models are reused for the very files that they were fitted on."""
-    table = {"system_forecaster": "location_weekly_sales", "draw_forecasters": "draw_sheets"}[name]
-    return (spark.sparkContext.applicationId, data_dir, *fingerprint(spark, table_file(data_dir, table)), name)
+def draw_model_name(game: str) -> str:
+    """Name of a game's forecaster in the model catalogue."""
+    return "forecast-" + game.lower().replace(" ", "-")
 
 
-def _saved(spark: SparkSession, data_dir: str, name: str):
-    return _SAVED.get(_key(spark, data_dir, name))
-
-
-def _remember(spark: SparkSession, data_dir: str, name: str, path: str) -> str:
-    _SAVED[_key(spark, data_dir, name)] = path
-    return path
+def save_forecasters(spark: SparkSession, name: str, models: DataFrame, frames: DataFrame, key: str, features: list[str]) -> str:
+    """Write fitted models with some rows of ``frames`` and what they predict for them, which a later load can repeat."""
+    root = table_path(spark, f"models/{name}", new_run_id())
+    models = checkpoint(models)
+    models.write.parquet(f"{root}/models")
+    few = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(*features)))
+    probe = frames.select(key, *features).withColumn("_n", few).where(F.col("_n") <= PROBE_ROWS)
+    FC.predict_boosted(models, probe, key, features, "expected").select(key, "_n", *features, "expected").write.parquet(f"{root}/probe")
+    return root
 
 
 def _params_row(spark: SparkSession, p: boosting.BoostParams) -> DataFrame:
@@ -71,13 +74,15 @@ def system_frames(ctx: PanelContext) -> DataFrame:
 
 def system_model(spark: SparkSession, data_dir: str, ctx: PanelContext | None = None) -> str:
     """Path of the saved system forecaster, fitting it on the train weeks if needed."""
-    path = _saved(spark, data_dir, "system_forecaster")
-    if path:
-        return path
-    ctx = ctx or PanelContext(spark, data_dir)
-    train = system_frames(ctx).where(F.col("split") == "train").dropna(subset=P.SYSTEM_FEATURES)
-    models = FC.fit_boosted(train, SYSTEM_KEY, P.SYSTEM_FEATURES, "system_sales", boosting.SYSTEM)
-    return _remember(spark, data_dir, "system_forecaster", save_model_table(spark, "system_forecaster", models))
+    trained_on = catalogue.source_version(spark, table_file(data_dir, "location_weekly_sales"))
+    root = catalogue.latest_path(spark, SYSTEM_MODEL, trained_on)
+    if root is None:
+        ctx = ctx or PanelContext(spark, data_dir)
+        train = system_frames(ctx).where(F.col("split") == "train").dropna(subset=P.SYSTEM_FEATURES)
+        models = FC.fit_boosted(train, SYSTEM_KEY, P.SYSTEM_FEATURES, "system_sales", boosting.SYSTEM)
+        root = save_forecasters(spark, "system_forecaster", models, train, SYSTEM_KEY, P.SYSTEM_FEATURES)
+        catalogue.register(spark, {SYSTEM_MODEL: "system"}, root, trained_on)
+    return f"{root}/models"
 
 
 def _fit_quality(pred: DataFrame, keys: list[str]) -> list:
@@ -144,19 +149,18 @@ def _system_step_features(history: list[float], fiscal_week: int) -> list[float]
     return [0.0 if v is None else float(v) for v in vals]
 
 
-def recursive_forecast(models: DataFrame, system: DataFrame, horizon: int) -> DataFrame:
-    """Predict ``horizon`` weeks ahead, feeding each prediction back as history.
+def recursive_forecast(models: DataFrame, system: DataFrame, horizon: int, by: str | None = None) -> DataFrame:
+    """Predict ``horizon`` weeks ahead, feeding each prediction back as history: (step, predicted_system_sales).
 
-    Runs in one grouped task per series: the state is the series' own weekly
-    totals, whose length is bounded by the calendar.
+    Each value of ``by`` is a history of its own. A history is the weekly
+    totals of a series, whose length is bounded by the calendar.
     """
-    hist = FC.fresh(system.withColumn(SYSTEM_KEY, F.lit("system")).select(SYSTEM_KEY, "week_index", P.WEEK, "system_sales"))
-    models = FC.fresh(models.withColumnRenamed("key", SYSTEM_KEY))
+    group = by or SYSTEM_KEY
+    histories = system.withColumn(SYSTEM_KEY, F.lit(0)).select(F.col(group).cast("int").alias(group), "week_index", P.WEEK, "system_sales")
+    trees = [row.asDict(recursive=True) for row in models.collect()]  # one model
 
-    def roll(mpdf: pd.DataFrame, hpdf: pd.DataFrame) -> pd.DataFrame:
-        if hpdf.empty:
-            return pd.DataFrame(columns=[SYSTEM_KEY, "step", "predicted_system_sales"])
-        ens = boosting.Ensemble.from_records(mpdf.to_dict("records"))
+    def roll(hpdf: pd.DataFrame) -> pd.DataFrame:
+        ens = boosting.Ensemble.from_records(trees)
         hpdf = hpdf.sort_values("week_index")
         x = hpdf["system_sales"].astype(float).tolist()
         fw0 = min(int(hpdf[P.WEEK].iloc[-1]), 52)
@@ -167,12 +171,36 @@ def recursive_forecast(models: DataFrame, system: DataFrame, horizon: int) -> Da
             preds.append(y)
             x.append(y)
         return pd.DataFrame(
-            {SYSTEM_KEY: hpdf[SYSTEM_KEY].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32), "predicted_system_sales": preds}
+            {group: hpdf[group].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32), "predicted_system_sales": preds}
         )
 
-    schema = f"{SYSTEM_KEY} string, step int, predicted_system_sales double"
     ship_package(system.sparkSession)
-    return models.groupBy(SYSTEM_KEY).cogroup(hist.groupBy(SYSTEM_KEY)).applyInPandas(roll, schema)
+    found = histories.groupBy(group).applyInPandas(roll, f"{group} int, step int, predicted_system_sales double")
+    return found if by else found.drop(group)
+
+
+def horizon_par_backtest(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Test the par levels that allocation requests get, one to ``horizon`` weeks ahead.
+
+    Every week from the last train week on is an origin. Its shares and its
+    forecasts come from the weeks up to it alone.
+    """
+    ctx = PanelContext(spark, data_dir)
+    last = ctx.last_week
+    first = max(last - TEST_WEEKS, 0)
+    models = load_model_table(spark, system_model(spark, data_dir, ctx))
+    week = F.col("week_index")
+    known = ctx.system.withColumn("origin", F.explode(F.sequence(F.greatest(week, F.lit(first)), F.lit(last))))
+    steps = recursive_forecast(models, known, horizon, by="origin").withColumnRenamed("step", "horizon_weeks")
+    steps = checkpoint(steps.where(F.col("origin") + F.col("horizon_weeks") <= last))
+    outcomes = P.par_outcomes(ctx.panel, P.shares_by_origin(ctx.panel, first, last), steps, horizon)
+    actual = ctx.system.select("week_index", "system_sales")
+    met = steps.withColumn("week_index", F.col("origin") + F.col("horizon_weeks")).join(actual, "week_index")
+    error = F.try_divide(F.abs(F.col("system_sales") - F.col("predicted_system_sales")), F.abs("system_sales"))
+    result = outcomes.join(met.groupBy("horizon_weeks").agg(F.round(F.avg(error), 4).alias("system_mape")), "horizon_weeks")
+    result = checkpoint(result.select(F.col("horizon_weeks").cast("int").alias("horizon_weeks"), *result.columns[1:]))
+    record_run_metrics(spark, "horizon-par-backtest", result, keys=["horizon_weeks"])
+    return result
 
 
 def recursive_system_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
@@ -239,12 +267,17 @@ def _holdout_frames(spark: SparkSession, data_dir: str):
 
 def draw_models(spark: SparkSession, data_dir: str) -> str:
     """Path of the saved per-game production forecasters, fitting them if needed."""
-    path = _saved(spark, data_dir, "draw_forecasters")
-    if path:
-        return path
-    _, train, _ = _holdout_frames(spark, data_dir)
-    models = FC.fit_boosted(D.complete_rows(train), D.SERIES, D.DRAW_FEATURES, "draw_sales", boosting.PRODUCTION)
-    return _remember(spark, data_dir, "draw_forecasters", save_model_table(spark, "draw_forecasters", models))
+    trained_on = catalogue.source_version(spark, table_file(data_dir, "draw_sheets"))
+    games = [r[0] for r in draw_series(spark, data_dir).select(D.SERIES).distinct().collect()]  # the known games
+    paths = {catalogue.latest_path(spark, draw_model_name(game), trained_on) for game in games}
+    if len(paths) != 1 or None in paths:
+        _, train, _ = _holdout_frames(spark, data_dir)
+        train = D.complete_rows(train)
+        models = FC.fit_boosted(train, D.SERIES, D.DRAW_FEATURES, "draw_sales", boosting.PRODUCTION)
+        root = save_forecasters(spark, "draw_forecasters", models, train, D.SERIES, D.DRAW_FEATURES)
+        catalogue.register(spark, {draw_model_name(game): game for game in games}, root, trained_on)
+        paths = {root}
+    return f"{paths.pop()}/models"
 
 
 def train_draw_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Model persistence check: save every fitted model with its scaler and
-threshold, reload it, and score the same rows with both copies."""
+"""Saved models: a round trip of every kind, and the latest versions that another application can load."""
 
 from __future__ import annotations
 
@@ -16,6 +15,7 @@ from ticketlake.plans import forecasting as FP
 from ticketlake.plans import segmentation as SP
 from ticketlake.plans.allocation import PanelContext
 from ticketlake.session import checkpoint
+from ticketlake.sources import catalogue
 from ticketlake.sources.sinks import load_model_table, save_model_table
 
 
@@ -55,7 +55,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     pctx = SP._context(spark, data_dir)
     km, segs = SP._kmeans(spark, data_dir)
     names = SG.name_segments(pctx.profiles, segs, "player_id")
-    scaler2, km2, names2 = SP.load_segmentation(spark, SP.save_segmentation(spark, pctx.scaler, km, names))
+    scaler2, km2, names2 = SP.load_segmentation(spark, SP.save_segmentation(spark, pctx.scaler, km, names, pctx.profiles))
     a = SG.assign(km, pctx.scaler.transform(pctx.profiles, "player_id"), "player_id")
     b = SG.assign(km2, scaler2.transform(pctx.profiles, "player_id"), "player_id")
     a = a.withColumn("named", SG.name_column(names))
@@ -64,7 +64,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     prof, scaler, _ = AP._matrix(spark, data_dir)
     forest = AP._forest(spark, data_dir)
-    scaler3, forest3, threshold3 = AP.load_detector(spark, AP.save_detector(spark, scaler, forest))
+    scaler3, forest3, threshold3 = AP.load_detector(spark, AP.save_detector(spark, scaler, forest, prof))
     va = prof.select("location_id", F.array(*scaler.z_columns()).alias("features"))
     vb = prof.select("location_id", F.array(*scaler3.z_columns()).alias("features"))
     a = AN.fixed_scale_scores(va, "location_id", "features", forest, AN.THRESHOLD)
@@ -75,3 +75,43 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     for o in out[1:]:
         result = result.unionByName(o)
     return result
+
+
+def _same(got: DataFrame, probe: DataFrame, keys: list[str]) -> bool:
+    """Whether every probe row gets the very prediction that was written with the model."""
+    rows = probe.select(*keys, "expected").join(got.select(*keys, F.col("expected").alias("_again")), keys, "left")
+    n, same = rows.agg(F.count(F.lit(1)), F.count_if(F.col("expected").eqNullSafe(F.col("_again")))).first()
+    return n > 0 and n == same
+
+
+def loads(spark: SparkSession, name: str, part: str, root: str) -> bool:
+    """Load a catalogued model with all its parts and repeat the predictions that were written with it."""
+    probe = spark.read.parquet(f"{root}/probe")
+    if name == SP.SEGMENT_MODEL:
+        found = SP.assign_saved_segments(spark, root, probe.drop("expected"))
+        return _same(found.withColumnRenamed("segment_name", "expected"), probe, ["player_id"])
+    if name == AP.DETECTOR_MODEL:
+        found = AP.fixed_scores(*AP.load_detector(spark, root), probe.drop("expected"))
+        return _same(found.withColumnRenamed("anomaly_score", "expected"), probe, [AP.KEY])
+    key, features = (FP.SYSTEM_KEY, P.SYSTEM_FEATURES) if name == FP.SYSTEM_MODEL else (D.SERIES, D.DRAW_FEATURES)
+    probe = probe.where(F.col(key) == part)
+    models = load_model_table(spark, f"{root}/models").where(F.col("key") == part)
+    return _same(FC.predict_boosted(models, probe.drop("expected"), key, features, "expected"), probe, [key, "_n"])
+
+
+def loaded_models(spark: SparkSession) -> DataFrame:
+    """(model_name, version, is_loaded) for the latest version of every model in the catalogue, without refitting."""
+    rows = [
+        (r["model_name"], r["version"], loads(spark, r["model_name"], r["part"], r["path"]))
+        for r in catalogue.latest(spark).orderBy("model_name").collect()  # a handful of names
+    ]
+    return spark.createDataFrame(rows, "model_name string, version bigint, is_loaded boolean")
+
+
+def load_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of each model, loaded from the catalogue alone; models not yet fitted on these tables are first."""
+    FP.system_model(spark, data_dir)
+    FP.draw_models(spark, data_dir)
+    SP.kmeans_player_segments(spark, data_dir)
+    AP._detector_path(spark, data_dir)
+    return loaded_models(spark)
