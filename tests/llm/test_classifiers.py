@@ -64,3 +64,12 @@ def test_sample_uses_labels_outside_the_held_out_part_only(spark):
     out = {r.doc_id for r in docs.filter(held_out(F.col("doc_id"))).collect()}
     assert len(used) == len(set(used)) == 100 and not out & set(used) and all(u % 5 for u in used)
     assert [u % 2 for u in used] == sample["label"].to_pylist()
+
+
+def test_sample_is_drawn_from_documents_that_exist(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string")
+    rows = [(i, i % 2) for i in range(40)] + [(i, i % 2) for i in range(1000, 20000)] + [(0, 0)] * 20000
+    labels = spark.createDataFrame(rows, "doc_id long, quality int")
+    sample = quality.labelled_sample(docs, labels, "quality", 8)
+    counts = {c["values"]: c["counts"] for c in sample["label"].value_counts().to_pylist()}
+    assert counts == {0: 8, 1: 8}

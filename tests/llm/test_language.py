@@ -19,14 +19,28 @@ def test_label_chances_equal_the_sum_over_all_paths():
     scores, switch = rng.normal(size=(sum(sizes), n)), rng.normal(size=(n, n))
     model = LanguageChain(["a", "b", "c"], None, None, switch)
     first = np.concatenate([[0], np.cumsum(sizes)])
-    got = model.label_chances(scores, first)
+    got, transitions = model.expectations(scores, first)
+    assert np.allclose(got, model.label_chances(scores, first))
+    expected = np.zeros((n, n))
     for a, b in itertools.pairwise(first):
-        want = np.zeros((b - a, n))
+        want, switched = np.zeros((b - a, n)), np.zeros((n, n))
         for path in itertools.product(range(n), repeat=b - a):
             weight = np.exp(sum(scores[a + t, k] for t, k in enumerate(path)) + sum(switch[i, j] for i, j in itertools.pairwise(path)))
             for t, k in enumerate(path):
                 want[t, k] += weight
+            for i, j in itertools.pairwise(path):
+                switched[i, j] += weight
+        expected += switched / want[0].sum()
         assert np.allclose(got[a:b], want / want.sum(1, keepdims=True), atol=1e-5)
+    assert np.allclose(transitions, expected, atol=1e-5)
+
+
+def test_a_very_long_line_is_read_in_parts():
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.permutation(source.split())) for source in (EN, DE) for _ in range(30)]
+    model = train(pa.array(texts), ["en"] * 30 + ["de"] * 30)
+    best, score = model.predict(pa.array(["", EN * 5000, DE, (DE + EN * 2) * 3000]))
+    assert [model.languages[k] for k in best[1:]] == ["en", "de", "de"] and score[1] > 0.9
 
 
 def test_labels_and_odd_rows(spark):

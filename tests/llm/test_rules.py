@@ -33,7 +33,7 @@ def test_boilerplate(spark):
     rows += [(200 + i, "shared footer of the site", "b") for i in range(5)] + [(300, None, "a"), (0, rows[0][1], "a")]
     df = spark.createDataFrame(rows, "doc_id int, text string, source string")
     got = {r.boilerplate_id: r.boilerplate_words for r in rules.boilerplate_words(df).collect()}
-    assert got == {0: 10} | {i: 5 for i in range(1, 30)} | {100 + i: 5 for i in range(25)}
+    assert got == {i: 5 for i in range(30)} | {100 + i: 5 for i in range(25)}
     assert rules.boilerplate_words(df.limit(0)).count() == 0
 
 

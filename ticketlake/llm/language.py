@@ -6,7 +6,9 @@ itself as a lexicon entry) score each label, and learned transitions say how oft
 switches between languages. Scripts without spaces, such as Chinese, Japanese
 and Thai, are cut into pairs of characters, and overlong words into short pieces;
 each piece takes part like a word. Forward-backward gives each word's label chances
-within its line; a document's language is the one with the highest mean.
+within its line, or within a part of a very long one. A document has the
+language that it opens in if that holds a fair share of its words, and the one
+with the highest mean otherwise.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ AFFIXES = (2, 3, 4)
 RUNS = 6
 TEXTS_PER_LANGUAGE = 400
 CHAIN = 24  # words of a training chain
+LONGEST_CHAIN = 512  # words; the parts of a longer line are chains of their own
 STEPS = 400
 BATCH = 256
 LEARNING_RATE = 0.3
@@ -115,14 +118,17 @@ class LanguageChain:
             out += self.runs[run] / np.float32(RUNS)
         return out
 
-    def label_chances(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Forward-backward over chains ``first[i]:first[i + 1]``; all chains advance together."""
+    def _messages(self, scores: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Forward and backward messages over chains ``first[i]:first[i + 1]``; all chains advance together.
+
+        The forward message of a word includes its own score, the backward one doesn't.
+        """
         gain = np.exp(scores - scores.max(1, keepdims=True))
         step = np.exp(self.switch).astype(np.float32)
         size = np.diff(first)
         order = np.argsort(-size, kind="stable")
         start, active = first[:-1][order], np.searchsorted(-size[order], -np.arange(size.max(initial=0)), "left")
-        forward = np.empty_like(gain)
+        forward, behind = np.empty_like(gain), np.empty_like(gain)
         now = np.ones((len(order), gain.shape[1]), np.float32)
         for t, n in enumerate(active):
             at = start[:n] + t
@@ -133,10 +139,28 @@ class LanguageChain:
         for t in range(len(active) - 1, -1, -1):
             n = active[t]
             at = start[:n] + t
-            forward[at] *= back[:n]
+            behind[at] = back[:n]
             ahead = (back[:n] * gain[at]) @ step.T
             back[:n] = ahead / ahead.sum(1, keepdims=True)
-        return forward / forward.sum(1, keepdims=True)
+        return forward, behind
+
+    def label_chances(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Chance of every label of every word, over all label paths of its chain."""
+        forward, behind = self._messages(scores, first)
+        chances = forward * behind
+        return chances / chances.sum(1, keepdims=True)
+
+    def expectations(self, scores: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chances, and the expected number of transitions between every two labels."""
+        forward, behind = self._messages(scores, first)
+        inner = np.ones(len(scores), bool)
+        inner[first[:-1]] = False  # the words that follow another one of their chain
+        before = forward[:-1][inner[1:]]
+        after = (np.exp(scores - scores.max(1, keepdims=True)) * behind)[1:][inner[1:]]
+        step = np.exp(self.switch)
+        total = ((before @ step) * after).sum(1, keepdims=True)
+        chances = forward * behind
+        return chances / chances.sum(1, keepdims=True), step * ((before / total).T @ after)
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index of the language and mean chance of its label, for every text; texts without words get chance 0."""
@@ -147,6 +171,9 @@ class LanguageChain:
         # A chain ends with its text or line.
         ends = np.searchsorted(found.start, np.flatnonzero(data == 10))
         first = np.unique(np.concatenate([found.first, ends]))
+        more = np.maximum(np.diff(first) - 1, 0) // LONGEST_CHAIN  # cuts inside long lines
+        nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+        first = np.sort(np.concatenate([first, np.repeat(first[:-1], more) + nth * LONGEST_CHAIN]))
         _, pick, which = np.unique(found.hash, return_index=True, return_inverse=True)
         start, end = found.start[pick], found.end[pick]
         scores = self.word_scores(*word_features(data, start, end, found.hash[pick]))
@@ -200,17 +227,13 @@ def train(texts: pa.Array, labels: list[str], seed: int = 5) -> LanguageChain |
         cut = np.where(rng.random(BATCH) < 0.5, rng.integers(1, CHAIN, BATCH), CHAIN)
         word = np.where(step < cut[:, None], chains[0], chains[1]).ravel()
         truth = code[owner[word]]
-        chances = model.label_chances(model.word_scores(columns[word], runs[word]), first)
+        chances, expected = model.expectations(model.word_scores(columns[word], runs[word]), first)
         gap = chances.copy()
         gap[np.arange(len(word)), truth] -= 1
         rate = LEARNING_RATE * (1 - k / STEPS)
         np.subtract.at(model.lexical, columns[word].ravel(), rate * np.repeat(gap, columns.shape[1], 0))
         np.subtract.at(model.runs, runs[word].ravel(), rate * np.repeat(gap, RUNS, 0) / RUNS)
-        # Expected transitions follow from neighbouring chances and the transition scores.
-        chances, truth = chances.reshape(BATCH, CHAIN, n), truth.reshape(BATCH, CHAIN)
-        before, after, gain = chances[:, :-1].reshape(-1, n), chances[:, 1:].reshape(-1, n), np.exp(model.switch)
-        total = ((before @ gain) * after).sum(1, keepdims=True)
-        expected = gain * ((before / total).T @ after)
+        truth = truth.reshape(BATCH, CHAIN)
         seen = np.zeros((n, n))
         np.add.at(seen, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
         model.switch += (rate * (seen - expected) / (BATCH * CHAIN)).astype(np.float32)

@@ -86,17 +86,19 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def host_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """Distinct normalised lines of every document: (host, doc_id, line hash, words of the line and its repeats).
 
-    A line is normalised to its lower-case words; lines without a word are left out.
+    A line is normalised to its lower-case words; lines without a word are left
+    out. Repeated rows of a document hold the same lines at the same places, and
+    count once.
     """
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    line = F.explode(F.split(text, "\n"))
     return (
-        docs.select(F.col(host).cast("string").alias("host"), "doc_id", line.alias("line"))
-        .select("host", "doc_id", _words(F.col("line")).alias("words"))
-        .select("host", "doc_id", F.xxhash64("words").alias("line"), F.size("words").alias("words"))
-        .filter(F.col("words") > 0)
-        .groupBy("host", "doc_id", "line")
-        .agg(F.sum("words").alias("words"))
+        docs.select(F.col(host).cast("string").alias("host"), "doc_id", F.posexplode(F.split(text, "\n")).alias("place", "line"))
+        .select("host", "doc_id", "place", _words(F.col("line")).alias("words"))
+        .select("host", "doc_id", "place", F.xxhash64("words").alias("line"), F.size("words").alias("size"))
+        .filter(F.col("size") > 0)
+        .groupBy("host", "doc_id", "line", "size")
+        .agg(F.count_distinct("place").alias("times"))
+        .select("host", "doc_id", "line", (F.col("size") * F.col("times")).alias("words"))
     )
 
 
