@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm.texts import held_out
+from ticketlake.session import saved
 
 MAX_CHARS = 20_000
 
@@ -29,11 +30,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         .groupBy("sample_id").agg(F.min("label").alias("label"))
     )
     usable = docs.select("doc_id", "text").filter(F.length("text") <= max_chars)
-    order = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("sample_id"), "sample_id"))
-    sample = (
-        usable.select("doc_id").distinct().join(known, F.col("doc_id") == F.col("sample_id"))
-        .withColumn("place", order).filter(F.col("place") <= per_class).select("sample_id", "label")
+    found = saved(usable.select("doc_id").distinct().join(known, F.col("doc_id") == F.col("sample_id")).drop("doc_id"), "labelled_ids")
+    # Hashes are even, so the first rows of a class lie below a cut that follows from its size; only those are sorted.
+    order = F.xxhash64("sample_id")
+    sizes = found.groupBy(F.col("label").alias("class")).agg(F.count("*").alias("size"))
+    near = found.join(F.broadcast(sizes), F.col("label") == F.col("class")).filter(
+        order.cast("double") / 2.0**64 + 0.5 <= (2 * per_class + 100) / F.col("size")
     )
+    place = F.row_number().over(Window.partitionBy("label").orderBy(order, "sample_id"))
+    sample = near.withColumn("place", place).filter(F.col("place") <= per_class).select("sample_id", "label")
     rows = (
         usable.join(F.broadcast(sample), F.col("doc_id") == F.col("sample_id"))  # at most classes x per_class ids
         .dropDuplicates(["doc_id"])
