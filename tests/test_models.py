@@ -91,7 +91,7 @@ def test_kmeans_recovers_blobs_and_centroids_are_member_means(spark):
     truth = np.repeat(np.arange(5), 40)
     pairs = pd.crosstab(truth, seg["kmeans_segment"].to_numpy())
     assert (pairs.gt(0).sum(axis=1) == 1).all()
-    for c, center in enumerate(model.clusterCenters()):
+    for c, center in enumerate(model.centers):
         members = X[seg["kmeans_segment"].to_numpy() == c]
         np.testing.assert_allclose(members.mean(axis=0), center, atol=1e-6)
 
@@ -160,3 +160,16 @@ def test_forecast_scenarios_cover_each_requested_day(spark):
         assert [r.step for r in rows] == list(range(1, req.horizon_days + 1))
         assert [(r.draw_date - last[req.game_name]).days for r in rows] == [r.step for r in rows]
         assert all(np.isfinite(r.predicted_sales) for r in rows)
+
+
+def test_kmeans_keeps_the_best_of_all_starts(spark):
+    # More rows than the warm-up sample would need; each start alone is a plain k-means from the same seeds.
+    rng = np.random.default_rng(9)
+    X = np.vstack([rng.normal(c, 0.8, size=(30, 2)) for c in ((0, 0), (4, 0), (0, 4), (4, 4), (2, 9), (9, 2), (9, 9))])
+    df = spark.createDataFrame([(f"p{i:03d}", x.tolist()) for i, x in enumerate(X)], "player_id string, features array<double>")
+
+    def cost(model):
+        return sum(r.distance**2 for r in SG.assign(model, df, "player_id").collect())
+
+    alone = [cost(SG.fit_kmeans(df, "player_id", k=7, n_starts=1, seed=42 + i)) for i in range(3)]
+    assert cost(SG.fit_kmeans(df, "player_id", k=7, n_starts=12)) <= min(alone) * (1 + 1e-9)

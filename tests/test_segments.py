@@ -66,7 +66,7 @@ def test_segment_reports_follow_from_the_segments(spark):
 def test_new_players_get_saved_segments_whoever_else_is_there(spark):
     d = data_dir(FOLDER)
     ctx, model, names, out = SP._segment_players(spark, d)
-    root = SP.save_segmentation(spark, ctx.scaler, model, names)
+    root = SP.save_segmentation(spark, ctx.scaler, model, names, ctx.profiles)
     everyone = {r.player_id: r for r in SP.assign_saved_segments(spark, root, ctx.profiles).collect()}
     assert {r.player_id: (r.kmeans_segment, r.segment_name) for r in out.collect()} == {
         k: (r.kmeans_segment, r.segment_name) for k, r in everyone.items()}

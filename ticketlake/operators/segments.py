@@ -1,27 +1,28 @@
 """Player segmentation: k-means with restarts, segment naming and summaries.
 
-K-means is MLlib's distributed ``KMeans``. MLlib has no restart parameter, so
-the starts run as concurrent Spark jobs from a thread pool and the fit with
-the lowest within-cluster sum of squares is kept. Naming uses the k cluster
-means (k rows) only.
+All starts of k-means advance together, so one pass over the data serves the
+whole round. They begin where they converge on a bounded sample, which leaves
+few rounds for the full data. Naming uses the k cluster means (k rows) only.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.operators.anomaly import partial_sums
 from ticketlake.session import checkpoint
 
 K = 5
 N_STARTS = 20
 MAX_ITER = 500
 SEED = 42
+SAMPLE_ROWS = 10_000  # rows on which the starts are warmed up
+STILL = 1e-9  # centres that move less have converged
 # Greedy naming order: (profile column, segment name), each cluster used once.
 NAMING_RULES = [
     ("days_since_last_txn", "dormant"),
@@ -32,35 +33,92 @@ NAMING_RULES = [
 DEFAULT_NAME = "casual"
 
 
+@dataclass
+class SegmentModel:
+    """Centroids of the segments, in the space of the standardised vectors."""
+
+    centers: np.ndarray
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = [(i, c.tolist()) for i, c in enumerate(self.centers)]
+        spark.createDataFrame(rows, "segment int, center array<double>").coalesce(1).write.parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> SegmentModel:
+        rows = spark.read.parquet(path).orderBy("segment").collect()  # a row per segment
+        return SegmentModel(np.array([r["center"] for r in rows]))
+
+
+def _round_sums(X: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Cost, member counts and member sums of every start, from starts x k x d centroids."""
+    starts, k, d = centers.shape
+    flat = centers.reshape(-1, d)
+    d2 = ((X * X).sum(1)[:, None] - 2 * X @ flat.T + (flat * flat).sum(1)).reshape(len(X), starts, k)
+    nearest = d2.argmin(2)
+    members = (nearest[:, :, None] == np.arange(k)).astype(np.float64)
+    sums = np.einsum("nsk,nd->skd", members, X, optimize=True)
+    return np.concatenate([np.maximum(d2.min(2), 0).sum(0), members.sum(0).ravel(), sums.ravel()])
+
+
+def _advance(total: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cost of the centroids that ``total`` was summed for, and the means that follow them; empty clusters stay."""
+    starts, k, d = centers.shape
+    counts = total[starts : starts + starts * k].reshape(starts, k, 1)
+    sums = total[starts + starts * k :].reshape(starts, k, d)
+    return total[:starts], np.where(counts > 0, sums / np.maximum(counts, 1), centers)
+
+
+def _spread_start(X: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k rows, each drawn with a chance that grows with the squared distance to those before it (k-means++)."""
+    picked = [X[rng.integers(len(X))]]
+    while len(picked) < k:
+        away = np.min([((X - c) ** 2).sum(1) for c in picked], axis=0)
+        picked.append(X[rng.choice(len(X), p=away / away.sum())] if away.any() else picked[0])
+    return np.array(picked)
+
+
 def fit_kmeans(vectors: DataFrame, key: str, vec: str = "features", k: int = K, n_starts: int = N_STARTS,
-               max_iter: int = MAX_ITER, seed: int = SEED, parallelism: int | None = None) -> KMeansModel:
-    """Best of ``n_starts`` seeded k-means fits by training cost.
+               max_iter: int = MAX_ITER, seed: int = SEED) -> SegmentModel:
+    """Best of ``n_starts`` seeded k-means fits by the within-cluster sum of squares.
 
-    Seeded MLlib fits depend on the row layout, so the vectors are first
-    hash-partitioned by key into ``spark.sql.shuffle.partitions`` partitions
-    and checkpointed; the same input and settings then give the same fit.
+    Every start runs until its centroids rest, or for ``max_iter`` passes over
+    the full data. A pass reads the vectors once for all starts that still move.
     """
-    n_parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    data = checkpoint(vectors.select(key, array_to_vector(vec).alias("fv")).repartition(n_parts, key))
+    data = checkpoint(vectors.select(key, vec))
+    rows = data.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(SAMPLE_ROWS).select(vec).collect()
+    sample = np.array([r[0] for r in rows], np.float64)
+    if not len(sample):
+        raise ValueError("k-means needs at least one row")
+    centers = np.stack([_spread_start(sample, k, np.random.default_rng(seed + i)) for i in range(n_starts)])
+    for _ in range(max_iter):
+        before = centers
+        centers = _advance(_round_sums(sample, centers), centers)[1]
+        if np.abs(centers - before).max() <= STILL:
+            break
+    cost, moving = np.full(n_starts, np.inf), np.arange(n_starts)
+    for _ in range(max_iter):
+        now = centers[moving]
+        width = len(now) * (1 + k + k * now.shape[2])
+        total = partial_sums(data, lambda pdf: _round_sums(np.stack(pdf[vec].to_numpy()).astype(np.float64), now), width)
+        cost[moving], centers[moving] = _advance(total, now)
+        moving = moving[np.abs(centers[moving] - now).max(axis=(1, 2)) > STILL]
+        if not len(moving):
+            break
+    return SegmentModel(centers[cost.argmin()])
 
-    def one(i: int) -> KMeansModel:
-        km = KMeans(k=k, maxIter=max_iter, seed=seed + i, featuresCol="fv", predictionCol="kmeans_segment")
-        return km.fit(data)
 
-    threads = parallelism or max(1, min(n_starts, vectors.sparkSession.sparkContext.defaultParallelism // 2))
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        models = list(pool.map(one, range(n_starts)))
-    return min(models, key=lambda m: m.summary.trainingCost)
+def assign(model: SegmentModel, vectors: DataFrame, key: str, vec: str = "features") -> DataFrame:
+    """(key, kmeans_segment, distance) to the nearest final centroid."""
 
+    def squared(center: np.ndarray) -> Column:
+        centre = F.array(*[F.lit(float(x)) for x in center])
+        return F.aggregate(F.zip_with(vec, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
 
-def assign(model: KMeansModel, vectors: DataFrame, key: str, vec: str = "features") -> DataFrame:
-    """(key, kmeans_segment, distance) to the nearest final centroid."""
-    centers = [c.tolist() for c in model.clusterCenters()]
-    lit_centers = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
-    pred = model.transform(vectors.select(key, vec, array_to_vector(vec).alias("fv")))
-    center = F.element_at(lit_centers, F.col("kmeans_segment") + 1)
-    sq = F.aggregate(F.zip_with(F.col(vec), center, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
-    return pred.select(key, F.col("kmeans_segment").cast("int").alias("kmeans_segment"), F.sqrt(sq).alias("distance"))
+    away = vectors.select(key, F.array(*[squared(c) for c in model.centers]).alias("_d"))
+    nearest = F.array_min("_d")
+    return away.select(
+        key, (F.array_position("_d", nearest) - 1).cast("int").alias("kmeans_segment"), F.sqrt(nearest).alias("distance")
+    )
 
 
 def name_segments(profiles: DataFrame, segments: DataFrame, key: str) -> dict[int, str]:
@@ -85,7 +143,7 @@ def name_segments(profiles: DataFrame, segments: DataFrame, key: str) -> dict[in
     return names
 
 
-def name_column(names: dict[int, str]) -> F.Column:
+def name_column(names: dict[int, str]) -> Column:
     items = []
     for c, n in sorted(names.items()):
         items += [F.lit(int(c)), F.lit(n)]
