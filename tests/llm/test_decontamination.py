@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 import ticketlake.llm.decontamination as dc
 
@@ -60,3 +61,26 @@ def test_leaks(spark, monkeypatch):
         assert sorted(((r.doc_id, r.item_id) for r in dc.find_leaks(df, benchmark).collect()), key=repr) == want
     assert sorted(r.doc_id or 0 for r in dc.keep_clean_documents(df, benchmark).collect()) == [0, 3, 4, 5, 6]
     assert dc.find_leaks(df.limit(0), benchmark).count() == dc.find_leaks(df, benchmark.limit(0)).count() == 0
+
+
+def test_common_instructions_bring_no_pairs_together():
+    rng = random.Random(9)
+
+    def prose(n):
+        return ["".join(rng.choice("abcdefghijk") for _ in range(4)) for _ in range(n)]
+
+    opening = prose(20)
+    own = [prose(rng.choice([6, 12, 30])) for _ in range(60)]  # the opening covers 77, 62 and 40 % of an item
+    items = [" ".join(opening + o) for o in own] + [" ".join(opening + own[2])]
+    docs = [" ".join(prose(30) + opening[:9] + prose(30)) for _ in range(10)]
+    docs += [" ".join(prose(5) + o[len(o) // 3 :] + prose(4) + opening[5:]) for o in own[:15]] + [" ".join(opening)]
+    block = dc.BenchmarkBlock.build(pa.table({"item_id": range(len(items)), "text": items}))
+
+    def leaks(text, item):
+        mine, test = (dc.words(pa.array([t])).hash for t in (text, item))
+        return sum(n for _, _, n in dc.tile(mine, test)) >= dc.MIN_COVERAGE * len(test)
+
+    found = {(i, item_id) for i, item, _ in block.candidates(pa.array(docs)) for item_id in block.ids[item]}
+    want = {(i, k) for i, d in enumerate(docs) for k, t in enumerate(items) if leaks(d, t)}
+    assert want and want <= found and len(found) < 1.2 * len(want)
+    assert not any(i < 10 for i, _ in found)

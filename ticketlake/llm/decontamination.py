@@ -6,6 +6,10 @@ running Karp-Rabin hashes and marked on both sides, again and again, until no
 run of five is left. The marked runs are tiles; they may lie in any order, so
 a reordered passage is found as well. A document leaks an item if its tiles
 cover enough of the item's words.
+
+Benchmarks repeat their instructions in every item. A seed that many items hold
+does not bring a document and an item together, unless such seeds alone could
+cover enough of the item: otherwise a leak must share a rarer seed too.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from ticketlake.session import saved, ship_package
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.6
+COMMON_ITEMS = 16  # a seed of more different items than this is a common one
 BLOCK_BYTES = 16 << 20
 LEAKS = "doc_id long, item_id long, coverage double, tiles array<struct<doc_word:int,item_word:int,words:int>>"
 _TILES = pa.list_(pa.struct([("doc_word", pa.int32()), ("item_word", pa.int32()), ("words", pa.int32())]))
@@ -82,28 +87,50 @@ def tile(document: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) -> lis
     return tiles
 
 
+def _covered(owner: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Words that each seed adds to those of its forerunner in the same item; seeds come sorted by item and place."""
+    gain = np.full(len(owner), SEED_WORDS)
+    same = owner[1:] == owner[:-1]
+    gain[1:][same] = np.minimum(np.diff(place)[same], SEED_WORDS)
+    return gain
+
+
 @dataclass
 class BenchmarkBlock:
-    """Some benchmark items and an index of their seeds."""
+    """Some benchmark items, equal texts as one, and an index of the seeds that lead to them."""
 
-    ids: list[int | None]
+    ids: list[list[int | None]]
     words: list[np.ndarray]
+    all_seeds: list[np.ndarray]
+    common: np.ndarray  # words of each item that seeds outside the index may cover
     seeds: np.ndarray  # sorted
     owner: np.ndarray  # item of each seed
     place: np.ndarray  # its first word there
 
     @classmethod
     def build(cls, table: pa.Table) -> BenchmarkBlock:
-        column = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
-        found = words(column)
+        same: dict[str, list[int | None]] = {}
+        for item_id, text in zip(table["item_id"].to_pylist(), table["text"].to_pylist()):
+            same.setdefault(text, []).append(item_id)
+        found = words(pa.array(list(same), pa.string()))
         seeds, first = shingles(found, SEED_WORDS)
         long = np.diff(found.first) >= SEED_WORDS
         owner = np.repeat(np.arange(len(long)), np.diff(first))
         place = np.arange(len(seeds)) - np.repeat(first[:-1], np.diff(first))
-        order = np.argsort(seeds, kind="stable")
-        order = order[long[owner[order]]]
-        parts = [found.hash[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
-        return cls(table["item_id"].to_pylist(), parts, seeds[order], owner[order], place[order])
+
+        distinct, code = np.unique(seeds, return_inverse=True)
+        holders = np.bincount(np.unique(np.stack([code, owner], 1), axis=0)[:, 0], minlength=len(distinct))
+        often = holders[code] > COMMON_ITEMS
+        common = np.bincount(owner[often], _covered(owner[often], place[often]), len(long)).astype(np.int64)
+        common[common >= MIN_COVERAGE * np.diff(found.first)] = 0  # common seeds may be enough, so they stay in the index
+        indexed = np.flatnonzero(long[owner] & ~(often & (common[owner] > 0)))
+        order = indexed[np.argsort(seeds[indexed], kind="stable")]
+        return cls(
+            list(same.values()),
+            [found.hash[a:b] for a, b in zip(found.first[:-1], found.first[1:])],
+            [seeds[a:b] for a, b in zip(first[:-1], first[1:])],
+            common, seeds[order], owner[order], place[order],
+        )
 
     def candidates(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
         """(text, item, words of the text) for items whose shared seeds could cover enough of them."""
@@ -123,12 +150,15 @@ class BenchmarkBlock:
         triple = np.unique(triple, axis=0)
         if not len(triple):
             return
-        new = np.any(triple[1:, :2] != triple[:-1, :2], axis=1)
-        gain = np.full(len(triple), SEED_WORDS)
-        gain[1:] = np.where(new, SEED_WORDS, np.minimum(triple[1:, 2] - triple[:-1, 2], SEED_WORDS))
-        heads = np.concatenate([[0], np.flatnonzero(new) + 1])
-        for (i, item, _), most in zip(triple[heads].tolist(), np.add.reduceat(gain, heads)):
-            if most >= MIN_COVERAGE * len(self.words[item]):
+        pair = np.concatenate([[0], np.cumsum(np.any(triple[1:, :2] != triple[:-1, :2], axis=1))])
+        most = np.bincount(pair, _covered(pair, triple[:, 2]))
+        heads = np.searchsorted(pair, np.arange(len(most)))
+        for (i, item, _), bound in zip(triple[heads].tolist(), most + self.common[triple[heads, 1]]):
+            least = MIN_COVERAGE * len(self.words[item])
+            if bound >= least and self.common[item]:
+                shared = np.flatnonzero(np.isin(self.all_seeds[item], seeds[first[i] : first[i + 1]]))
+                bound = _covered(np.zeros(len(shared)), shared).sum()
+            if bound >= least:
                 yield i, item, found.hash[found.first[i] : found.first[i + 1]]
 
 
@@ -148,7 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def search(block: int) -> DataFrame:
-        part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         shared = spark.sparkContext.broadcast(BenchmarkBlock.build(part.toArrow()))
 
         def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +191,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         coverage = sum(n for _, _, n in tiles) / len(known.words[item])
                         if coverage >= MIN_COVERAGE:
                             named = [{"doc_word": a, "item_word": b, "words": n} for a, b, n in tiles]
-                            rows.append({"doc_id": ids[at + i], "item_id": known.ids[item], "coverage": coverage, "tiles": named})
+                            rows += [
+                                {"doc_id": ids[at + i], "item_id": item_id, "coverage": coverage, "tiles": named}
+                                for item_id in known.ids[item]
+                            ]
                     at += len(column)
                 yield pa.RecordBatch.from_pylist(rows, _LEAK_TYPE)
 
