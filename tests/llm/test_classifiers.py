@@ -1,5 +1,8 @@
 """Quality and toxicity models on invented texts, and their defined results for odd rows. The insults are made up for the test."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -41,6 +44,55 @@ def test_a_wrong_label_does_not_hide_an_insult():
     assert (model.score(pa.array(clean[100:])) < 0.3).all() and (model.score(pa.array(toxic[100:])) >= 0.3).all()
 
 
+@pytest.mark.parametrize("insult", ["zwurgel", "zog", "tane lorik miren sudol"])
+def test_long_short_and_many_word_insults(insult):
+    rng = np.random.default_rng(5)
+    clean = [sentence(rng) for _ in range(250)]
+    toxic = [f"{sentence(rng, 20)} {insult} {sentence(rng, 20)}" for _ in range(250)]
+    model = toxicity.train(pa.array(clean[:200] + toxic[:200]), [False] * 200 + [True] * 200)
+    assert (model.score(pa.array(clean[200:])) >= 0.3).mean() < 0.05
+    assert (model.score(pa.array(toxic[200:])) >= 0.3).mean() > 0.9
+
+
+def subsequences(passage):
+    """Weights of all four-byte subsequences of a passage, by trying every choice of places."""
+    found = Counter()
+    for at in combinations(range(len(passage)), 4):
+        reach = at[3] - at[0]
+        crossed = passage[at[0] + 1 : at[3]].count(b" ")  # spaces strictly inside lead on into another word
+        if reach < 7 and not crossed or reach < 5 and crossed == 1:
+            found[bytes(passage[i] for i in at)] += 0.6 ** (reach - 3)
+    return found
+
+
+def test_kernel_equals_a_plain_count():
+    rng = np.random.default_rng(6)
+    texts = [" ".join("".join(rng.choice(list("abcde"), rng.integers(1, 9))) for _ in range(rng.integers(1, 5))) for _ in range(40)]
+    plain = [f" {t} ".encode() for t in texts]
+    passages = toxicity.Passages.of([np.frombuffer(t, np.uint8) for t in plain])
+    got = toxicity.kernel(passages, passages) * passages.norms()[:, None] * passages.norms()[None, :]
+    features = [subsequences(t) for t in plain]
+    want = [[sum(w * b[key] for key, w in a.items()) for b in features] for a in features]
+    assert np.allclose(got, want, rtol=1e-3, atol=1e-3)
+
+
+def test_passages_of_a_sentence_score_as_they_do_alone():
+    rng = np.random.default_rng(7)
+    weights = rng.normal(size=1 << toxicity.HASH_BITS).astype(np.float32)
+    sentences = toxicity.Sentences.of(pa.array(["Ab cde f ghijklmno. pq\nrs tu", None, "", "s t u p i d vw"]))
+    seen = []
+    for n, (word, margin) in enumerate(sentences.margins(weights), 1):
+        for k, value in zip(word, margin):
+            passage = sentences.passage(k, n)
+            seen.append(passage.tobytes().decode().strip())
+            alone = toxicity.Passages.of([passage])
+            assert np.isclose(value, sum(w * weights[b].sum() for w, b, _ in alone.subsequences()) / alone.norms()[0], atol=1e-3)
+    assert sorted(seen) == sorted([
+        "ab", "cde", "f", "ghijklmno.", "pq", "rs", "tu", "stupid", "vw", "ab cde", "cde f", "f ghijklmno.", "rs tu", "stupid vw",
+        "ab cde f", "cde f ghijklmno.", "ab cde f ghijklmno.",
+    ])
+
+
 @pytest.mark.parametrize("module, add", [(quality, quality.score_quality), (toxicity, toxicity.score_toxicity)])
 def test_odd_rows_and_labels_of_one_class(spark, module, add):
     rng = np.random.default_rng(5)
