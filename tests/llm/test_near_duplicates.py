@@ -47,13 +47,29 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     rng.shuffle(rows)
     df = spark.createDataFrame([(*r, "extra") for r in rows], "doc_id long, text string, component_id string").repartition(4)
     want = brute(rows)
-    for block in (2048, 3):  # small blocks spread a region over many tasks
+    for block, reach in ((2048, 512), (3, 2)):  # small blocks spread regions and runs over many tasks
         monkeypatch.setattr(nd, "BLOCK_SETS", block)
+        monkeypatch.setattr(nd, "REACH", reach)
         got = nd.near_duplicates(df).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
         assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+def test_every_link_among_texts_with_a_common_passage(spark, monkeypatch):
+    """Thousands of texts start alike in most orders, and each resembles only its own copy."""
+    passage = " ".join(f"common{i}" for i in range(45))
+    rows = []
+    for i in range(1500):
+        own = [f"w{i}x{j}" for j in range(55)]
+        copy = own[:25] + ["changed"] + own[26:40] + ["edited"] + own[41:]  # 86 of 106 shingles in common
+        rows += [(2 * i, f"{passage} {' '.join(own)}"), (2 * i + 1, f"{passage} {' '.join(copy)}")]
+    random.Random(3).shuffle(rows)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    for reach in (512, 40):
+        monkeypatch.setattr(nd, "REACH", reach)
+        assert {r.doc_id: r.component_id for r in nd.near_duplicates(df).collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_odd_rows(spark):
     copy = "a b c d e f g h"
     df = spark.createDataFrame([(None, copy), (4, copy), (4, copy), (9, copy), (5, None)], "doc_id long, text string")

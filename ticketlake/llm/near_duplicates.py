@@ -4,14 +4,17 @@
    minhash values. Documents with equal sets become one.
 2. The forest keeps the sets in several sorted orders of their signatures. Sets
    with the longest common prefix stand side by side, so where many signatures
-   start alike, neighbours agree to a greater depth. Close neighbours whose
-   signatures agree in half of their places are tied into regions.
+   start alike, neighbours agree to a greater depth. Neighbours whose signatures
+   agree in half of their places are tied into regions. Runs of sets that start
+   alike and are too long for this are dealt in blocks, and every two blocks
+   that may hold sets of different regions meet.
 3. Inside a region the full sets are compared, and documents are linked if they
    share at least three quarters of their union. Linked documents form a group.
 
-Two sets with a similarity of 0.75 miss each other in all 16 orders with a
-chance of about 2 in a million, and two sets of a region are never left
-uncompared.
+Two sets with a similarity of 0.75 start alike in none of the 16 orders with a
+chance of about 2 in a million, and agree in less than half of their places with
+one of about 1 in 100,000. All others are compared, however many sets start
+alike or fall into one region.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ ORDERS = 16
 DEPTH = 2  # values that neighbours must share at least
 VALUES = 64
 AGREEING = 32  # of 64 places, for sets to belong to one region
-REACH = 512  # following neighbours that a set is compared with in an order
+REACH = 512  # following neighbours that a set meets in an order at first; longer runs are finished in blocks of this size
 BLOCK_SETS = 512
 _FACTORS = np.random.default_rng(41).integers(1, 2**62, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURE = "struct<n_shingles:long,set_a:long,set_b:long,keys:array<long>,signature:binary>"
@@ -88,29 +91,91 @@ def _merge(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return parent
 
 
-def _link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties between sets that stand close in an order and agree; rows come sorted by key and label."""
+def _labels(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, VALUES)
+
+
+def _tie(parent: np.ndarray, key: np.ndarray, label: np.ndarray, known: int, reach: int) -> np.ndarray:
+    """Join the trees of agreeing rows of one key up to ``reach`` places apart; the first ``known`` rows have met."""
+    for step in range(1, min(reach, len(key) - 1) + 1):
+        same = np.flatnonzero(key[:-step] == key[step:])
+        same = same[same + step >= known]
+        if not len(same):
+            break  # keys are sorted, so no longer run is left either
+        same = same[parent[same] != parent[same + step]]
+        near = same[(label[same] == label[same + step]).sum(1) >= AGREEING]
+        parent = _merge(parent, near, near + step)
+    return parent
+
+
+def _link_neighbours(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """Ties between sets that stand close in an order and agree; rows come sorted by key and label.
+
+    Also names, as ``unfinished``, the keys whose sets may not all have met: runs
+    longer than ``reach``, and the first and last run of a partition.
+    """
+
+    def rows(src: np.ndarray, dst: np.ndarray, unfinished: np.ndarray) -> pa.RecordBatch:
+        ties, keys = pa.nulls(len(src), pa.int64()), pa.nulls(len(unfinished), pa.int64())
+        columns = [(pa.array(src), keys), (pa.array(dst), keys), (ties, pa.array(unfinished))]
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["src", "dst", "unfinished"])
+
     key, ids, label = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint8)
     for batch in batches:
         if not batch.num_rows:
             continue
         known = len(key)
+        edge = key[:0] if known else batch["key"].to_numpy()[:1]
         key = np.concatenate([key, batch["key"].to_numpy()])
         ids = np.concatenate([ids, batch["id"].to_numpy()])
-        label = np.concatenate([label, np.frombuffer(b"".join(batch["label"].to_pylist()), np.uint8).reshape(-1, VALUES)])
-        parent = np.arange(len(key))
-        for step in range(1, min(REACH, len(key) - 1) + 1):
-            same = np.flatnonzero(key[:-step] == key[step:])
-            same = same[same + step >= known]
-            if not len(same):
-                break  # keys are sorted, so no longer run is left either
-            same = same[parent[same] != parent[same + step]]
-            near = same[(label[same] == label[same + step]).sum(1) >= AGREEING]
-            parent = _merge(parent, near, near + step)
+        label = np.concatenate([label, _labels(batch["label"])])
+        parent = _tie(np.arange(len(key)), key, label, known, reach)
         tied = np.flatnonzero(parent != np.arange(len(key)))
-        yield pa.RecordBatch.from_pydict({"src": ids[tied], "dst": ids[parent[tied]]})
-        rest = np.flatnonzero(key == key[-1])[-REACH:]  # the last run may go on
+        long = key[reach:][key[:-reach] == key[reach:]]
+        yield rows(ids[tied], ids[parent[tied]], np.unique(np.concatenate([edge, long])))
+        rest = np.flatnonzero(key == key[-1])[-reach:]  # the last run may go on
         key, ids, label = key[rest], ids[rest], label[rest]
+    yield rows(ids[:0], ids[:0], key[-1:])
+
+
+def _link_blocks(table: pa.Table) -> pa.Table:
+    """Ties between agreeing sets of different regions in two blocks of a run."""
+    ids = table["id"].to_numpy()
+    _, first, region = np.unique(table["region"].to_numpy(), return_index=True, return_inverse=True)
+    before = first[region]
+    parent = _tie(before.copy(), np.zeros(len(ids), np.int64), _labels(table["label"]), 0, len(ids))
+    tied = np.flatnonzero(parent != before)
+    return pa.table({"src": ids[tied], "dst": ids[parent[tied]]})
+
+
+def _finish_runs(forest: DataFrame, keys: DataFrame, regions: DataFrame) -> DataFrame:
+    """Ties (src, dst) between all sets that share one of ``keys``, agree and are not in one region yet.
+
+    A run is dealt in blocks, and every two blocks meet in a task of their own.
+    Sets of the run's largest region are tied already and only meet the others,
+    so a run of near copies costs nothing more.
+    """
+    region = F.coalesce("component", "id").alias("region")
+    runs = forest.join(keys, "key").join(regions, F.col("id") == F.col("node"), "left").select("key", "label", "id", region)
+    runs = saved(runs, "unfinished_runs")
+    largest = (
+        runs.groupBy("key", "region").agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.max(F.struct("n", "region")).alias("top"), F.sum("n").alias("n"))
+        .filter("n > top.n")
+        .select(
+            "key", F.col("top.region").alias("main"), F.ceil(F.col("top.n") / REACH).cast("int").alias("main_blocks"),
+            F.ceil((F.col("n") - F.col("top.n")) / REACH).cast("int").alias("blocks"),
+        )
+    )
+    in_main, spot = F.col("region") == F.col("main"), F.xxhash64("id")
+    block = F.when(in_main, F.col("blocks") + F.pmod(spot, "main_blocks")).otherwise(F.pmod(spot, "blocks")).cast("int")
+    last = F.col("blocks") - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks"))
+    dealt = runs.join(largest, "key").select(
+        "key", "label", "id", "region", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other")
+    )
+    return dealt.groupBy("key", F.least("block", "other"), F.greatest("block", "other")).applyInArrow(
+        _link_blocks, "src long, dst long"
+    )
 
 
 def _link_sets(table: pa.Table) -> pa.Table:
@@ -170,12 +235,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     turn = F.col("order") * (VALUES // ORDERS)
     label = F.concat(F.expr(f"substring(signature, order * {VALUES // ORDERS} + 1)"), F.substring("signature", F.lit(1), turn))
     forest = sets.select("id", "signature", F.posexplode("keys").alias("order", "key")).select("key", label.alias("label"), "id")
+    reach = REACH
     ties = (
         forest.repartitionByRange("key", "label")
         .sortWithinPartitions("key", "label", "id")
-        .mapInArrow(_link_neighbours, "src long, dst long")
+        .mapInArrow(lambda batches: _link_neighbours(batches, reach), "src long, dst long, unfinished long")
+    )
+    ties = saved(ties, "neighbour_ties")
+    regions = connected_components(ties.filter("src IS NOT NULL"))
+    unfinished = ties.filter("unfinished IS NOT NULL").select(F.col("unfinished").alias("key")).distinct()
+    regions = connected_components(
+        regions.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(
+            _finish_runs(forest, unfinished, regions)
+        )
     )
-    regions = connected_components(ties)
 
     # Regions in blocks: every two blocks of a region meet in one task, and most regions are one block.
     members = regions.unionByName(regions.select(F.col("component").alias("node"), "component").distinct())
