@@ -50,6 +50,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     for block, reach in ((2048, 512), (3, 2)):  # small blocks spread regions and runs over many tasks
         monkeypatch.setattr(nd, "BLOCK_SETS", block)
         monkeypatch.setattr(nd, "REACH", reach)
+        monkeypatch.setattr(nd, "RUN_BLOCK", reach)
         got = nd.near_duplicates(df).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
         assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
@@ -67,6 +68,7 @@ def test_every_link_among_texts_with_a_common_passage(spark, monkeypatch):
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     for reach in (512, 40):
         monkeypatch.setattr(nd, "REACH", reach)
+        monkeypatch.setattr(nd, "RUN_BLOCK", reach)
         assert {r.doc_id: r.component_id for r in nd.near_duplicates(df).collect()} == {i: i - i % 2 for i, _ in rows}
 
 

@@ -37,7 +37,8 @@ ORDERS = 16
 DEPTH = 2  # values that neighbours must share at least
 VALUES = 64
 AGREEING = 32  # of 64 places, for sets to belong to one region
-REACH = 512  # following neighbours that a set meets in an order at first; longer runs are finished in blocks of this size
+REACH = 512  # following neighbours that a set meets in an order at first
+RUN_BLOCK = 2048  # sets in a block of a longer run; every two blocks meet
 BLOCK_SETS = 512
 _FACTORS = np.random.default_rng(41).integers(1, 2**62, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURE = "struct<n_shingles:long,set_a:long,set_b:long,keys:array<long>,signature:binary>"
@@ -163,8 +164,8 @@ def _finish_runs(forest: DataFrame, keys: DataFrame, regions: DataFrame) -> Data
         .groupBy("key").agg(F.max(F.struct("n", "region")).alias("top"), F.sum("n").alias("n"))
         .filter("n > top.n")
         .select(
-            "key", F.col("top.region").alias("main"), F.ceil(F.col("top.n") / REACH).cast("int").alias("main_blocks"),
-            F.ceil((F.col("n") - F.col("top.n")) / REACH).cast("int").alias("blocks"),
+            "key", F.col("top.region").alias("main"), F.ceil(F.col("top.n") / RUN_BLOCK).cast("int").alias("main_blocks"),
+            F.ceil((F.col("n") - F.col("top.n")) / RUN_BLOCK).cast("int").alias("blocks"),
         )
     )
     in_main, spot = F.col("region") == F.col("main"), F.xxhash64("id")
