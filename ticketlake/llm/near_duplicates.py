@@ -245,6 +245,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ties = saved(ties, "neighbour_ties")
     regions = connected_components(ties.filter("src IS NOT NULL"))
     unfinished = ties.filter("unfinished IS NOT NULL").select(F.col("unfinished").alias("key")).distinct()
+    unfinished = saved(unfinished, "unfinished_keys")  # its true size lets Spark filter the forest without a shuffle
     regions = connected_components(
         regions.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(
             _finish_runs(forest, unfinished, regions)
