@@ -177,3 +177,12 @@ def test_full_cells_match_a_plain_density_search(spark, block_rows):
         if core[i]:
             pairs.add((part[i], got[key].dbscan_cluster))
     assert len(pairs) == len({p for p, _ in pairs}) == len({c for _, c in pairs}) >= 3
+
+
+def test_points_visit_few_regions(spark):
+    # Evenly spread points: most lie deep inside one of 64 regions and reach no other.
+    df, _ = _points(spark, np.random.default_rng(5).uniform(0, 100, size=(4096, 2)))
+    regions = NB.Regions(df, "id", "features", ["features"], block_rows=64)
+    assert sum(regions.sizes) == 4096 and max(regions.sizes) <= 128
+    visits = regions.visit(df, lambda q, r: q[["id"]], "id string", NB.F.lit(0.5))
+    assert 4096 <= visits.count() < 1.5 * 4096 and visits.distinct().count() == 4096
