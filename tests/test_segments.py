@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ticketlake.operators import segments as SG
 from ticketlake.operators.profiles import PLAYER_FEATURES
 from ticketlake.plans import payouts as PY
 from ticketlake.plans import draws as DR
@@ -74,3 +75,11 @@ def test_new_players_get_saved_segments_whoever_else_is_there(spark):
     assert [tuple(r) for r in SP.assign_saved_segments(spark, root, few).orderBy("player_id").collect()] == [
         tuple(everyone[k]) for k in sorted(everyone)[:3]]
     assert SP.segment_players_incremental(spark, d).count() > 0
+
+
+def test_starts_with_the_same_centroids_go_on_as_one():
+    rng = np.random.default_rng(2)
+    a, b = rng.normal(size=(5, 3)), rng.normal(size=(5, 3))
+    moved = a.copy()
+    moved[2] += 1e-3
+    assert SG._different(np.stack([a, b, a[::-1], moved, b + 1e-12])).tolist() == [0, 1, 3]
