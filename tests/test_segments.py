@@ -1,5 +1,7 @@
 """Player segments: reports recomputed from the segment rows, silhouettes over all players, saved models."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +85,21 @@ def test_starts_with_the_same_centroids_go_on_as_one():
     moved = a.copy()
     moved[2] += 1e-3
     assert SG._different(np.stack([a, b, a[::-1], moved, b + 1e-12])).tolist() == [0, 1, 3]
+
+
+def test_a_kmeans_pass_needs_little_memory_and_gives_each_row_to_one_centroid():
+    rng = np.random.default_rng(3)
+    x, centers = rng.normal(size=(20_000, 4)), rng.normal(size=(20, 5, 4))
+    centers[:, 3] = centers[:, 1]  # equally near to every row: the first has them
+    tracemalloc.start()
+    got = SG._round_sums(x, centers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4_000_000  # all distances at once would take 16 MB
+    for s, mine in enumerate(centers):
+        d2 = ((x[:, None] - mine) ** 2).sum(2)
+        near = d2.argmin(1)
+        assert got[s] == pytest.approx(d2.min(1).sum())
+        assert got[20 + 5 * s : 25 + 5 * s].tolist() == np.bincount(near, minlength=5).tolist()
+        sums = [x[near == j].sum(0) for j in range(5)]
+        assert got[120 + 20 * s : 140 + 20 * s] == pytest.approx(np.ravel(sums), abs=1e-6)
