@@ -186,3 +186,9 @@ def test_points_visit_few_regions(spark):
     assert sum(regions.sizes) == 4096 and max(regions.sizes) <= 128
     visits = regions.visit(df, lambda q, r: q[["id"]], "id string", NB.F.lit(0.5))
     assert 4096 <= visits.count() < 1.5 * 4096 and visits.distinct().count() == 4096
+
+
+def test_a_small_table_is_searched_by_several_tasks(spark):
+    rows = [(f"p{i}", x.tolist()) for i, x in enumerate(np.random.default_rng(5).normal(size=(5000, 3)))]
+    df = spark.createDataFrame(rows, "id string, features array<double>")
+    assert len(NB.Regions(df, "id", "features", ["features"], NB.REGION_ROWS).ids) > 1
