@@ -103,3 +103,15 @@ def test_a_kmeans_pass_needs_little_memory_and_gives_each_row_to_one_centroid():
         assert got[20 + 5 * s : 25 + 5 * s].tolist() == np.bincount(near, minlength=5).tolist()
         sums = [x[near == j].sum(0) for j in range(5)]
         assert got[120 + 20 * s : 140 + 20 * s] == pytest.approx(np.ravel(sums), abs=1e-6)
+
+
+def test_few_passes_bring_the_starts_to_rest(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(4000, 3))  # no clusters: centroids move for long
+    df = spark.createDataFrame([(f"p{i}", v.tolist()) for i, v in enumerate(x)], "id string, features array<double>")
+    passes, add_up = [], SG.partial_sums
+    monkeypatch.setattr(SG, "SAMPLE_ROWS", 200)
+    monkeypatch.setattr(SG, "partial_sums", lambda *args: passes.append(1) or add_up(*args))
+    centers = SG.fit_kmeans(df, "id").centers
+    near = ((x[:, None] - centers) ** 2).sum(2).argmin(1)
+    assert centers == pytest.approx(np.array([x[near == j].mean(0) for j in range(SG.K)]), abs=1e-8)
+    assert len(passes) <= 15
